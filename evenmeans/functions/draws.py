@@ -4,8 +4,6 @@ Unlike `rand(seed)` they do not depend on partitioning, and a task that is run a
 loss of an executor draws the same numbers.
 """
 
-import math
-
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,25 +15,26 @@ SPLITMIX_INCREMENT = 0x9E3779B97F4A7C15
 SPLITMIX_STAGES = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
-def random_key(seed: int | Column, *identity: Column | str) -> Column:
+def random_key(seed: int, *identity: Column | str) -> Column:
     """A random 64-bit integer."""
     return F.xxhash64(F.lit(seed), *identity)
 
 
-def uniform(seed: int | Column, *identity: Column | str) -> Column:
+def uniform(seed: int, *identity: Column | str) -> Column:
     """A uniform draw strictly between 0 and 1."""
     return (F.shiftrightunsigned(random_key(seed, *identity), 12) + 0.5) / 2.0**52
 
 
-def normal(seed: int | Column, *identity: Column | str) -> Column:
-    """A standard normal draw, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(uniform(seed, *identity, F.lit(0))))
-    return radius * F.cos(2 * math.pi * uniform(seed, *identity, F.lit(1)))
-
-
-def exponentials(keys: np.ndarray, draw_no: int) -> np.ndarray:
-    """Inside a task: the `draw_no`-th standard exponential draw of each `random_key`."""
-    state = keys.view(np.uint64) + np.uint64((draw_no + 1) * SPLITMIX_INCREMENT % 2**64)
+def uniforms(keys: np.ndarray, draw_no: int | np.ndarray) -> np.ndarray:
+    """Inside a task: draw number `draw_no` of each `random_key`, strictly between 0 and 1."""
+    steps = np.atleast_1d(draw_no).astype(np.uint64) + np.uint64(1)
+    state = keys.view(np.uint64) + steps * np.uint64(SPLITMIX_INCREMENT)
     for shift, multiplier in SPLITMIX_STAGES:
         state = (state ^ (state >> np.uint64(shift))) * np.uint64(multiplier)
-    return -np.log(((state >> np.uint64(12)) + 0.5) / 2.0**52)
+    return ((state >> np.uint64(12)) + 0.5) / 2.0**52
+
+
+def normals(keys: np.ndarray, draw_no: int | np.ndarray) -> np.ndarray:
+    """Like `uniforms`, but standard normal, by the Box-Muller transform."""
+    radius = np.sqrt(-2 * np.log(uniforms(keys, 2 * draw_no)))
+    return radius * np.cos(2 * np.pi * uniforms(keys, 2 * draw_no + 1))

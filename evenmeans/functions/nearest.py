@@ -8,12 +8,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# Entries of one points-by-centers tile: half a megabyte, which stays in the CPU cache.
-TILE_ENTRIES = 1 << 16
+# Entries of one centers-by-points tile, which is meant to stay in the CPU cache.
+TILE_ENTRIES = 1 << 18
 # From this many centers on, searching a neighborhood first beats comparing with all of them.
-MANY_CENTERS = 1024
-
-EPSILON = np.finfo(np.float64).eps
+MANY_CENTERS = 512
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -24,57 +22,75 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return total
 
 
-def tiles(n_points: int, n_centers: int) -> Iterator[slice]:
-    """Row ranges short enough that their distances to all centers fit in one tile."""
-    step = max(16, TILE_ENTRIES // n_centers)
+def _tiles(n_points: int, n_centers: int) -> Iterator[slice]:
+    step = max(256, TILE_ENTRIES // n_centers)
     return (slice(start, start + step) for start in range(0, n_points, step))
 
 
 class FullSearch:
     """Compares each point with every center.
 
-    A matrix product ranks the centers. It is fast but rounds differently from plain differences,
-    so wherever the two best centers are within its rounding error, plain differences decide.
+    A matrix product in single precision ranks the centers and settles nearly every point. Where a
+    rival lies within the product's rounding error, the product is repeated in double precision, and
+    what is still too close to call is decided by plain differences.
     """
 
     def __init__(self, centers: np.ndarray):
         self.centers = centers
         self._origin = np.median(centers, axis=0)
-        shifted = centers - self._origin
-        self._ranking = np.vstack([-2 * shifted.T, np.square(shifted).sum(axis=1)])
+        self._unit = np.abs(centers - self._origin).max() or 1.0
+        scaled = (centers - self._origin) / self._unit
+        self._ranking = np.column_stack([-2 * scaled, np.square(scaled).sum(axis=1)])
+        order = np.lexsort(centers.T)
+        self._repeats = order[1:][(centers[order[1:]] == centers[order[:-1]]).all(axis=1)]
 
     def nearest(self, points: np.ndarray, skip: np.ndarray | None = None) -> np.ndarray:
         """The number of each point's nearest center, leaving out center `skip[i]` for point i."""
-        n, dims = points.shape
-        lifted = np.ones((n, dims + 1), order="F")
-        shifted = np.subtract(points, self._origin, out=lifted[:, :dims])
-
-        def rank(rows: slice | np.ndarray) -> np.ndarray:
-            scores = lifted[rows] @ self._ranking
-            if skip is not None:
-                scores[np.arange(len(scores)), skip[rows]] = np.inf
-            return scores
-
-        best, lowest, runner_up = np.empty(n, np.intp), np.empty(n), np.empty(n)
-        for rows in tiles(n, len(self.centers)):
-            scores = rank(rows)
-            flat, starts = scores.ravel(), np.arange(0, scores.size, scores.shape[1])
-            winners = starts + scores.argmin(axis=1, out=best[rows])
-            lowest[rows] = flat[winners]
-            flat[winners] = np.inf
-            runner_up[rows] = flat[starts + scores.argmin(axis=1)]
-
-        magnitude = 2 * np.einsum("ij,ij->i", shifted, shifted) + lowest
-        cutoff = lowest + 32 * (dims + 4) * EPSILON * magnitude
-        close_calls = np.flatnonzero(~(runner_up > cutoff))
-        for tile in tiles(len(close_calls), len(self.centers)):
-            rows = close_calls[tile]
-            row, center = np.nonzero(~(rank(rows) > cutoff[rows, None]))
-            exact = np.full((len(rows), len(self.centers)), np.inf)
-            exact[row, center] = squared_distances(points[rows[row]], self.centers[center])
-            best[rows] = exact.argmin(axis=1)
+
+        def skipped(rows: np.ndarray) -> np.ndarray | None:
+            return None if skip is None else skip[rows]
+
+        with np.errstate(over="ignore", invalid="ignore"):
+            best, rows = self._rank(points, skip, np.float32)
+        if len(rows):
+            best[rows], still_open = self._rank(points[rows], skipped(rows), np.float64)
+            rows = rows[still_open]
+        for tile in _tiles(len(rows), len(self.centers)):
+            costs = squared_distances(self.centers[:, None], points[rows[tile]])
+            best[rows[tile]] = self._rule_out(costs, skipped(rows[tile])).argmin(axis=0)
         return best
 
+    def _rule_out(self, scores: np.ndarray, skip: np.ndarray | None) -> np.ndarray:
+        """Rule out the skipped centers or, if there are none, the later copies of a center."""
+        if skip is None:
+            scores[self._repeats] = np.inf
+        else:
+            scores[skip, np.arange(len(skip))] = np.inf
+        return scores
+
+    def _rank(
+        self, points: np.ndarray, skip: np.ndarray | None, precision: type
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's best center, and the rows for which rounding or overflow leaves it open."""
+        (n, dims), k = points.shape, len(self.centers)
+        lifted = np.ones((dims + 1, n), precision)
+        np.divide(points.T - self._origin[:, None], self._unit, out=lifted[:dims])
+        ranking, limits = self._ranking.astype(precision), np.finfo(precision)
+        # A score is the squared distance minus the point's squared length. Its error is bounded by
+        # a multiple of the sum of the two.
+        error = 8 * (dims + 4) * limits.eps
+        slack = 2 * error * np.einsum("ij,ij->j", lifted[:dims], lifted[:dims]) + limits.tiny
+
+        counter = np.min_scalar_type(k)
+        numbers = np.arange(k, dtype=counter)[:, None]
+        best, contenders = np.empty(n, counter), np.empty(n, counter)
+        for tile in _tiles(n, k):
+            scores = self._rule_out(ranking @ lifted[:, tile], None if skip is None else skip[tile])
+            close = (scores <= scores.min(axis=0) * (1 + error) + slack[tile]).view(np.uint8)
+            contenders[tile] = close.sum(axis=0, dtype=counter)
+            best[tile] = (close * numbers).max(axis=0)
+        return best.astype(np.intp), np.flatnonzero(contenders != 1)
+
 
 class NeighborhoodSearch:
     """Exact search among thousands of centers that compares most points with few of them.

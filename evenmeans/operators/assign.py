@@ -59,12 +59,15 @@ def with_vector_columns(
 
 def _assign_with_arrow(points: DataFrame, centers: np.ndarray) -> DataFrame:
     search = search_for(centers)
-    return with_vector_columns(
+    assigned = with_vector_columns(
         points,
         centers.shape[1],
         lambda batch: nearest_costs(search, batch),
         "cluster_no int, cost double",
     )
+    # The number is never null. Saying so keeps a later join from adding a null check, for which
+    # Catalyst would run the search a second time.
+    return assigned.withColumn("cluster_no", F.coalesce("cluster_no", F.lit(0)))
 
 
 def _assign_natively(points: DataFrame, centers: np.ndarray) -> DataFrame:

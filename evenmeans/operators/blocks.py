@@ -45,7 +45,7 @@ class Block:
 
 
 def _blocks_from_rows(batch: pa.RecordBatch) -> Iterator[Block]:
-    parts = batch["part"].to_numpy()
+    parts = batch["part"].to_numpy() if "part" in batch.column_names else 0
     present = np.unique(parts)
     for part in present:
         rows = batch if len(present) == 1 else batch.filter(pa.array(parts == part))
@@ -116,7 +116,9 @@ class PointBlocks:
         integer, such as a fold, by which a model can be limited to some of the points. `key` is a
         64-bit hash that identifies a point in random draws.
         """
-        columns = [(F.lit(0) if part is None else part).cast("int").alias("part")]
+        columns = []
+        if part is not None:
+            columns.append(part.cast("int").alias("part"))
         if weight is not None:
             columns.append(F.col(weight).cast("double").alias("weight"))
         if key is not None:

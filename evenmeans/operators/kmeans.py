@@ -6,6 +6,7 @@ attracts no weight stays where it is.
 """
 
 from collections.abc import Sequence
+from numbers import Integral
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,13 +33,15 @@ Start = CentersLike | int
 
 def blocks_for(points: DataFrame, start: Start, weight: str | None = None) -> PointBlocks:
     """Blocks that carry keys for random draws only if the start needs them."""
-    key = identity_key(points) if isinstance(start, int) else None
+    key = identity_key(points) if isinstance(start, Integral) else None
     return PointBlocks.of(points, weight, key=key)
 
 
 def starting_centers(blocks: PointBlocks, start: Start, seed: int) -> np.ndarray:
     """The given centers, or as many as asked for chosen at random (none if there are no points)."""
-    return seed_centers(blocks, start, seed) if isinstance(start, int) else as_centers(start)
+    if isinstance(start, Integral):
+        return seed_centers(blocks, int(start), seed)
+    return as_centers(start)
 
 
 def _required_start(blocks: PointBlocks, start: Start, seed: int) -> np.ndarray:

@@ -7,10 +7,12 @@ value is a function of the seed, the name and a number, so nothing is joined or
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmeans.functions.draws import DEFAULT_SEED, normal, random_key, uniform
+from evenmeans.functions.draws import DEFAULT_SEED, normals, random_key, uniforms
 from evenmeans.operators.points import GROUPS
 from evenmeans.sources.small import small_frame
 
@@ -31,7 +33,7 @@ _REQUEST_SCHEMA = (
 )
 
 # Coordinates that one task generates, and point numbers that it expands at a time.
-VALUES_PER_TASK = 8_000_000
+MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK = 100_000, 8_000_000
 NUMBERS_PER_RUN = 10_000
 
 
@@ -69,30 +71,40 @@ def with_quotas(requests: DataFrame) -> DataFrame:
     )
 
 
-def _center_key(seed: int) -> Column:
-    return random_key(seed, F.lit("center"), "spec_name", "cluster_no")
+def _counting(up_to: str) -> Column:
+    return F.sequence(F.lit(0), F.col(up_to) - 1)
 
 
-def _center_coordinate(center_key: Column, dim: Column) -> Column:
-    low, high = F.col("val_min"), F.col("val_max")
-    spread = (high / 2 - low / 2) * (2 * uniform(center_key, dim) - 1)
-    return F.least(F.greatest(low / 2 + high / 2 + spread, low), high)
+def _draw_vectors(rows: pa.Array) -> pa.Array:
+    center_key, noise_key, dims, low, high, std_dev = (field.to_numpy() for field in rows.flatten())
+    offsets = np.concatenate([[0], dims.cumsum()]).astype(np.int32)
+    row = np.repeat(np.arange(len(dims)), dims)
+    dim, low, high = np.arange(len(row)) - offsets[row], low[row], high[row]
+    share = uniforms(center_key[row], dim)
+    center = np.clip(low * (1 - share) + high * share, low, high)
+    features = center + std_dev[row] * normals(noise_key[row], dim)
+    vectors = [pa.ListArray.from_arrays(offsets, values) for values in (center, features)]
+    return pa.StructArray.from_arrays(vectors, ["center", "features"])
 
 
-def _counting(up_to: str) -> Column:
-    return F.sequence(F.lit(0), F.col(up_to) - 1)
+def _vectors(seed: int, point_no: Column) -> Column:
+    """The row's `center`, and the `features` of point `point_no` around it.
+
+    Requests differ in width, and Spark interprets functions over arrays of varying length, at many
+    times the cost of drawing a batch at once.
+    """
+    draw = F.arrow_udf(_draw_vectors, "center array<double>, features array<double>")
+    center_key = random_key(seed, F.lit("center"), "spec_name", "cluster_no")
+    noise_key = random_key(seed, F.lit("noise"), "spec_name", point_no)
+    return draw(F.struct(center_key, noise_key, "dims", "val_min", "val_max", "std_dev"))
 
 
 def generate_centers(requests: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The centers of each request: `spec_name`, `cluster_no`, `dim`, `grp` and `coord`."""
-    cells = (
-        requests.fillna(DEFAULTS)
-        .withColumn("cluster_no", F.explode(_counting("n_centers")))
-        .withColumn("dim", F.explode(_counting("dims")))
-    )
+    """The centers of each request: `spec_name`, `cluster_no`, `grp` and `center`."""
+    centers = requests.fillna(DEFAULTS).withColumn("cluster_no", F.explode(_counting("n_centers")))
     grp = F.when(F.col("cluster_no") < _first_group_centers(), GROUPS[0]).otherwise(GROUPS[1])
-    coord = _center_coordinate(_center_key(seed), F.col("dim"))
-    return cells.select("spec_name", "cluster_no", "dim", grp.alias("grp"), coord.alias("coord"))
+    center = _vectors(seed, F.lit(0))["center"]
+    return centers.select("spec_name", "cluster_no", grp.alias("grp"), center.alias("center"))
 
 
 def generate_points(
@@ -108,7 +120,8 @@ def generate_points(
     values = F.col("n") * F.col("dims")
     all_values = wanted.agg(F.sum(values)).first()[0] or 1
     cores = requests.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(all_values / VALUES_PER_TASK), min(cores, all_values // NUMBERS_PER_RUN), 1)
+    busy_cores = min(cores, all_values // MIN_VALUES_PER_TASK)
+    tasks = max(math.ceil(all_values / MAX_VALUES_PER_TASK), busy_cores)
 
     shares = wanted.withColumn("slices", F.ceil(values / all_values * tasks))
     numbers = _number_points(shares, tasks)
@@ -147,12 +160,5 @@ def _place_points(numbers: DataFrame, seed: int) -> DataFrame:
             "cluster_no": F.when(number < n_a, number % centers_a).otherwise(in_second).cast("int"),
         }
     )
-    center_key = _center_key(seed)
-    noise_key = random_key(seed, F.lit("noise"), "spec_name", "point_no")
-    center = F.transform(_counting("dims"), lambda dim: _center_coordinate(center_key, dim))
-    features = F.transform(
-        "center", lambda coord, dim: coord + F.col("std_dev") * normal(F.col("noise_key"), dim)
-    )
-    return dealt.withColumns({"center": center, "noise_key": noise_key}).select(
-        "spec_name", "point_no", "grp", "cluster_no", "center", features.alias("features")
-    )
+    drawn = dealt.withColumn("drawn", _vectors(seed, number))
+    return drawn.select("spec_name", "point_no", "grp", "cluster_no", "drawn.*")

@@ -1,6 +1,8 @@
 """Preparing points: projection, validation, counting, and spreading them over partitions."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,16 +26,17 @@ def project_features(
 ) -> DataFrame:
     """Turn a table into points, from one array column or from several numeric columns.
 
-    Without `group` all points get the empty label, which is enough for ordinary k-means.
+    Rows with a null label, or with a null, NaN or infinite number, are left out. Without `group`
+    all points get the empty label, which is enough for ordinary k-means.
     """
     if isinstance(features, str):
-        vector = F.col(features).cast("array<double>")
+        vector, checks = F.col(features).cast("array<double>"), [all_finite(features)]
     else:
-        vector = F.array(*(F.col(name).cast("double") for name in features))
-    if group is None:
-        group = F.lit("")
-    label = F.col(group) if isinstance(group, str) else group
-    return table.select(*keep, vector.alias("features"), label.cast("string").alias("grp"))
+        numbers = [F.col(name).cast("double") for name in features]
+        vector, checks = F.array(*numbers), [F.abs(number) < float("inf") for number in numbers]
+    label = F.col(group) if isinstance(group, str) else F.lit("" if group is None else group)
+    complete = table.where(reduce(and_, checks, label.isNotNull()))
+    return complete.select(*keep, vector.alias("features"), label.cast("string").alias("grp"))
 
 
 def is_valid(dims: int) -> Column:

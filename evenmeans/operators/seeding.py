@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenmeans.functions.arrow import to_vectors
-from evenmeans.functions.draws import DEFAULT_SEED, exponentials
+from evenmeans.functions.draws import DEFAULT_SEED, uniforms
 from evenmeans.functions.moments import Moments
 from evenmeans.functions.nearest import FullSearch, nearest_costs, search_for, squared_distances
 from evenmeans.operators.blocks import Block, PointBlocks
@@ -99,7 +99,7 @@ def _draw(blocks: PointBlocks, known: np.ndarray, quota: int, draw_no: int) -> l
         for block in partition:
             rates = nearest_costs(search, block.points)[1] if search else np.ones(len(block.points))
             rows = np.flatnonzero(rates > 0)
-            waits = exponentials(block.keys[rows], draw_no) / rates[rows]
+            waits = -np.log(uniforms(block.keys[rows], draw_no)) / rates[rows]
             early = waits <= (times[-1] if len(times) == quota else np.inf)
             arrivals = block.points[rows[early]]
             points = arrivals if points is None else np.vstack([points, arrivals])

@@ -127,9 +127,8 @@ def point_residuals(
     assigned = assign_nearest(filter_group(points, *groups), centers)
     cell = ["cluster_no", "grp"]
     means = assigned.groupBy(*cell).agg(per_dimension("avg", "features", dims).alias("mu"))
-    # There is at most one mean per center and group. Every point finds its own; the join is a left
-    # one so that Catalyst adds no null check, which would run the search a second time.
-    joined = assigned.join(F.broadcast(means), cell, "left")
+    # There are at most two means per center, and the size of the centers has been checked.
+    joined = assigned.join(F.broadcast(means), cell)
     return joined.withColumn("residual", squared_distance("features", "mu", dims)).drop("mu")
 
 

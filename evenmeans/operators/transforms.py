@@ -17,7 +17,7 @@ from evenmeans.sources.centers import MAX_CENTER_VALUES
 
 @dataclass(frozen=True)
 class Standardizer:
-    """Each coordinate's mean and population deviation. A constant coordinate has z-score 0."""
+    """Each coordinate's mean and population deviation, which are NaN without points."""
 
     mean: np.ndarray
     deviation: np.ndarray
@@ -26,15 +26,15 @@ class Standardizer:
     def fit(cls, points: DataFrame, dims: int) -> "Standardizer":
         names = ("avg", "stddev_pop", "min", "max")
         row = points.agg(*(per_dimension(name, "features", dims) for name in names)).first()
-        mean, deviation, lowest, highest = np.nan_to_num(np.array(row, dtype=np.float64))
+        mean, deviation, lowest, highest = np.array(row, dtype=np.float64)
         # Rounding can leave a constant with a tiny deviation, which would blow up its z-scores.
         constant = lowest == highest
         return cls(np.where(constant, lowest, mean), np.where(constant, 0.0, deviation))
 
     def apply(self, points: DataFrame) -> DataFrame:
-        """Replace the features by their z-scores."""
+        """Replace the features by their z-scores. A constant coordinate scores 0."""
         scores = (
-            f"(features[{dim}] - {sql_double(mean)}) / {sql_double(scale)}" if scale else "0D"
+            f"(features[{dim}] - {sql_double(mean)}) / {sql_double(scale)}" if scale > 0 else "0D"
             for dim, (mean, scale) in enumerate(zip(self.mean, self.deviation))
         )
         return points.withColumn("features", sql_array(scores))

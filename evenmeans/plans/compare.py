@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from numbers import Integral
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ from evenmeans.sources.tables import write_table
 METHODS = ("standard", "fair")
 SUMMARY_SCHEMA = "n bigint, n_a bigint, n_b bigint, phi_standard double, phi_fair double"
 TIMED_PHASES = ("seeding", "standard_fit", "fair_fit", "standard_scoring", "fair_scoring")
+WORKER_COUNTS = (2, 4, 8, 16)
 
 # Comparisons of different datasets that are submitted to Spark at the same time.
 CONCURRENT_DATASETS = 8
@@ -166,7 +168,7 @@ def compare_files(
     output = output or folders.new_folder(spark, "comparison")
     with _loaded_files(spark, path, dims, partitions, start, output) as (blocks, rejected):
         comparison = compare_blocks(blocks, start, iterations, **options)
-    k = start if isinstance(start, int) else len(comparison.centers["fair"])
+    k = start if isinstance(start, Integral) else len(comparison.centers["fair"])
     report = (
         f"input: {path} L={partitions} K={k} M={iterations}\n"
         f"malformed lines: {rejected}, kept in {output}/quarantine\n"
@@ -214,7 +216,7 @@ def scaling_report(
     k: int,
     iterations: int,
     *,
-    workers: Sequence[int] = (2, 4, 8, 16),
+    workers: Sequence[int] = WORKER_COUNTS,
     dims: int | None = None,
     seed: int = DEFAULT_SEED,
     output: str | None = None,

@@ -12,24 +12,25 @@ from evenmeans.sources import folders, text
 from evenmeans.sources.small import collect_small, small_frame
 
 
-def mixture_lines(
-    spark: SparkSession, n: int, k: int, *, seed: int = DEFAULT_SEED, **settings: float | None
-) -> DataFrame:
-    """`n` points around `k` centers as shuffled lines of text. See `mixtures.DEFAULTS`.
+def generate_dataset(
+    spark: SparkSession,
+    n: int,
+    k: int,
+    path: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    mode: str = "overwrite",
+    **settings: float | None,
+) -> None:
+    """Write `n` points around `k` centers as a folder of shuffled text. See `mixtures.DEFAULTS`.
 
-    A request that gives a group points but no center raises `ValueError`.
+    A request that gives a group points but no center raises `ValueError` and leaves `path` alone.
     """
     request = mixture_request(spark, n, k, **settings)
     if not with_quotas(request).first().feasible:
         raise ValueError("a group would have points but no center; change k or a_center_ratio")
-    return generate_points(request, seed, shuffled=True).select(text.format_line())
-
-
-def generate_dataset(
-    spark: SparkSession, n: int, k: int, path: str, *, mode: str = "overwrite", **options
-) -> None:
-    """Write `mixture_lines` as a folder of text files. A refused request leaves `path` alone."""
-    mixture_lines(spark, n, k, **options).write.mode(mode).text(path)
+    points = generate_points(request, seed, shuffled=True)
+    points.select(text.format_line()).write.mode(mode).text(path)
 
 
 def generate_datasets(

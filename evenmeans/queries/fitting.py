@@ -86,7 +86,8 @@ def standardized_fair_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = kmeans.fair_kmeans(scale.apply(residents), start, 10, groups=("F", "M")).centers
     rows = zip(range(len(scaled)), scaled.tolist(), scale.restore(scaled).tolist())
     centers = small_frame(spark, rows, "cluster_no int, z array<double>, center array<double>")
-    return inputs.by_dimension(centers, ["cluster_no"], z="z", coord="center")
+    coordinates = inputs.by_dimension(centers, ["cluster_no"], z="z", coord="center")
+    return coordinates.withColumn("coord", F.nanvl("coord", F.lit(None)))
 
 
 _RESIDENTS_BY_SEX = f"""(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from evenmeans.operators import mixtures
 from evenmeans.plans import compare, generate
+from evenmeans.queries import inputs
 from evenmeans.sources.folders import new_folder, scratch_folder
 from evenmeans.sources.small import small_frame
 from evenmeans.sources.tables import read_table
@@ -22,7 +23,8 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random centers of each requested mixture, and the group that each belongs to."""
-    return mixtures.generate_centers(read_table(spark, data_dir, "mixture_specs"))
+    centers = mixtures.generate_centers(read_table(spark, data_dir, "mixture_specs"))
+    return inputs.by_dimension(centers, ["spec_name", "cluster_no"], coord="center")
 
 
 def generate_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ def generate_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     method's counts and costs.
     """
     n, k, dims = read_table(spark, data_dir, "points").count(), 20, mixtures.DEFAULTS["dims"]
-    partitions = max(spark.sparkContext.defaultParallelism, n * dims // mixtures.VALUES_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, n * dims // mixtures.MAX_VALUES_PER_TASK)
     with scratch_folder(spark, "mixture") as scratch:
         path = f"{scratch}/points"
         generate.generate_dataset(spark, n, k, path)

@@ -24,8 +24,7 @@ def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_pickup_points(pickups: DataFrame) -> DataFrame:
     """Pickups with a label and a finite position, as points of latitude and longitude."""
-    keep = ("pickup_id", "picked_at", "riders")
-    return keep_valid(project_features(pickups, ("lat", "lon"), "grp", keep), dims=2)
+    return project_features(pickups, ("lat", "lon"), "grp", ("pickup_id", "picked_at", "riders"))
 
 
 def pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +35,15 @@ def resident_points(
     spark: SparkSession, data_dir: str, group: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Residents with five finite measures, labelled by the non-null attribute `group`."""
-    residents = read_table(spark, data_dir, "residents")
-    return keep_valid(project_features(residents, MEASURES, group, keep), len(MEASURES))
+    return project_features(read_table(spark, data_dir, "residents"), MEASURES, group, keep)
 
 
 def embedding_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete embeddings as points: classes below 8 form group A, and the others group B."""
     group = F.when(F.col("label") < 8, "A").when(F.col("label") >= 8, "B")
     embeddings = read_table(spark, data_dir, "embeddings")
-    return keep_valid(project_features(embeddings, "embedding", group, ["vec_id"]), EMBEDDING_DIMS)
+    full_width = embeddings.where(F.array_size("embedding") == EMBEDDING_DIMS)
+    return project_features(full_width, "embedding", group, ["vec_id"])
 
 
 def center_set(spark: SparkSession, data_dir: str, name: str) -> np.ndarray:

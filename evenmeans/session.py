@@ -13,7 +13,6 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.unix.domain.socket.enabled": "true",
             **settings,
         }
     return builder.config(map=settings).getOrCreate()

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark skips files whose names begin like this.
+_HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for `path`."""
@@ -30,7 +33,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
+def has_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether any file that Spark would read lies below the folder."""
+    file_system, location = _locate(spark, folder)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        if not files.next().getPath().getName().startswith(_HIDDEN):
+            return True
+    return False
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from evenmeans.functions.vectors import all_finite
+from evenmeans.sources import folders
 from evenmeans.sources.small import small_frame
 
 GOOD, BLANK = "good", "blank"
@@ -14,13 +15,9 @@ GOOD, BLANK = "good", "blank"
 # coordinate is not a finite decimal number.
 UNLISTED, WIDTH, NUMBER = "unlisted", "width", "number"
 
-# Spark's cast alone would also accept "1.5f", "0x1p3" and "nan". The quantifiers are possessive,
-# so matching takes linear time and constant stack on lines of any length.
-_DECIMAL = r"[ \t]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t]*+"
-_DECIMALS_THEN_LABEL = rf"\A(?:{_DECIMAL},)++[^,]*+\z"
-
-# Folders `dataset=<name>` of text files, as Spark reads them.
-DATASET_FOLDERS_SCHEMA = "line_text string, dataset string"
+# Spark's cast checks the form of a number, but also accepts "1.5f", "0x1p3" and "nan". Allowing
+# only these characters before the label leaves exactly the decimal numbers.
+_DECIMALS_THEN_LABEL = r"\A[-+.0-9eE \t,]*,[^,]*+\z"
 
 
 class WriteCounts(NamedTuple):
@@ -37,6 +34,11 @@ def _commas(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
 
 
+def is_blank(line: Column) -> Column:
+    """True for a line that is empty or has only spaces and tabs."""
+    return line.rlike(r"\A[ \t]*+\z")
+
+
 def infer_dims(lines: DataFrame) -> int:
     """The most common number of coordinates among the lines that look like points; else 1."""
     line = F.col("line_text")
@@ -57,7 +59,7 @@ def check_lines(lines: DataFrame, dims: int | Column) -> DataFrame:
     status = (
         F.when(all_finite("features"), GOOD)
         .when(dims.isNull(), UNLISTED)
-        .when(line.rlike(r"\A[ \t]*+\z"), BLANK)
+        .when(is_blank(line), BLANK)
         .when(~fits, WIDTH)
         .otherwise(NUMBER)
     )
@@ -139,8 +141,10 @@ def write_dataset_folders(lines: DataFrame, root: str, mode: str = "errorifexist
 
 def read_dataset_folders(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
     """The lines below `<root>/dataset=<name>`: `dataset`, `file_name`, `line_text`."""
+    if not stream and not folders.has_data_files(spark, root):
+        return small_frame(spark, [], "dataset string, file_name string, line_text string")
     reader = spark.readStream if stream else spark.read
-    files = reader.schema(DATASET_FOLDERS_SCHEMA).text(root)
+    files = reader.schema("line_text string, dataset string").text(root)
     # Spark reads the folder of the empty name back as null.
     dataset = F.coalesce("dataset", F.lit("")).alias("dataset")
     return files.select(dataset, "_metadata.file_name", "line_text")

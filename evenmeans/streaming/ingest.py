@@ -31,8 +31,9 @@ class LineIngestion:
         )
 
     def start(self, lines: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        """Start on a stream of `dataset`, `file_name` and `line_text`."""
-        writer = lines.writeStream.foreachBatch(self._load_batch)
+        """Start on a stream of `dataset`, `file_name` and `line_text`. Blank lines are skipped."""
+        filled = lines.where(~text.is_blank(F.col("line_text")))
+        writer = filled.writeStream.foreachBatch(self._load_batch)
         return start_query(lines.sparkSession, writer, self._folder, trigger)
 
     def _load_batch(self, lines: DataFrame, batch_id: int) -> None:
@@ -48,7 +49,7 @@ class LineIngestion:
         good = F.col("status") == text.GOOD
         conditions = (good, *(good & (F.col("grp") == label) for label in self._groups), ~good)
         counts = [F.count_if(condition).alias(name) for name, condition in zip(_COUNTS, conditions)]
-        return checked.where(F.col("status") != text.BLANK).groupBy("dataset").agg(*counts)
+        return checked.groupBy("dataset").agg(*counts)
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """Per `dataset` so far: `n` points, `n_a` and `n_b` of them by group, and `n_rejected`."""
