@@ -142,5 +142,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark.sparkContext.setLogLevel("ERROR")
     try:
         args.action(spark, args)
-    except ValueError as error:
+    except (ValueError, FileExistsError) as error:
         parser.error(str(error))

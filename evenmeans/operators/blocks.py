@@ -4,9 +4,9 @@ A block is one Arrow batch of a partition, seen as NumPy arrays. For repeated pa
 cached with one row per block, so that no pass pays again for converting single rows.
 """
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from evenmeans.functions.arrow import to_matrix
 
+# Coordinates that keep a task busy for long enough to be worth starting (64 MB).
+VALUES_PER_TASK = 8_000_000
+
 _PACKED_SCHEMA = (
-    "part int, dims int, points binary, labels array<string>, label_codes binary, "
+    "part int, size bigint, dims int, points binary, labels array<string>, label_codes binary, "
     "weights binary, keys binary"
 )
 
@@ -69,6 +72,7 @@ def _pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "part": pa.array([block.part], pa.int32()),
+                "size": pa.array([len(block.points)], pa.int64()),
                 "dims": pa.array([block.points.shape[1]], pa.int32()),
                 "points": raw(block.points),
                 "labels": pa.array([block.labels], pa.list_(pa.string())),
@@ -95,12 +99,13 @@ def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
         )
 
 
+@dataclass(frozen=True, eq=False)
 class PointBlocks:
     """A DataFrame of points that tasks read block by block."""
 
-    def __init__(self, frame: DataFrame, decode: Callable[[pa.RecordBatch], Iterator[Block]]):
-        self._frame = frame
-        self._decode = decode
+    frame: DataFrame
+    decode: Callable[[pa.RecordBatch], Iterator[Block]]
+    max_tasks: int | None = None
 
     @classmethod
     def of(
@@ -128,39 +133,42 @@ class PointBlocks:
     def summarize(
         self, task: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]], schema: str
     ) -> DataFrame:
-        """The rows that `task` yields from the blocks of each partition."""
-        decode = self._decode
+        """One pass: the rows that `task` yields from each task's blocks."""
+        decode = self.decode
 
         def over_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from task(block for batch in batches for block in decode(batch))
 
-        return self._frame.mapInArrow(over_blocks, schema)
+        return self._task_input.mapInArrow(over_blocks, schema)
+
+    @cached_property
+    def _task_input(self) -> DataFrame:
+        return self.frame.coalesce(self.max_tasks) if self.max_tasks else self.frame
+
+    @cached_property
+    def tasks(self) -> int:
+        """The most tasks that one pass can have."""
+        return self.max_tasks or self.frame.rdd.getNumPartitions()
+
+    def in_tasks(self, tasks: int) -> "PointBlocks":
+        """The same partitions, read by at most `tasks` tasks per pass."""
+        return replace(self, max_tasks=tasks)
 
     @contextmanager
-    def cached(self) -> Iterator["PointBlocks"]:
+    def cached(self, eager: bool = False) -> Iterator["PointBlocks"]:
         """Keep the blocks in memory or on disk for the length of a `with` block.
 
-        The lineage stays, so the blocks of a lost executor are rebuilt from the source.
+        Unless `eager`, the first pass may be the one that fills the cache. The lineage stays, so
+        the blocks of a lost executor are rebuilt from the source. Where small partitions outnumber
+        the cores, a task reads several of them, as starting it would cost more than its work.
         """
         packed = self.summarize(_pack, _PACKED_SCHEMA).persist()
         try:
-            yield PointBlocks(packed, _unpack)
+            blocks = PointBlocks(packed, _unpack)
+            cores = packed.sparkSession.sparkContext.defaultParallelism
+            if eager or blocks.tasks > cores:
+                values = packed.agg(F.sum(F.col("size") * F.col("dims"))).first()[0] or 0
+                blocks = blocks.in_tasks(min(blocks.tasks, max(cores, values // VALUES_PER_TASK)))
+            yield blocks
         finally:
             packed.unpersist()
-
-    def load(self) -> None:
-        """Fill the cache now instead of during the first pass."""
-        self._frame.count()
-
-    def only(self, parts: Collection[int]) -> "PointBlocks":
-        """The blocks of some parts. The others never reach Python."""
-        return PointBlocks(self._frame.where(F.col("part").isin(*parts)), self._decode)
-
-    def in_tasks(self, tasks: int) -> "PointBlocks":
-        """The same blocks, read by at most `tasks` tasks per pass."""
-        return PointBlocks(self._frame.coalesce(tasks), self._decode)
-
-    @cached_property
-    def tasks(self) -> int:
-        """The number of tasks in one pass."""
-        return self._frame.rdd.getNumPartitions()

@@ -16,6 +16,7 @@ from evenmeans.operators.joins import SummaryJoin
 from evenmeans.operators.seeding import reduce_candidates
 from evenmeans.sources.centers import CentersLike
 from evenmeans.sources.folders import checkpoint
+from evenmeans.sources.small import first_rows
 
 # A coreset judges how unusual a point is against this many rough centers, fitted to a sample.
 ROUGH_CENTERS = 64
@@ -67,7 +68,8 @@ def fair_coreset(
     Constructions for Machine Learning", 2017). Priority sampling (Duffield, Lund and Thorup, 2007)
     then draws without replacement, and the weights are scaled to add up to the label's count.
     """
-    glimpse = points.orderBy(random_key(seed + 1, id_column)).select("features").take(ROUGH_SAMPLE)
+    drawn = points.select("features", random_key(seed, F.lit("rough"), id_column).alias("key"))
+    glimpse = first_rows(drawn, ROUGH_SAMPLE, "key")
     if not glimpse:
         return points.withColumn("weight", F.lit(1.0))
     positions = np.array([row.features for row in glimpse])

@@ -20,6 +20,7 @@ from evenmeans.functions.nearest import FullSearch, nearest_costs, search_for, s
 from evenmeans.operators.blocks import Block, PointBlocks
 from evenmeans.operators.lloyd import Scoped, measure
 from evenmeans.operators.points import GROUPS, filter_group
+from evenmeans.sources.small import first_rows
 
 # Candidates drawn per wanted center in each pass. The first pass draws uniformly.
 DRAWS_PER_CENTER = (1, 2, 2)
@@ -53,12 +54,12 @@ def group_balanced_init(
 def first_positions(points: DataFrame, order: str, k: int) -> np.ndarray:
     """A repeatable start: the first `k` distinct positions in the order of a unique column."""
     lookahead = 4 * k
-    head = points.orderBy(order).select("features").take(lookahead)
+    head = first_rows(points.select(order, "features"), lookahead, order)
     positions = list(dict.fromkeys(tuple(row.features) for row in head))
     if len(positions) < k and len(head) == lookahead:
         # The first rows repeat each other, so all points have to be deduplicated.
         distinct = points.groupBy("features").agg(F.min(order).alias(order))
-        positions = [row.features for row in distinct.orderBy(order).take(k)]
+        positions = [row.features for row in first_rows(distinct, k, order)]
     return _as_matrix(positions[:k])
 
 
@@ -109,7 +110,7 @@ def _draw(blocks: PointBlocks, known: np.ndarray, quota: int, draw_no: int) -> l
             yield pa.record_batch({"time": times, "features": to_vectors(points)})
 
     arrivals = blocks.summarize(earliest, "time double, features array<double>")
-    first = arrivals.distinct().orderBy("time", "features").take(quota)
+    first = first_rows(arrivals.distinct(), quota, "time", "features")
     return [list(position) for position in dict.fromkeys(tuple(row.features) for row in first)]
 
 

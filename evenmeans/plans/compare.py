@@ -142,8 +142,7 @@ def _loaded_files(
         try:
             rejected = write_table(text.rejected_lines(checked), f"{output}/quarantine").count()
             points = text.good_points(checked).repartition(partitions)
-            blocks = cleanup.enter_context(blocks_for(points, start).cached())
-            blocks.load()
+            blocks = cleanup.enter_context(blocks_for(points, start).cached(eager=True))
         finally:
             checked.unpersist()
         yield blocks, rejected

@@ -19,7 +19,6 @@ def generate_dataset(
     path: str,
     *,
     seed: int = DEFAULT_SEED,
-    mode: str = "overwrite",
     **settings: float | None,
 ) -> None:
     """Write `n` points around `k` centers as a folder of shuffled text. See `mixtures.DEFAULTS`.
@@ -30,12 +29,10 @@ def generate_dataset(
     if not with_quotas(request).first().feasible:
         raise ValueError("a group would have points but no center; change k or a_center_ratio")
     points = generate_points(request, seed, shuffled=True)
-    points.select(text.format_line()).write.mode(mode).text(path)
+    folders.replacing_writer(points.select(text.format_line()), path).text(path)
 
 
-def generate_datasets(
-    requests: DataFrame, root: str, *, seed: int = DEFAULT_SEED, mode: str = "overwrite"
-) -> DataFrame:
+def generate_datasets(requests: DataFrame, root: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write every feasible request to `<root>/dataset=<spec_name>` in one job, and check the files.
 
     Per `spec_name`: `status` ('written' or 'refused'), and `n`, `n_a` and `n_b` as read back.
@@ -44,7 +41,7 @@ def generate_datasets(
     specs = collect_small(with_quotas(requests), "requests for datasets")
     points = generate_points(requests, seed, shuffled=True)
     lines = points.select(F.col("spec_name").alias("dataset"), text.format_line())
-    text.write_dataset_folders(lines, root, mode)
+    text.write_dataset_folders(lines, root)
     for spec in specs:
         if spec.feasible and spec.n == 0 and spec.spec_name:
             folders.make_folder(spark, f"{root}/dataset={quote(spec.spec_name, safe='')}")

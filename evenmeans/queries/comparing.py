@@ -13,7 +13,7 @@ from evenmeans.plans import compare
 from evenmeans.plans.experiments import fit_both_ways
 from evenmeans.queries import inputs, sql
 from evenmeans.sources.folders import new_folder, scratch_folder
-from evenmeans.sources.small import small_frame
+from evenmeans.sources.small import first_rows, small_frame
 from evenmeans.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -106,7 +106,7 @@ def executor_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_on_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's cost after three iterations of either method on 64-dimensional vectors."""
     vectors = inputs.embedding_points(spark, data_dir)
-    start = [row.features for row in vectors.orderBy("vec_id").take(4)]
+    start = [row.features for row in first_rows(vectors, 4, "vec_id")]
     fitted = fit_both_ways(vectors, start, iterations=3) if start else {}
     return group_costs_by_set(vectors, fitted).withColumnRenamed("center_set", "method")
 

@@ -11,7 +11,7 @@ from evenmeans.operators.transforms import PrincipalAxes, Standardizer
 from evenmeans.queries import inputs, sql
 from evenmeans.sources.centers import coordinates_frame
 from evenmeans.sources.folders import new_folder
-from evenmeans.sources.small import small_frame
+from evenmeans.sources.small import first_rows, small_frame
 from evenmeans.sources.tables import write_table
 
 _FITTED_COORDINATES = f"SELECT cluster_no, {sql.coordinates('center')} FROM fitted"
@@ -124,7 +124,7 @@ def reduced_fair_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives each group's `cost` there, and what it `lost` in the projection.
     """
     vectors = inputs.embedding_points(spark, data_dir)
-    firsts = [row.features for row in vectors.orderBy("vec_id").take(4)]
+    firsts = [row.features for row in first_rows(vectors, 4, "vec_id")]
     if not firsts:
         return small_frame(spark, [], "grp string, n bigint, cost double, lost double")
     axes = PrincipalAxes.fit(vectors, inputs.EMBEDDING_DIMS, keep=8)

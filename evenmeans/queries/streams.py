@@ -55,7 +55,7 @@ def stream_ingest_points(spark: SparkSession, data_dir: str) -> DataFrame:
         runner.replay(
             read_table(spark, data_dir, "point_lines"),
             runner.scattered("line_id"),
-            lambda lines: text.write_dataset_folders(lines, inbox, "append"),
+            lambda lines: text.write_dataset_folders(lines, inbox, append=True),
             lambda: job.start(text.read_dataset_folders(spark, inbox, stream=True)),
         )
     return job.counts(spark)

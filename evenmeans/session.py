@@ -13,6 +13,7 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **settings,
         }
     return builder.config(map=settings).getOrCreate()

@@ -1,14 +1,17 @@
 """Folders and small files on whichever file system Spark is configured for (HDFS, S3, local)."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Spark skips files whose names begin like this.
 _HIDDEN = ("_", ".")
+# How the names of the files and partition folders that Spark writes begin.
+_OUTPUT_NAME = re.compile(r"part-\d+-|\w+=")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,6 +49,17 @@ def has_data_files(spark: SparkSession, folder: str) -> bool:
     return False
 
 
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at `path`, and refuses a path with anything else in it.
+
+    Spark's overwrite empties the whole folder, so a mistyped path could otherwise destroy files.
+    """
+    for name in list_names(frame.sparkSession, path):
+        if not _OUTPUT_NAME.match(name):
+            raise FileExistsError(f"{path} holds {name}, which is not output of an earlier run")
+    return frame.write.mode("overwrite")
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

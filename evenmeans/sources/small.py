@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_SMALL_ROWS = 200_000
+# The most rows that all tasks together may put forward for `first_rows`.
+MAX_CONTENDING_ROWS = 4_000_000
 
 
 def collect_small(frame: DataFrame, what: str, limit: int = MAX_SMALL_ROWS) -> list[Row]:
@@ -18,6 +20,14 @@ def collect_small(frame: DataFrame, what: str, limit: int = MAX_SMALL_ROWS) -> l
     return rows
 
 
+def first_rows(frame: DataFrame, count: int, *order: Column | str) -> list[Row]:
+    """The first `count` rows in some order.
+
+    Every task hands in its own first rows, so a very large input is read by fewer, longer tasks.
+    """
+    return frame.coalesce(max(1, MAX_CONTENDING_ROWS // count)).orderBy(*order).take(count)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of literal rows. Going through Arrow spares each use a trip to Python workers."""
     fields = StructType.fromDDL(schema)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenmeans.sources.folders import replacing_writer
+
 _POINT_VALUES = "district_id bigint, features array<double>, grp string"
 
 SCHEMAS = {
@@ -36,5 +38,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as read from the files."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing_writer(frame, path).partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)

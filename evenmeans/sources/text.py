@@ -118,11 +118,11 @@ def format_line() -> Column:
     return F.concat_ws(",", F.col("features").cast("array<string>"), "grp").alias("line_text")
 
 
-def write_points(points: DataFrame, path: str, mode: str = "overwrite") -> WriteCounts:
-    """Write points as a folder of text files and count the rows that the format cannot hold.
+def write_points(points: DataFrame, path: str) -> WriteCounts:
+    """Write points as a folder of text files, in place of earlier output.
 
-    Those are rows whose label is null or has a comma or line break, or whose coordinates are not
-    finite.
+    Rows that the format cannot hold are skipped and counted: those whose label is null or has a
+    comma or line break, and those whose coordinates are not finite.
     """
     plain_label = F.coalesce(~F.col("grp").rlike(r"[,\r\n]"), F.lit(False))
     marked = points.select("features", "grp", (plain_label & all_finite("features")).alias("ok"))
@@ -130,13 +130,15 @@ def write_points(points: DataFrame, path: str, mode: str = "overwrite") -> Write
     observed = marked.observe(
         counts, F.count_if("ok").alias("written"), F.count_if(~F.col("ok")).alias("skipped")
     )
-    observed.where("ok").select(format_line()).write.mode(mode).text(path)
+    folders.replacing_writer(observed.where("ok").select(format_line()), path).text(path)
     return WriteCounts(**counts.get)
 
 
-def write_dataset_folders(lines: DataFrame, root: str, mode: str = "errorifexists") -> None:
+def write_dataset_folders(lines: DataFrame, root: str, append: bool = False) -> None:
     """Put each dataset's lines in its own folder of text files, `<root>/dataset=<name>`."""
-    lines.select("dataset", "line_text").write.mode(mode).partitionBy("dataset").text(root)
+    lines = lines.select("dataset", "line_text")
+    writer = lines.write.mode("append") if append else folders.replacing_writer(lines, root)
+    writer.partitionBy("dataset").text(root)
 
 
 def read_dataset_folders(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:

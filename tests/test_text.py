@@ -98,6 +98,14 @@ def test_writing_replaces_earlier_output_and_counts_what_it_cannot_write(spark,
     assert text.read_points(spark, path).count() == 0
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_writing_never_replaces_files_that_are_not_earlier_output(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        text.write_points(frame_of(spark, [[1.0]], "A"), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_any_dataset_name_stays_inside_its_folder(spark, tmp_path):
     names = ["007", "..", "../up", "a/b=c", "50%", "*", "", "_x", "two words"]
     rows = [(name, f"{number},A") for number, name in enumerate(names)]
