@@ -12,6 +12,7 @@ from evenmeans.operators.kmeans import (
     minibatch_fair_kmeans,
     multi_group_fair_kmeans,
     standard_kmeans,
+    trimmed_fair_kmeans,
 )
 from evenmeans.operators.mixtures import generate_centers, generate_points, mixture_request
 from evenmeans.operators.points import (
@@ -69,5 +70,6 @@ __all__ = [
     "repartition_points",
     "shuffle_points",
     "standard_kmeans",
+    "trimmed_fair_kmeans",
     "write_points",
 ]

@@ -38,7 +38,9 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.start and len(start) != args.K:
         raise ValueError(f"{args.start} has {len(start)} centers, not {args.K}")
     options = {"dims": args.dims, "output": args.output, "groups": args.groups, "seed": args.seed}
-    found = compare.compare_files(spark, args.path, args.L, start, args.M, time_apart=True, **options)
+    found = compare.compare_files(
+        spark, args.path, args.L, start, args.M, time_apart=True, **options
+    )
     print(found.report, end="")
 
 
@@ -51,7 +53,8 @@ def _scaling(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit fair centers and save them as a model."""
     points = read_points(spark, args.path, args.dims)
-    model = deploy.train_model(points, args.K, args.M, args.model, groups=args.groups, seed=args.seed)
+    options = {"groups": args.groups, "seed": args.seed}
+    model = deploy.train_model(points, args.K, args.M, args.model, **options)
     print(f"Saved {len(model.centers)} centers to {args.model}")
 
 

@@ -114,6 +114,10 @@ class NeighborhoodSearch:
             self._reach[number] = np.sqrt(gaps[order[listed]]) * (1 - 1e-9)
         self._searches = [FullSearch(centers[members]) for members in self._members]
 
+    def __reduce__(self):
+        """Send tasks only the centers: the lists are many times larger, and quick to rebuild."""
+        return NeighborhoodSearch, (self.centers,)
+
     @staticmethod
     def _place_pivots(centers: np.ndarray, count: int) -> np.ndarray:
         pivots = centers[np.linspace(0, len(centers) - 1, count).astype(int)]

@@ -77,7 +77,7 @@ def worst_served_points(
 
     Spark cuts every task's rows to the top ones before it shuffles by label.
     """
-    assigned = assign_nearest(points, centers).select("grp", id_column, "cluster_no", "dist", "cost")
+    assigned = assign_nearest(points, centers)
     place = F.row_number().over(Window.partitionBy("grp").orderBy(F.desc("dist"), id_column))
     worst = assigned.withColumn("place", place).where(F.col("place") <= top)
     totals = assigned.groupBy("grp").agg(F.sum("cost").alias("total"))

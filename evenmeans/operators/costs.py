@@ -4,7 +4,7 @@ Every label is a group of its own here, however rare. As there may be any number
 per label stay in Spark; only one row per model is ever collected.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -31,53 +31,54 @@ class Score(NamedTuple):
     phi: float | None = None
     worst_grp: str | None = None
 
-
-def label_costs(blocks: PointBlocks, models: Sequence[Scoped]) -> DataFrame:
-    """One pass for all models: `model` (its index), `grp`, `n`, `weight` and the mean `cost`."""
-
-    def sum_blocks(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        searches = [search_for(model.centers) for model in models]
-        for block in partition:
-            numbers = [number for number, model in enumerate(models) if model.covers(block)]
-            costs = (nearest_costs(searches[number], block.points)[1] for number in numbers)
-            yield label_totals(block, numbers, costs)
-
-    return mean_of_totals(blocks.summarize(sum_blocks, LABEL_TOTALS_SCHEMA))
-
-
-LABEL_TOTALS_SCHEMA = "model int, grp string, n bigint, weight double, total double"
-
-
-def label_totals(
-    block: Block, models: Sequence[int], point_costs: Iterator[np.ndarray]
-) -> pa.RecordBatch:
-    """Sum up a block per model and label. `point_costs` has one array for each of `models`."""
-    counts = block.label_sums()
-    weights = counts if block.weights is None else block.label_sums(block.weights)
-    totals = [
-        block.label_sums(costs if block.weights is None else costs * block.weights)
-        for costs in point_costs
-    ]
-    return pa.record_batch(
-        {
-            "model": pa.array(np.repeat(models, len(block.labels)), pa.int32()),
-            "grp": pa.array(block.labels * len(models), pa.string()),
-            "n": np.tile(counts, len(models)),
-            "weight": np.tile(weights, len(models)).astype(np.float64),
-            "total": np.ravel(totals),
-        }
-    )
-
-
-def mean_of_totals(totals: DataFrame) -> DataFrame:
-    """Combine the rows of `label_totals` into one mean cost per model and label."""
-    return totals.groupBy("model", "grp").agg(
+    @property
+    def worse_cost(self) -> float | None:
+        """The larger cost of the two balanced groups, which is what a fair fit minimizes."""
+        return max((cost for cost in (self.cost_a, self.cost_b) if cost is not None), default=None)
+
+
+def mean_by_label(
+    blocks: PointBlocks, point_costs: Callable[[Block], Iterable[tuple[int, np.ndarray]]]
+) -> DataFrame:
+    """One pass that averages costs: `model`, `grp`, `n` rows, their `weight` and the mean `cost`.
+
+    `point_costs` yields a model's number and the costs of a block's points, model after model.
+    """
+
+    def sum_block(block: Block) -> pa.RecordBatch:
+        weights = np.ones(len(block.points)) if block.weights is None else block.weights
+        totals = {model: block.label_sums(costs * weights) for model, costs in point_costs(block)}
+        return pa.record_batch(
+            {
+                "model": np.fromiter(totals, np.int32).repeat(len(block.labels)),
+                "grp": pa.array(block.labels * len(totals), pa.string()),
+                "n": np.tile(block.label_sums(), len(totals)),
+                "weight": np.tile(block.label_sums(weights), len(totals)),
+                "total": np.ravel(list(totals.values())),
+            }
+        )
+
+    schema = "model int, grp string, n bigint, weight double, total double"
+    sums = blocks.summarize(lambda partition: map(sum_block, partition), schema)
+    return sums.groupBy("model", "grp").agg(
         F.sum("n").alias("n"),
         F.sum("weight").alias("weight"),
         (F.sum("total") / F.sum("weight")).alias("cost"),
     )
 
 
+def label_costs(blocks: PointBlocks, models: Sequence[Scoped]) -> DataFrame:
+    """`mean_by_label` of the squared distance to each model's nearest center."""
+    searches = [search_for(model.centers) for model in models]
+
+    def point_costs(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+        for number, model in enumerate(models):
+            if model.covers(block):
+                yield number, nearest_costs(searches[number], block.points)[1]
+
+    return mean_by_label(blocks, point_costs)
+
+
 def model_scores(costs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
     """From costs per model and label, one row per `model` with the fields of `Score`."""
 

@@ -139,9 +139,10 @@ def _fit_across_tasks(
     # Only data changes between iterations, not the expressions, so Spark compiles them once.
     costs = F.array(*(squared_distance("features", f"get(centers, {i})", dims) for i in range(k)))
     cluster_no = F.array_position("costs", F.array_min("costs")) - 1
-
-    def mean_cost(slot: int):
-        return F.avg(F.when(F.col("slot") == slot, F.array_min("costs")))
+    mean_costs = [
+        F.avg(F.when(F.col("slot") == slot, F.array_min("costs"))).alias(name)
+        for slot, name in enumerate(("cost_a", "cost_b"))
+    ]
 
     rows = by_key.arrange(rows).persist()
     try:
@@ -158,7 +159,7 @@ def _fit_across_tasks(
             by_key.join(rows, models)
             .withColumn("costs", costs)
             .groupBy("key")
-            .agg(F.count("*").alias("n"), mean_cost(0).alias("cost_a"), mean_cost(1).alias("cost_b"))
+            .agg(F.count("*").alias("n"), *mean_costs)
         )
         return checkpoint(scores.join(models, "key"))
     finally:
@@ -166,7 +167,7 @@ def _fit_across_tasks(
 
 
 def _first_positions(rows: DataFrame, k: int) -> DataFrame:
-    """Each key's first `k` distinct positions. Spark applies the limit before it shuffles by key."""
+    """Each key's first `k` distinct positions. Spark cuts to `k` before it shuffles by key."""
     distinct = rows.groupBy("key", "features").agg(F.min("order").alias("order"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("order"))
     firsts = distinct.withColumn("place", place).where(F.col("place") <= k)

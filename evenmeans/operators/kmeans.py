@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from evenmeans.functions import placement
 from evenmeans.functions.draws import DEFAULT_SEED
+from evenmeans.operators.assign import assign_nearest
 from evenmeans.operators.blocks import PointBlocks
 from evenmeans.operators.lloyd import Fit, Run, Scoped, fit, measure
 from evenmeans.operators.points import GROUPS, filter_group
+from evenmeans.operators.quantiles import exact_percentiles
 from evenmeans.operators.sampling import sample_per_group
 from evenmeans.operators.seeding import identity_key, seed_centers
 from evenmeans.sources.centers import CentersLike, as_centers
@@ -110,6 +112,31 @@ def multi_group_fair_kmeans(
         return fit(blocks, run, groups=sorted(row.grp for row in found))
 
 
+def trimmed_fair_kmeans(
+    points: DataFrame,
+    start: Start,
+    iterations: int,
+    *,
+    keep_pct: int = 99,
+    groups: Sequence[str] = GROUPS,
+    seed: int = DEFAULT_SEED,
+) -> tuple[Fit, DataFrame]:
+    """A fair fit that a few wild points cannot take over, and those points.
+
+    Outliers can make their group look badly served wherever the centers are, so that every center
+    leans to that group. After a first fit, the points beyond their own group's `keep_pct`-th
+    percentile of distance are therefore set aside, and the fit goes on without them.
+    """
+    members = filter_group(points, *groups)
+    first = fair_kmeans(members, start, iterations, groups=groups, seed=seed)
+    assigned = assign_nearest(members, first.centers)
+    wild = F.lit(False)
+    for cutoff in exact_percentiles(assigned, "grp", "dist", [keep_pct]).take(len(groups)):
+        wild |= (F.col("grp") == cutoff.grp) & (F.col("dist") > cutoff.dist)
+    second = fair_kmeans(assigned.where(~wild), first.centers, iterations, groups=groups)
+    return second, assigned.where(wild)
+
+
 def minibatch_fair_kmeans(
     points: DataFrame,
     start: CentersLike,

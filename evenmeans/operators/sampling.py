@@ -18,7 +18,7 @@ from evenmeans.sources.centers import CentersLike
 from evenmeans.sources.folders import checkpoint
 from evenmeans.sources.small import first_rows
 
-# A coreset judges how unusual a point is against this many rough centers, fitted to a sample.
+# A coreset rates how unusual a point is against this many rough centers, fitted to a sample.
 ROUGH_CENTERS = 64
 ROUGH_SAMPLE = 1024
 

@@ -69,14 +69,7 @@ def seed_centers(blocks: PointBlocks, k: int, seed: int = DEFAULT_SEED) -> np.nd
         raise ValueError("k must be at least 1")
     random = np.random.default_rng(seed)
     quotas = [max(k * factor, MIN_DRAWS) for factor in DRAWS_PER_CENTER]
-    positions: list[list[float]] = []
-    while quotas or len(positions) < k:
-        quota = quotas.pop(0) if quotas else max(k, MIN_DRAWS)
-        drawn = _draw(blocks, _as_matrix(positions), quota, int(random.integers(2**62)))
-        if not drawn:
-            break
-        positions += drawn
-    candidates = _as_matrix(positions)
+    candidates = _as_matrix(draw_positions(blocks, [], quotas, k, random))
     if len(candidates) <= k:
         return candidates
     (moments,) = measure(blocks, [Scoped(candidates)], groups=())
@@ -87,11 +80,34 @@ def _as_matrix(positions: Sequence[Sequence[float]]) -> np.ndarray:
     return np.array(positions, dtype=np.float64) if positions else np.empty((0, 0))
 
 
+def draw_positions(
+    blocks: PointBlocks,
+    known: list[list[float]],
+    quotas: Sequence[int],
+    at_least: int,
+    random: np.random.Generator,
+) -> list[list[float]]:
+    """New distinct positions, drawn in proportion to squared distance from all earlier ones.
+
+    There is one pass per quota. Copies of a position can use up a quota, so more passes follow
+    until there are `at_least` positions or no others are left.
+    """
+    positions: list[list[float]] = []
+    remaining = list(quotas)
+    while remaining or len(positions) < at_least:
+        quota = remaining.pop(0) if remaining else quotas[-1]
+        drawn = _draw(blocks, _as_matrix(known + positions), quota, int(random.integers(2**62)))
+        if not drawn:
+            break
+        positions += drawn
+    return positions
+
+
 def _draw(blocks: PointBlocks, known: np.ndarray, quota: int, draw_no: int) -> list[list[float]]:
-    """Up to `quota` new positions, drawn in proportion to squared distance from the known ones.
+    """One pass of `draw_positions`.
 
-    Each point gets an exponential waiting time at that rate, and the earliest win. This needs no
-    extra pass to total the distances, and a task never holds or returns more than `quota` points.
+    Each point waits an exponential time whose rate is its cost, and the earliest win. This needs no
+    extra pass to total the costs, and a task never holds or returns more than `quota` points.
     """
 
     def earliest(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:

@@ -1,28 +1,27 @@
 """Closing and opening single centers while all others stay in place."""
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenmeans.functions.draws import DEFAULT_SEED
 from evenmeans.functions.nearest import FullSearch, nearest_costs, search_for, squared_distances
 from evenmeans.operators.assign import with_vector_columns
 from evenmeans.operators.blocks import Block, PointBlocks
-from evenmeans.operators.costs import (
-    LABEL_TOTALS_SCHEMA,
-    Score,
-    collect_scores,
-    label_totals,
-    mean_of_totals,
-)
-from evenmeans.operators.points import GROUPS
+from evenmeans.operators.costs import Score, collect_scores, mean_by_label
+from evenmeans.operators.lloyd import Scoped, measure
+from evenmeans.operators.points import GROUPS, filter_group
+from evenmeans.operators.seeding import draw_positions, identity_key
 from evenmeans.sources.centers import CentersLike, as_centers
 from evenmeans.sources.small import small_frame
 
 # Candidates whose objectives are this close tie, and the lowest-numbered one is opened.
 CANDIDATE_TIE = 1e-9
+# Sites that each group proposes for idle centers, beyond one for every such center.
+SITES_PER_GROUP = 32
 
 
 def center_removal_impact(points: DataFrame, centers: CentersLike) -> DataFrame:
@@ -75,35 +74,71 @@ def greedy_added_centers(
 
     Per `step_no`: the candidate's `cluster_no`, and `phi`, `cost_a` and `cost_b` once it is open.
     """
-    opened, sites = as_centers(centers), as_centers(candidates)
-    closed, rows, phi = list(range(len(sites))), [], np.inf
     with PointBlocks.of(points).cached() as blocks:
-        for step in range(1, min(steps, len(sites)) + 1):
-            scores = _score_openings(blocks, opened, sites[closed], groups)
-            if scores[0].phi is None:
-                break
-            good_enough = min(score.phi for score in scores) * (1 + CANDIDATE_TIE)
-            choice = next(i for i, score in enumerate(scores) if score.phi <= good_enough)
-            site, score = closed.pop(choice), scores[choice]
-            opened = np.vstack([opened, sites[site]])
-            # An opening that gains nothing must not seem to lose through the order of a sum.
-            phi = min(phi, score.phi)
-            rows.append((step, site, phi, score.cost_a, score.cost_b))
+        openings = _open_greedily(blocks, as_centers(centers), as_centers(candidates), groups)
+        rows = [
+            (step, site, score.phi, score.cost_a, score.cost_b)
+            for step, (site, score) in enumerate(islice(openings, steps), start=1)
+        ]
     schema = "step_no int, cluster_no int, phi double, cost_a double, cost_b double"
     return small_frame(points.sparkSession, rows, schema)
 
 
+def relocate_idle_centers(
+    points: DataFrame,
+    centers: CentersLike,
+    seed: int = DEFAULT_SEED,
+    groups: Sequence[str] = GROUPS,
+) -> np.ndarray:
+    """Move the centers that serve neither group to where they help the worse-served one most.
+
+    A fair fit leaves such centers where they are for good. The new sites are chosen greedily among
+    points of either group that were drawn in proportion to their cost. No group's cost rises.
+    """
+    centers = as_centers(centers)
+    members = filter_group(points, *groups)
+    with PointBlocks.of(members).cached() as blocks:
+        (moments,) = measure(blocks, [Scoped(centers)], groups)
+        idle = np.flatnonzero(~moments.weight.any(axis=1))
+        if len(idle) == 0:
+            return centers
+        sites, random, quota = [], np.random.default_rng(seed), len(idle) + SITES_PER_GROUP
+        for label in groups:
+            own = PointBlocks.of(filter_group(points, label), key=identity_key(points))
+            sites += draw_positions(own, centers.tolist() + sites, [quota], len(idle), random)
+        openings = _open_greedily(blocks, centers.copy(), np.array(sites), groups)
+        for number, (site, _) in zip(idle, openings):
+            centers[number] = sites[site]
+    return centers
+
+
+def _open_greedily(
+    blocks: PointBlocks, opened: np.ndarray, sites: np.ndarray, groups: Sequence[str]
+) -> Iterator[tuple[int, Score]]:
+    """Yield the best remaining site and the score once it is open. Each takes one pass."""
+    closed, phi = list(range(len(sites))), np.inf
+    while closed:
+        scores = _score_openings(blocks, opened, sites[closed], groups)
+        if scores[0].n == 0:
+            return
+        good_enough = min(score.phi for score in scores) * (1 + CANDIDATE_TIE)
+        choice = next(i for i, score in enumerate(scores) if score.phi <= good_enough)
+        site = closed.pop(choice)
+        opened = np.vstack([opened, sites[site]])
+        # An opening that gains nothing must not seem to lose through the order of a sum.
+        phi = min(phi, scores[choice].phi)
+        yield site, scores[choice]._replace(phi=phi)
+
+
 def _score_openings(
     blocks: PointBlocks, opened: np.ndarray, sites: np.ndarray, groups: Sequence[str]
 ) -> list[Score]:
     """In one pass, the score of the open centers together with each single site."""
+    search = search_for(opened)
 
-    def sum_blocks(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        search = search_for(opened)
-        for block in partition:
-            current = nearest_costs(search, block.points)[1]
-            costs = (np.minimum(current, squared_distances(block.points, site)) for site in sites)
-            yield label_totals(block, range(len(sites)), costs)
+    def point_costs(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+        current = nearest_costs(search, block.points)[1]
+        for number, site in enumerate(sites):
+            yield number, np.minimum(current, squared_distances(block.points, site))
 
-    costs = mean_of_totals(blocks.summarize(sum_blocks, LABEL_TOTALS_SCHEMA))
-    return collect_scores(costs, len(sites), groups)
+    return collect_scores(mean_by_label(blocks, point_costs), len(sites), groups)

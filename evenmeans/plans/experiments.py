@@ -1,4 +1,4 @@
-"""Experiments that need many fits. All fits of one experiment share their passes over the points."""
+"""Experiments that need many fits. The fits of an experiment share their passes."""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -13,6 +13,7 @@ from evenmeans.operators.costs import Score, score_together
 from evenmeans.operators.kmeans import STANDARD_TOLERANCE
 from evenmeans.operators.lloyd import Name, Run, Scoped, fit, fit_together, mean_costs, measure
 from evenmeans.operators.points import GROUPS
+from evenmeans.operators.seeding import identity_key, seed_centers
 from evenmeans.sources.centers import CentersLike, as_centers
 from evenmeans.sources.models import Model
 from evenmeans.sources.small import small_frame
@@ -25,16 +26,18 @@ class Outcome(NamedTuple):
     score: Score
 
 
-def fit_and_score(
-    points: DataFrame, runs: Mapping[Name, Run], groups: Sequence[str] = GROUPS
+def _fit_and_score(
+    blocks: PointBlocks, runs: Mapping[Name, Run], groups: Sequence[str]
 ) -> dict[Name, Outcome]:
-    """Make all the fits, then score each on the same points."""
-    with PointBlocks.of(points).cached() as blocks:
-        fits = fit_together(blocks, runs, groups)
-        scores = score_together(blocks, {name: Scoped(fits[name].centers) for name in runs}, groups)
+    fits = fit_together(blocks, runs, groups)
+    scores = score_together(blocks, {name: Scoped(fits[name].centers) for name in runs}, groups)
     return {name: Outcome(fits[name].centers, scores[name]) for name in runs}
 
 
+def _relative(cost: float | None, base: float | None) -> float | None:
+    return cost / base if base else None
+
+
 def fit_both_ways(
     points: DataFrame, start: CentersLike, iterations: int, groups: Sequence[str] = GROUPS
 ) -> dict[str, np.ndarray]:
@@ -58,9 +61,11 @@ def k_sweep(
         for name, start in starts.items()
         for method, rule in RULES.items()
     }
+    with PointBlocks.of(points).cached() as blocks:
+        outcomes = _fit_and_score(blocks, runs, groups)
     rows = [
         (name, method, len(centers), score.cost_a, score.cost_b, score.cost_all, score.phi)
-        for (name, method), (centers, score) in fit_and_score(points, runs, groups).items()
+        for (name, method), (centers, score) in outcomes.items()
     ]
     schema = (
         "center_set string, method string, k int, "
@@ -80,7 +85,8 @@ def best_of_starts(
     runs = {
         name: Run(as_centers(start), placement.fair, iterations) for name, start in starts.items()
     }
-    outcomes = fit_and_score(points, runs, groups)
+    with PointBlocks.of(points).cached() as blocks:
+        outcomes = _fit_and_score(blocks, runs, groups)
     scores = {name: outcome.score for name, outcome in outcomes.items() if outcome.score.n}
     best = min(scores, key=lambda name: (scores[name].phi, name), default=None)
     if best is not None:
@@ -94,6 +100,38 @@ def best_of_starts(
     return small_frame(points.sparkSession, rows, schema)
 
 
+def seed_stability(
+    points: DataFrame,
+    k: int,
+    iterations: int,
+    seeds: Sequence[int],
+    groups: Sequence[str] = GROUPS,
+) -> DataFrame:
+    """Repeat the comparison from several random starts, to see whether the gain is luck.
+
+    Per `seed`: the worse of the two groups' costs under each method, the share of it that the fair
+    fit saves (`gain`), and the fair fit's overall cost relative to the standard fit's (`price`).
+    """
+    with PointBlocks.of(points, key=identity_key(points)).cached() as blocks:
+        starts = {seed: seed_centers(blocks, k, seed) for seed in seeds}
+        runs = {
+            (seed, method): Run(start, rule, iterations)
+            for seed, start in starts.items()
+            for method, rule in RULES.items()
+            if len(start)
+        }
+        outcomes = _fit_and_score(blocks, runs, groups)
+    rows = []
+    for seed in dict.fromkeys(seed for seed, _ in runs):
+        standard, fair = (outcomes[seed, method].score for method in ("standard", "fair"))
+        remaining = _relative(fair.worse_cost, standard.worse_cost)
+        gain = None if remaining is None else 1 - remaining
+        price = _relative(fair.cost_all, standard.cost_all)
+        rows.append((seed, standard.worse_cost, fair.worse_cost, gain, price))
+    schema = "seed bigint, worse_standard double, worse_fair double, gain double, price double"
+    return small_frame(points.sparkSession, rows, schema)
+
+
 def price_of_fairness(
     points: DataFrame, start: CentersLike, iterations: int, groups: Sequence[str] = GROUPS
 ) -> DataFrame:
@@ -104,10 +142,11 @@ def price_of_fairness(
     centers = as_centers(start)
     rules = RULES | {"a_only": placement.leaning(1.0), "b_only": placement.leaning(0.0)}
     runs = {method: Run(centers, rule, iterations) for method, rule in rules.items()}
-    outcomes = fit_and_score(points, runs, groups)
+    with PointBlocks.of(points).cached() as blocks:
+        outcomes = _fit_and_score(blocks, runs, groups)
     base = outcomes["standard"].score.cost_all
     rows = [
-        (name, score.cost_a, score.cost_b, score.cost_all, score.cost_all / base if base else None)
+        (name, score.cost_a, score.cost_b, score.cost_all, _relative(score.cost_all, base))
         for name, (_, score) in outcomes.items()
     ]
     schema = "method string, cost_a double, cost_b double, cost_all double, price double"

@@ -146,7 +146,7 @@ def _signed(points: DataFrame, sign: int) -> DataFrame:
 
 
 def _statistics(signed_points: DataFrame, centers: np.ndarray) -> DataFrame:
-    """Rows of `StatisticsTable.SCHEMA` per sign. Points to take out get negative counts and sums."""
+    """Rows of `StatisticsTable.SCHEMA` per sign. Outgoing points get negative counts and sums."""
     per_dim = sql_array(
         f"struct({dim} AS dim, avg(features[{dim}]) AS mu, var_pop(features[{dim}]) AS variance)"
         for dim in range(centers.shape[1])

@@ -4,13 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmeans.operators import keyed, kmeans, sampling, seeding, stats
+from evenmeans.operators import keyed, kmeans, sampling, seeding, siting, stats
 from evenmeans.operators.assign import assign_nearest
-from evenmeans.operators.costs import fair_objective
+from evenmeans.operators.costs import fair_objective, group_costs
 from evenmeans.operators.transforms import PrincipalAxes, Standardizer
 from evenmeans.queries import inputs, sql
 from evenmeans.sources.centers import coordinates_frame
-from evenmeans.sources.folders import new_folder
+from evenmeans.sources.folders import checkpoint, new_folder
 from evenmeans.sources.small import first_rows, small_frame
 from evenmeans.sources.tables import write_table
 
@@ -65,6 +65,24 @@ def fair_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 FAIR_KMEANS_SQL = f"{sql.single_fit(sql.POINTS, 'k100', 10)} {_FITTED_COORDINATES}"
 
 
+def trimmed_fair_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main centers after five fair iterations, and five more without each group's farthest 1%.
+
+    The points that were set aside are stored for inspection.
+    """
+    fitted, outliers = kmeans.trimmed_fair_kmeans(*inputs.points_and(spark, data_dir, "k100"), 5)
+    write_table(outliers, f"{new_folder(spark, 'trimmed-fit')}/outliers")
+    return coordinates_frame(spark, fitted.centers)
+
+
+def relocate_idle_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main centers, with those that serve neither group `moved` to where they help most."""
+    points, before = inputs.points_and(spark, data_dir, "k100")
+    after = siting.relocate_idle_centers(points, before)
+    moved = F.col("cluster_no").isin(np.flatnonzero((after != before).any(axis=1)).tolist())
+    return coordinates_frame(spark, after).withColumn("moved", moved)
+
+
 def weighted_fair_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depots after ten fair iterations in which a pickup counts once per rider."""
     pickups, depots = inputs.pickups_and(spark, data_dir, "depots")
@@ -166,3 +184,15 @@ def fair_coreset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return up to 2,000 weighted points per label that stand in for all of them."""
     points = inputs.valid_points(spark, data_dir).select("point_id", "grp", "features")
     return write_table(sampling.fair_coreset(points), f"{new_folder(spark, 'coreset')}/points")
+
+
+def coreset_fair_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit 32 fair centers to a coreset alone, and check them against all the points.
+
+    Gives each label's true `cost` next to the `coreset_cost` that the fit saw.
+    """
+    points, start = inputs.points_and(spark, data_dir, "sweep32")
+    coreset = checkpoint(sampling.fair_coreset(points.drop("district_id")))
+    centers = kmeans.fair_kmeans(coreset, start, iterations=10, weight="weight").centers
+    seen = group_costs(coreset, centers, weight="weight").toDF("grp", "n_coreset", "coreset_cost")
+    return group_costs(points, centers).join(seen, "grp")

@@ -45,14 +45,15 @@ GENERATE_DATASET_SQL = """
                coalesce(a_group_ratio, 0.9) AS a_ratio,
                floor(n_centers * coalesce(a_center_ratio, 0.5)) AS centers_a
         FROM mixture_specs
-    ), judged AS (
+    ), checked AS (
         SELECT *, floor(wanted * a_ratio)::BIGINT AS wanted_a,
-               (wanted_a = 0 OR centers_a > 0) AND (wanted_a = wanted OR centers_a < n_centers) AS ok
+               (wanted_a = 0 OR centers_a > 0)
+                   AND (wanted_a = wanted OR centers_a < n_centers) AS ok
         FROM quotas
     )
     SELECT spec_name, if(ok, 'written', 'refused') AS status, if(ok, wanted, 0) AS n,
            if(ok, wanted_a, 0) AS n_a, if(ok, wanted - wanted_a, 0) AS n_b
-    FROM judged
+    FROM checked
 """
 
 

@@ -33,11 +33,13 @@ def write_points(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_folder(spark, 'write-points')}/points"
     counts = text.write_points(inputs.valid_points(spark, data_dir), path)
     level = logging.WARNING if counts.skipped else logging.INFO
-    log.log(level, "Wrote %d points to %s; %d could not be written", counts.written, path, counts.skipped)
+    log.log(level, "%d points written, %d could not be written: %s", *counts, path)
     return text.read_points(spark, path, inputs.POINT_DIMS)
 
 
-WRITE_POINTS_SQL = rf"SELECT features, grp FROM {sql.POINTS} WHERE NOT regexp_matches(grp, '[,\r\n]')"
+WRITE_POINTS_SQL = rf"""
+    SELECT features, grp FROM {sql.POINTS} WHERE NOT regexp_matches(grp, '[,\r\n]')
+"""
 
 
 def ingest_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,8 +136,10 @@ def fits(runs: str, starts: str, points: str) -> str:
                        coalesce(sum(share) FILTER (grp = 'A'), 0) AS alpha,
                        coalesce(sum(share) FILTER (grp = 'B'), 0) AS beta,
                        fsum(coord * weight) / sum(weight) AS mu,
-                       fsum(coord * weight) FILTER (grp = 'A') / sum(weight) FILTER (grp = 'A') AS a,
-                       fsum(coord * weight) FILTER (grp = 'B') / sum(weight) FILTER (grp = 'B') AS b
+                       fsum(coord * weight) FILTER (grp = 'A')
+                           / sum(weight) FILTER (grp = 'A') AS a,
+                       fsum(coord * weight) FILTER (grp = 'B')
+                           / sum(weight) FILTER (grp = 'B') AS b
                 FROM (SELECT *, {coordinates("features")} FROM nearest) GROUP BY ALL
             ), clusters AS (
                 SELECT run, method, cluster_no, max(alpha) AS alpha, max(beta) AS beta,

@@ -48,6 +48,11 @@ BEST_OF_STARTS_SQL = f"""
 """
 
 
+def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fair fit's gain and price with 32 centers, from five different random starts."""
+    return experiments.seed_stability(inputs.valid_points(spark, data_dir), 32, 10, range(1, 6))
+
+
 def price_of_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What fair depots cost all riders, next to ordinary depots and depots for one group alone."""
     return experiments.price_of_fairness(*inputs.pickups_and(spark, data_dir, "depots"), 10)

@@ -44,7 +44,8 @@ def _rows(data_dir):
     for change_id in random.permutation(90).tolist():
         when = start + timedelta(seconds=int(random.integers(3)))
         vector = pick(BAD_VECTORS) if change_id % 7 == 0 else near(main, 3)
-        values = (True, None, None, None) if change_id % 4 == 0 else (False, 2, vector, pick(LABELS))
+        removal = change_id % 4 == 0
+        values = (True, None, None, None) if removal else (False, 2, vector, pick(LABELS))
         changes.append((change_id, 7 * int(random.integers(200, 260)) - 100, when, *values))
 
     pickups = []
@@ -53,7 +54,8 @@ def _rows(data_dir):
         position = pick([near(depots[:6], 0.02)] * 8 + [[27.5, -41.8]] * 4)
         riders = pick([1, 1, 2, 5, 0, -1, None, 2**31 - 1 if number == 3 else 3])
         received = start + timedelta(hours=int(random.integers(300)))
-        pickups.append((number, pick([when] * 9 + [None]), received, *position, riders, pick(LABELS)))
+        picked = pick([when] * 9 + [None])
+        pickups.append((number, picked, received, *position, riders, pick(LABELS)))
     odd_positions = [(0.0, -0.0), (-0.0, 0.0), (None, 1.0), (NAN, 1.0), (27.5, INF)]
     pickups += [(300 + i, start, start, *spot, 1, "A") for i, spot in enumerate(odd_positions)]
 
@@ -61,7 +63,8 @@ def _rows(data_dir):
     odd_fields = ["", "nan", "1e999", "1.5f", "0x1p3", "1 2", "1..2", ".", "+", "1e", " 3. ", "+.5"]
     texts += [("city2", f"{field},{pick([1, 2, 3])}e-1,{pick('AB')}") for field in odd_fields]
     texts += [("city2", f"{number % 7},-{number % 3}.25,{pick('AAB ')}") for number in range(30)]
-    texts += [("flat2", line) for line in ("", " \t", "x,y,label", "1,2", "1,2,3,A", "0,1,", "-0,1,B")]
+    odd_lines = ["", " \t", "x,y,label", "1,2", "1,2,3,A", "0,1,", "-0,1,B"]
+    texts += [("flat2", line) for line in odd_lines]
     texts += [("field3", "1;2;3;A"), ("stray", "1,2,A"), ("only blank", ""), ("a/b=c", "1,A")]
     lines = [(9 * i, name, f"{i % 2}.txt", line) for i, (name, line) in enumerate(texts)]
 

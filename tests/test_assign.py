@@ -17,7 +17,7 @@ KERNELS = ["native", "arrow"]
 def test_both_kernels_equal_plain_differences_to_the_last_bit(spark, kernel):
     points, labels = clumps(0)
     centers = np.vstack([points[:8], points[2], [1e-7, -2.5e11, 0]])
-    rows = assign_nearest(frame_of(spark, points, labels), centers, kernel).sort("point_id").collect()
+    rows = sorted(assign_nearest(frame_of(spark, points, labels), centers, kernel).collect())
     assert [row.cluster_no for row in rows] == brute_force.nearest(points, centers).tolist()
     assert [row.cost for row in rows] == brute_force.costs(points, centers).tolist()
     assert rows[0].__fields__ == ["point_id", "features", "grp", "cluster_no", "cost", "dist"]
@@ -25,7 +25,8 @@ def test_both_kernels_equal_plain_differences_to_the_last_bit(spark, kernel):
 
 @pytest.mark.parametrize("kernel", KERNELS)
 def test_a_tie_goes_to_the_lowest_number(spark, kernel):
-    row = assign_nearest(frame_of(spark, [[1.0, 0.0]], "A"), [[9, 9], [2, 0], [0, 0]], kernel).first()
+    between = frame_of(spark, [[1.0, 0.0]], "A")
+    row = assign_nearest(between, [[9, 9], [2, 0], [0, 0]], kernel).first()
     assert (row.cluster_no, row.dist) == (1, 1.0)
 
 

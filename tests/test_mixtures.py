@@ -33,7 +33,7 @@ def test_quotas_are_computed_in_doubles(spark):
 
 def test_centers_are_uniform_and_noise_is_independent_and_normal(spark):
     request = mixture_request(spark, 20_000, 1000, dims=4, val_min=10, val_max=30, std_dev=2)
-    centers = np.array([row.center for row in generate_centers(request).sort("cluster_no").collect()])
+    centers = np.array([row.center for row in sorted(generate_centers(request).collect())])
     rows = generate_points(request).collect()
     assert all(row.center == centers[row.cluster_no].tolist() for row in rows)
     np.testing.assert_allclose(np.quantile(centers, [0, 0.25, 0.5, 1]), [10, 15, 20, 30], atol=0.6)
@@ -66,7 +66,8 @@ def test_a_dataset_is_shuffled_and_replaces_earlier_output(spark, tmp_path, monk
     for lines in files_in(folder):
         assert_interleaved(lines, 0.5)
     expected = generate_points(mixture_request(spark, 12_000, 4, a_group_ratio=0.5))
-    assert_same_rows(read_points(spark, str(folder)).collect(), expected["features", "grp"].collect())
+    found = read_points(spark, str(folder))
+    assert_same_rows(found.collect(), expected.select("features", "grp").collect())
 
 
 @pytest.mark.parametrize(

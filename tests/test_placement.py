@@ -21,8 +21,8 @@ def test_moments_are_accurate_far_from_the_origin():
 
 
 def test_copies_of_one_position_have_exactly_that_mean():
-    points = np.tile([0.1, -41.7], (1000, 1))
-    moments = Moments.of(points, np.zeros(1000, int), 1) + Moments.of(points[:7], np.zeros(7, int), 1)
+    points, cells = np.tile([0.1, -41.7], (1000, 1)), np.zeros(1000, int)
+    moments = Moments.of(points, cells, 1) + Moments.of(points[:7], cells[:7], 1)
     assert moments.mean.tolist() == [[0.1, -41.7]]
     assert moments.scatter.tolist() == [0]
 
@@ -36,7 +36,7 @@ def test_adding_and_pooling_parts_equal_the_whole():
         name: np.concatenate([getattr(part, name)[:4] for part in parts])
         for name in ("weight", "mean", "scatter")
     }
-    pooled = Moments.of(stacked["mean"], np.arange(12) % 4, 5, stacked["weight"], stacked["scatter"])
+    pooled = Moments.of(stacked["mean"], cells[:12], 5, stacked["weight"], stacked["scatter"])
     for combined in (sum(parts, Moments.empty(5, 3)), pooled):
         for name in stacked:
             np.testing.assert_allclose(getattr(combined, name), getattr(whole, name), rtol=1e-12)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from evenmeans.operators.audit import silhouette_by_group
+from evenmeans.operators.seeding import init_centers
 from evenmeans.queries import inputs
 from evenmeans.queries.catalog import QUERIES, sql_for
 from evenmeans.sources.tables import read_table
@@ -65,7 +66,8 @@ def test_executor_scaling_report(spark, data_dir):
 
 
 def test_generate_and_compare(spark, larger_data_dir):
-    rows = {row.method: row for row in QUERIES["generate_and_compare"](spark, larger_data_dir).collect()}
+    result = QUERIES["generate_and_compare"](spark, larger_data_dir)
+    rows = {row.method: row for row in result.collect()}
     n = read_table(spark, larger_data_dir, "points").count()
     assert {row[1:4] for row in rows.values()} == {(n, int(0.9 * n), n - int(0.9 * n))}
     assert rows["fair"].phi < rows["standard"].phi
@@ -107,7 +109,8 @@ def test_init_centers(valid, run):
     points, centers = valid[0], matrix_of(run("init_centers"))
     assert len(np.unique(centers, axis=0)) == 100
     assert (points.min(axis=0) <= centers).all() and (centers <= points.max(axis=0)).all()
-    assert brute_force.costs(points, centers).mean() <= brute_force.expected_seeding_cost(points, 100)
+    reached = brute_force.costs(points, centers).mean()
+    assert reached <= brute_force.expected_seeding_cost(points, 100)
 
 
 def test_group_balanced_init(valid, run):
@@ -117,7 +120,8 @@ def test_group_balanced_init(valid, run):
     for label in "AB":
         own, own_centers = valid[0][valid[1] == label], centers[owners == label]
         assert len(np.unique(own_centers, axis=0)) == min(50, len(np.unique(own, axis=0)))
-        assert brute_force.costs(own, own_centers).mean() <= brute_force.expected_seeding_cost(own, 50)
+        reached = brute_force.costs(own, own_centers).mean()
+        assert reached <= brute_force.expected_seeding_cost(own, 50)
 
 
 def test_minibatch_fair_kmeans(spark, tables, valid, run):
@@ -128,7 +132,8 @@ def test_minibatch_fair_kmeans(spark, tables, valid, run):
 
 def test_fair_coreset(spark, tables, valid, run):
     (points, labels), rows = valid, run("fair_coreset")
-    originals = {row.point_id: (row.grp, row.features) for row in inputs.valid_points(spark, tables).collect()}
+    source = inputs.valid_points(spark, tables).collect()
+    originals = {row.point_id: (row.grp, row.features) for row in source}
     assert all(originals[row.point_id] == (row.grp, row.features) for row in rows)
     center_sets = inputs.center_sets(spark, tables, "main", "sweep", "trial").values()
     for label in set(labels):
@@ -140,10 +145,51 @@ def test_fair_coreset(spark, tables, valid, run):
             assert estimate == pytest.approx(brute_force.costs(own, centers).mean(), rel=0.15)
 
 
+def test_coreset_fair_kmeans(spark, tables, valid, run):
+    full = brute_force.fair_fit(*valid, inputs.center_set(spark, tables, "sweep32"), 10)
+    rows = {row.grp: row for row in run("coreset_fair_kmeans")}
+    assert {label: row.n for label, row in rows.items()} == Counter(valid[1])
+    assert max(rows["A"].cost, rows["B"].cost) <= 1.1 * worse_of_two(*valid, full)
+    assert all(row.coreset_cost == pytest.approx(row.cost, rel=0.15) for row in rows.values())
+
+
+def test_trimmed_fair_kmeans(spark, tables, valid, run):
+    points, labels = valid
+    first = brute_force.fair_fit(points, labels, inputs.center_set(spark, tables, "k100"), 5)
+    costs, kept = brute_force.costs(points, first), np.zeros(len(points), bool)
+    for own in (labels == "A", labels == "B"):
+        kept |= own & (costs <= np.quantile(costs[own], 0.99, method="inverted_cdf"))
+    expected = brute_force.fair_fit(points[kept], labels[kept], first, 5)
+    np.testing.assert_allclose(matrix_of(run("trimmed_fair_kmeans")), expected, atol=1e-9)
+
+
+def test_relocate_idle_centers(spark, tables, valid, run):
+    rows, before = run("relocate_idle_centers"), inputs.center_set(spark, tables, "k100")
+    after, members = matrix_of(rows), valid[0][np.isin(valid[1], ["A", "B"])]
+    busy = np.unique(brute_force.nearest(members, before))
+    assert {row.cluster_no for row in rows if not row.moved} == set(busy)
+    assert (after[busy] == before[busy]).all()
+    assert worse_of_two(*valid, after) < worse_of_two(*valid, before)
+
+
+def test_seed_stability(spark, data_dir):
+    rows = QUERIES["seed_stability"](spark, data_dir).collect()
+    assert [row.seed for row in rows] == [1, 2, 3, 4, 5]
+    frame = inputs.valid_points(spark, data_dir)
+    (points, labels), start = arrays_of(frame), init_centers(frame, 32, seed=3)
+    fits = (
+        brute_force.standard_fit(points, start, 10),
+        brute_force.fair_fit(points, labels, start, 10),
+    )
+    standard, fair = (worse_of_two(points, labels, centers) for centers in fits)
+    price = brute_force.costs(points, fits[1]).mean() / brute_force.costs(points, fits[0]).mean()
+    assert_same_rows(rows[2:3], [(3, standard, fair, 1 - fair / standard, price)])
+
+
 def test_sampled_group_costs(spark, tables, valid, run):
     (points, labels), rows = valid, run("sampled_group_costs")
     centers = inputs.center_set(spark, tables, "k4096")
-    costs = np.concatenate([brute_force.costs(part, centers) for part in np.array_split(points, 200)])
+    costs = np.hstack([brute_force.costs(part, centers) for part in np.array_split(points, 200)])
     assert {row.grp for row in rows} == set(labels)
     for row in rows:
         own = costs[labels == row.grp]
@@ -155,7 +201,8 @@ def test_sampled_group_costs(spark, tables, valid, run):
 def test_approx_distance_quantiles(spark, tables, valid, run):
     (points, labels), rows = valid, run("approx_distance_quantiles")
     centers = inputs.center_set(spark, tables, "k100")
-    clusters, dists = brute_force.nearest(points, centers), np.sqrt(brute_force.costs(points, centers))
+    clusters = brute_force.nearest(points, centers)
+    dists = np.sqrt(brute_force.costs(points, centers))
     assert len(rows) == 3 * len(set(zip(clusters, labels)))
     for row in rows:
         own = np.sort(dists[(clusters == row.cluster_no) & (labels == row.grp)])
@@ -229,4 +276,5 @@ def test_silhouette_equals_the_mean_over_all_pairs(spark, k):
             within = pairs[i, clusters == own].sum() / ((clusters == own).sum() - 1)
             scores[i] = (min(others) - within) / max(min(others), within)
     expected = [(label, sum(labels == label), scores[labels == label].mean()) for label in "ABC"]
-    assert_same_rows(silhouette_by_group(frame_of(spark, points, labels), centers).collect(), expected)
+    found = silhouette_by_group(frame_of(spark, points, labels), centers)
+    assert_same_rows(found.collect(), expected)

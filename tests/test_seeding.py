@@ -11,7 +11,8 @@ def test_centers_depend_on_the_seed_but_not_on_partitions_or_labels(spark, dropp
     points, labels = clumps(0, n=2000)
 
     def centers(labels, partitions, seed):
-        return seeding.init_centers(frame_of(spark, points, labels, partitions).drop(*dropped), 12, seed)
+        frame = frame_of(spark, points, labels, partitions).drop(*dropped)
+        return seeding.init_centers(frame, 12, seed)
 
     first = centers(labels, 1, seed=1)
     assert len(np.unique(first, axis=0)) == 12

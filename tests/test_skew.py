@@ -38,13 +38,15 @@ def test_a_hot_key_is_joined_whole_and_in_several_tasks(spark, either_join):
 def test_small_and_large_keys_get_the_models_of_separate_fits(spark, either_join):
     points, labels = clumps(7, n=500)
     sizes = {"hot": 200, "only A": 60, "flat": 50, "neither": 45, "mid": 40, "pair": 2, None: 5}
-    keys = np.array([key for key, size in sizes.items() for _ in range(size)] + list("xyz" * 32 + "uv"))
-    labels[keys == "only A"], labels[keys == "neither"], labels[keys == "pair"] = "A", "C", ["A", "B"]
+    keys = np.append(np.repeat(list(sizes), list(sizes.values())), list("xyz" * 32 + "uv"))
+    for key, own_labels in {"only A": "A", "neither": "C", "pair": ["A", "B"]}.items():
+        labels[keys == key] = own_labels
     points[keys == "flat"] = points[keys == "flat"][:2].repeat(25, axis=0)
     rows = zip(range(500), keys, points.tolist(), labels.tolist())
-    frame = small_frame(spark, rows, "point_id int, town string, features array<double>, grp string")
+    schema = "point_id int, town string, features array<double>, grp string"
+    frame = small_frame(spark, rows, schema).repartition(5)
 
-    models = keyed.fair_kmeans_per_key(frame.repartition(5), "town", 3, 4, 3, max_task_points=40)
+    models = keyed.fair_kmeans_per_key(frame, "town", 3, 4, 3, max_task_points=40)
 
     found = {row.town: row for row in models.collect()}
     assert found.keys() == set(keys) - {None}
@@ -53,7 +55,8 @@ def test_small_and_large_keys_get_the_models_of_separate_fits(spark, either_join
         centers = brute_force.fair_fit(own, own_labels, brute_force.first_distinct(own, 4), 3)
         costs = brute_force.label_costs(own, own_labels, centers)
         np.testing.assert_allclose(row.centers, centers, atol=1e-9)
-        assert_same_rows([(row.n, row.cost_a, row.cost_b)], [(len(own), costs.get("A"), costs.get("B"))])
+        assert row.n == len(own)
+        assert_same_rows([(row.cost_a, row.cost_b)], [(costs.get("A"), costs.get("B"))])
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 20])

@@ -133,7 +133,8 @@ def test_online_centers_fade_old_points_and_count_a_repeated_batch_once(
     for end in (200, 400, 600):
         clusters = np.append(clusters, brute_force.nearest(points[end - 200 : end], centers))
         weights = np.append(0.25 * weights, np.ones(200))
-        centers, _ = brute_force.fair_placement(points[:end], labels[:end], clusters, centers, weights)
+        seen = points[:end], labels[:end]
+        centers, _ = brute_force.fair_placement(*seen, clusters, centers, weights)
     np.testing.assert_allclose(new_job().model(spark).centers, centers, atol=1e-10)
 
 

@@ -21,7 +21,7 @@ def checked(spark, lines, dims):
 
 
 def test_exactly_the_finite_decimal_numbers_are_accepted(spark):
-    # Made-up corrupt fields: every short string of the characters that numbers use, and look-alikes.
+    # Made-up corrupt fields: all short strings of the characters in numbers, and look-alikes.
     fields = ["".join(chars) for n in range(6) for chars in itertools.product("1.e-+ \t", repeat=n)]
     fields += ["nan", "inf", "-Infinity", "1e999", "1e-999", "1.5f", "2d", "0x1p3", "1_0", '"1"']
     fields += ["−1", "１", "1 ", "\x001", "1\x0b", "1E+2", "1e99999999999999999999"]
@@ -129,8 +129,7 @@ def test_ingesting_twice_leaves_the_same_tables(spark, tmp_path):
     for _ in range(2):
         tables = ingest_lines(lines, {"plane": 2, "": 1}, str(tmp_path))
     assert_same_rows(tables.points.collect(), [("plane", [1.0, 2.0], "A")] * 2 + [("", [5.0], "B")])
-    assert_same_rows(
-        tables.quarantine.collect(), [(*rows[3], "width"), (*rows[4], "number"), (*rows[6], "unlisted")]
-    )
+    rejected = [(*rows[3], "width"), (*rows[4], "number"), (*rows[6], "unlisted")]
+    assert_same_rows(tables.quarantine.collect(), rejected)
     sound = {(row.dataset, row.file_name) for row in tables.files.where("file_ok").collect()}
     assert sound == {("plane", "a.txt"), ("", "a.txt")}
