@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from evenmeans.functions.draws import DEFAULT_SEED
@@ -145,5 +146,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark.sparkContext.setLogLevel("ERROR")
     try:
         args.action(spark, args)
-    except (ValueError, FileExistsError) as error:
-        parser.error(str(error))
+    except (ValueError, OSError, AnalysisException, SparkRuntimeException) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

@@ -93,7 +93,8 @@ def relocate_idle_centers(
     """Move the centers that serve neither group to where they help the worse-served one most.
 
     A fair fit leaves such centers where they are for good. The new sites are chosen greedily among
-    points of either group that were drawn in proportion to their cost. No group's cost rises.
+    points of either group that were drawn in proportion to their cost. No group's cost rises, and
+    idle centers are left over only once every position has a center on it.
     """
     centers = as_centers(centers)
     members = filter_group(points, *groups)

@@ -62,6 +62,8 @@ def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
 
 def read_small_file(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
+    if not file_system.isFile(location):
+        raise FileNotFoundError(f"there is no file {path}")
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -72,6 +74,8 @@ def read_small_file(spark: SparkSession, path: str) -> str:
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write under a hidden name and then rename, so that readers never see half of the text."""
     file_system, location = _locate(spark, path)
+    if file_system.isDirectory(location):
+        raise IsADirectoryError(f"{path} is a folder")
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)

@@ -102,6 +102,21 @@ def test_the_command_line_from_generating_to_scoring(spark, tmp_path, data_dir,
     assert run("scaling", points, 2, 4, 1, "--workers", 1, 2).count("true") == 2
     assert "n_a" in run("query", "group_counts", data_dir)
 
+
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("generate 10 1 {folder}/new", "no center"),
+        ("generate 10 2 {folder}", "not output of an earlier run"),
+        ("compare {folder}/missing 1 2 3", "does not exist"),
+        ("score {folder}/good.txt {folder}/missing.json", "there is no file"),
+        ("train {folder}/good.txt 1 1 {folder}", "is a folder"),
+        ("train {folder}/bad.txt 1 1 {folder}/model.json", "bad number in bad.txt: x,A"),
+    ],
+)
+def test_the_command_line_explains_mistakes(spark, tmp_path, capsys, command, complaint):
+    (tmp_path / "good.txt").write_text("1,A\n")
+    (tmp_path / "bad.txt").write_text("1,A\nx,A\n")
     with pytest.raises(SystemExit):
-        run("generate", 10, 1, points)
-    assert "no center" in capsys.readouterr().err
+        cli.main([word.format(folder=tmp_path) for word in command.split()])
+    assert complaint in capsys.readouterr().err

@@ -167,7 +167,11 @@ def test_relocate_idle_centers(spark, tables, valid, run):
     rows, before = run("relocate_idle_centers"), inputs.center_set(spark, tables, "k100")
     after, members = matrix_of(rows), valid[0][np.isin(valid[1], ["A", "B"])]
     busy = np.unique(brute_force.nearest(members, before))
-    assert {row.cluster_no for row in rows if not row.moved} == set(busy)
+    idle, positions = np.setdiff1d(range(100), busy), np.unique(members, axis=0)
+    moved = sorted({row.cluster_no for row in rows if row.moved})
+    assert moved == idle[: len(positions)].tolist()
+    assert len(np.unique(after[moved], axis=0)) == len(moved)
+    assert not brute_force.costs(after[moved], positions).any()
     assert (after[busy] == before[busy]).all()
     assert worse_of_two(*valid, after) < worse_of_two(*valid, before)
 
