@@ -35,6 +35,8 @@ _REQUEST_SCHEMA = (
 # Coordinates that one task generates, and point numbers that it expands at a time.
 MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK = 100_000, 8_000_000
 NUMBERS_PER_RUN = 10_000
+# Enough stages for the shuffled order to look random.
+FEISTEL_STAGES = 4
 
 
 def mixture_request(spark: SparkSession, n: int, k: int, **settings: float | None) -> DataFrame:
@@ -113,42 +115,41 @@ def generate_points(
     """The points of all feasible requests.
 
     Gives `spec_name`, `point_no`, `grp`, `cluster_no`, `center` and `features`. With `shuffled`,
-    each partition is sorted by request and in random order within it. Only the point numbers go
-    through that shuffle; the coordinates are computed afterwards.
+    each request's points come in random order, although none is moved or sorted.
     """
     wanted = with_quotas(requests).where(F.col("feasible") & (F.col("n") > 0))
-    values = F.col("n") * F.col("dims")
-    all_values = wanted.agg(F.sum(values)).first()[0] or 1
+    if not shuffled:
+        return _place_points(_count_up(wanted, F.col("n")), seed)
+
+    # A Feistel network (Luby and Rackoff, 1988) permutes the cells of the smallest square that
+    # holds n points; the few cells beyond n are left out.
+    side = F.col("side")
+    cells = _count_up(wanted.withColumn("side", F.ceil(F.sqrt("n"))), side * side)
+    cells = cells.withColumns({"row": F.expr("point_no div side"), "col": F.col("point_no") % side})
+    for stage in range(FEISTEL_STAGES):
+        shift = F.pmod(random_key(seed, F.lit(stage), "col"), side)
+        cells = cells.withColumns({"row": F.col("col"), "col": (F.col("row") + shift) % side})
+    permuted = cells.withColumn("point_no", F.col("row") * side + F.col("col"))
+    return _place_points(permuted.where(F.col("point_no") < F.col("n")), seed)
+
+
+def _count_up(requests: DataFrame, count: Column) -> DataFrame:
+    """Repeat each request with every `point_no` below `count`, spread evenly over the tasks."""
+    values = count * F.col("dims")
+    all_values = requests.agg(F.sum(values)).first()[0] or 1
     cores = requests.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, all_values // MIN_VALUES_PER_TASK)
     tasks = max(math.ceil(all_values / MAX_VALUES_PER_TASK), busy_cores)
 
-    shares = wanted.withColumn("slices", F.ceil(values / all_values * tasks))
-    numbers = _number_points(shares, tasks)
-    if shuffled:
-        key = random_key(seed, F.lit("order"), "spec_name", "point_no")
-        spread = _deal(numbers, F.pmod(key, "slices"), tasks)
-        numbers = spread.sortWithinPartitions("spec_name", key)
-    return _place_points(numbers, seed)
-
-
-def _deal(rows: DataFrame, slice_no: Column, tasks: int) -> DataFrame:
-    """Send a request's slices to consecutive partitions, so that no two of them share one."""
-    partition = F.pmod(F.hash("spec_name") + slice_no, F.lit(tasks))
-    return rows.repartitionById(tasks, partition.cast("int"))
-
-
-def _number_points(shares: DataFrame, tasks: int) -> DataFrame:
-    """One row per `point_no`: a request is cut into `slices` for the tasks, and those into runs."""
-    slice_no, n = F.col("slice_no"), F.col("n")
-    slices = _deal(shares.withColumn("slice_no", F.explode(_counting("slices"))), slice_no, tasks)
-    length = F.expr("(n + slices - 1) div slices")
-    first, last = slice_no * length, F.least((slice_no + 1) * length, n) - 1
-    runs = slices.where(first < n).withColumn(
-        "run_start", F.explode(F.sequence(first, last, F.lit(NUMBERS_PER_RUN).cast("bigint")))
-    )
-    run_end = F.least(F.col("run_start") + NUMBERS_PER_RUN - 1, last)
-    return runs.withColumn("point_no", F.explode(F.sequence("run_start", run_end)))
+    # Each request is cut into slices for consecutive tasks, and a task expands its slice in runs.
+    length = F.ceil(count / F.ceil(values / all_values * tasks))
+    starts = F.posexplode(F.sequence(F.lit(0), count - 1, length)).alias("slice_no", "first")
+    task_no = F.pmod(F.pmod(F.hash("spec_name"), F.lit(tasks)) + F.col("slice_no"), F.lit(tasks))
+    slices = requests.select("*", starts).repartitionById(tasks, task_no)
+    last = F.least(F.col("first") + length, count) - 1
+    runs = slices.withColumn("run", F.explode(F.sequence("first", last, F.lit(NUMBERS_PER_RUN))))
+    run_end = F.least(F.col("run") + NUMBERS_PER_RUN - 1, last)
+    return runs.withColumn("point_no", F.explode(F.sequence("run", run_end)))
 
 
 def _place_points(numbers: DataFrame, seed: int) -> DataFrame:

@@ -24,7 +24,8 @@ def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_pickup_points(pickups: DataFrame) -> DataFrame:
     """Pickups with a label and a finite position, as points of latitude and longitude."""
-    return project_features(pickups, ("lat", "lon"), "grp", ("pickup_id", "picked_at", "riders"))
+    keep = ("pickup_id", "picked_at", "received_at", "riders")
+    return project_features(pickups, ("lat", "lon"), "grp", keep)
 
 
 def pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ STREAM_INGEST_POINTS_SQL = f"""
 def stream_assign_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving pickup's nearest depot, once, however often the pickup was delivered."""
     depots = inputs.center_set(spark, data_dir, "depots")
-    job = AssignmentFeed(new_folder(spark, "stream-assign"), depots, "pickup_id")
+    job = AssignmentFeed(new_folder(spark, "stream-assign"), depots, "pickup_id", "received_at")
     _replay_pickups(spark, data_dir, job.start)
     return job.read(spark)
 

@@ -6,30 +6,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenmeans.operators.assign import assign_nearest
 from evenmeans.sources.centers import CentersLike, as_centers
-from evenmeans.streaming.runner import LARGE_STATE, Trigger, start_query
+from evenmeans.sources.small import collect_small
+from evenmeans.streaming.runner import Trigger, start_query
 from evenmeans.streaming.sinks import OutputTable
 
 
 class AssignmentFeed:
     """Appends each point's nearest center to a table exactly once, however often it is delivered.
 
-    Copies may come arbitrarily late, so no watermark can retire an id. The ids are therefore kept
-    in RocksDB, spread over the shuffle partitions.
+    A copy may come arbitrarily late, so no watermark could retire its id from a state store. The
+    table itself is the memory instead. It is partitioned by the date of `time_column`, on which
+    copies must agree, and a batch is checked only against the dates that it contains.
     """
 
-    def __init__(self, folder: str, centers: CentersLike, id_column: str):
-        self._folder, self._centers, self._id = folder, as_centers(centers), id_column
+    def __init__(self, folder: str, centers: CentersLike, id_column: str, time_column: str):
+        self._folder, self._centers = folder, as_centers(centers)
+        self._id, self._time = id_column, time_column
         self._table = OutputTable(
-            f"{folder}/assignments", f"{id_column} bigint, grp string, cluster_no int, dist double"
+            f"{folder}/assignments",
+            f"{id_column} bigint, grp string, cluster_no int, dist double, "
+            "day string, batch_id bigint",
         )
 
     def start(self, points: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        assigned = assign_nearest(points, self._centers)
-        rows = assigned.select(F.col(self._id).cast("bigint"), "grp", "cluster_no", "dist")
-        writer = rows.dropDuplicates([self._id]).writeStream
-        writer = writer.format("parquet").option("path", self._table.path)
-        return start_query(points.sparkSession, writer, self._folder, trigger, LARGE_STATE)
+        day = F.coalesce(F.col(self._time).cast("date").cast("string"), F.lit("undated"))
+        rows = assign_nearest(points, self._centers).select(
+            F.col(self._id).cast("bigint"), "grp", "cluster_no", "dist", day.alias("day")
+        )
+        return start_query(rows, self._append_new, self._folder, trigger)
+
+    def _append_new(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            days = collect_small(batch.select("day").distinct(), "dates in one batch")
+            stored = self._table.read(batch.sparkSession, [f"day={row.day}" for row in days])
+            # What an earlier attempt at this batch wrote is about to be replaced, so it is ignored.
+            earlier = stored.where(F.col("batch_id") < batch_id)
+            new = batch.dropDuplicates([self._id]).join(earlier, self._id, "left_anti")
+            numbered = new.withColumn("batch_id", F.lit(batch_id))
+            self._table.replace_partitions(numbered, "day", "batch_id")
+        finally:
+            batch.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The id, `grp`, `cluster_no` and `dist` of every point so far."""
-        return self._table.read(spark)
+        return self._table.read(spark).drop("day", "batch_id")

@@ -33,8 +33,7 @@ class LineIngestion:
     def start(self, lines: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start on a stream of `dataset`, `file_name` and `line_text`. Blank lines are skipped."""
         filled = lines.where(~text.is_blank(F.col("line_text")))
-        writer = filled.writeStream.foreachBatch(self._load_batch)
-        return start_query(lines.sparkSession, writer, self._folder, trigger)
+        return start_query(filled, self._load_batch, self._folder, trigger)
 
     def _load_batch(self, lines: DataFrame, batch_id: int) -> None:
         checked = text.without_good_text(text.check_dataset_lines(lines, self._widths)).persist()

@@ -17,7 +17,7 @@ from evenmeans.operators.points import GROUPS, filter_group
 from evenmeans.operators.stats import group_slot, moment_columns
 from evenmeans.sources.centers import CentersLike, as_centers
 from evenmeans.sources.models import Model, ModelHistory
-from evenmeans.streaming.runner import SMALL_STATE, Trigger, start_query
+from evenmeans.streaming.runner import Trigger, start_query, start_totals
 
 
 class _ModelStream:
@@ -47,8 +47,7 @@ class FairUpdateFeed(_ModelStream):
             .groupBy(cell.alias("cell"))
             .agg(*moment_columns(self._centers.shape[1]))
         )
-        writer = moments.writeStream.outputMode("complete").foreachBatch(self._publish)
-        return start_query(points.sparkSession, writer, self._folder, trigger, SMALL_STATE)
+        return start_totals(moments, self._publish, self._folder, trigger)
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
         (k, dims), slots = self._centers.shape, len(self._groups) + 1
@@ -75,8 +74,7 @@ class OnlineFairKMeans(_ModelStream):
 
     def start(self, points: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         members = filter_group(points, *self._groups).select("features", "grp")
-        writer = members.writeStream.foreachBatch(self.learn)
-        return start_query(points.sparkSession, writer, self._folder, trigger)
+        return start_query(members, self.learn, self._folder, trigger)
 
     def learn(self, points: DataFrame, batch_id: int) -> None:
         """Learn from one batch. A repeated batch starts from the same model as the first time."""

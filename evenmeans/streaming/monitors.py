@@ -14,7 +14,7 @@ from evenmeans.functions.vectors import per_dimension, squared_distance
 from evenmeans.operators.assign import assign_nearest
 from evenmeans.operators.points import GROUPS, count_columns
 from evenmeans.sources.centers import CentersLike, as_centers, centers_frame
-from evenmeans.streaming.runner import SMALL_STATE, Trigger, start_query
+from evenmeans.streaming.runner import Trigger, start_totals
 from evenmeans.streaming.sinks import OutputTable
 
 
@@ -33,8 +33,7 @@ class DailyCostMonitor:
             .groupBy(F.col(self._time).cast("date").alias("date"), "grp")
             .agg(F.count("*").alias("n"), F.avg("cost").alias("cost"))
         )
-        writer = totals.writeStream.outputMode("complete").foreachBatch(self._publish)
-        return start_query(points.sparkSession, writer, self._folder, trigger, SMALL_STATE)
+        return start_totals(totals, self._publish, self._folder, trigger)
 
     def _publish(self, totals: DataFrame, _batch_id: int) -> None:
         phi = F.max("cost").over(Window.partitionBy("date"))
@@ -72,8 +71,7 @@ class DriftMonitor:
             .groupBy(F.window(local_time, f"{self._window_days} days", "1 day"), "cluster_no")
             .agg(*count_columns(self._groups), mean.alias("mean"))
         )
-        writer = totals.writeStream.outputMode("complete").foreachBatch(self._publish)
-        return start_query(points.sparkSession, writer, self._folder, trigger, SMALL_STATE)
+        return start_totals(totals, self._publish, self._folder, trigger)
 
     def _publish(self, totals: DataFrame, _batch_id: int) -> None:
         centers = centers_frame(totals.sparkSession, self._centers)

@@ -3,52 +3,47 @@
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 # Arguments of `DataStreamWriter.trigger`, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, Any] | None
+# Receives the rows of a batch and the batch's number.
+BatchHandler = Callable[[DataFrame, int], None]
 
-# For aggregates with few keys. Tasks combine their rows before the shuffle, so the state needs few
-# partitions, while each one costs a file per batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
-# For state that grows with the input, which has to live outside the executors' heap.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Tasks combine their rows before the shuffle, so running totals need few state partitions, while
+# each one costs a file per batch.
+STATE_PARTITIONS = 2
 
 DELIVERIES = 3
 
 
 def start_query(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    folder: str,
-    trigger: Trigger,
-    settings: Mapping[str, str] | None = None,
+    rows: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
-    """Start a query that checkpoints below `folder`.
+    """Start passing the batches of a stream to `handle`, with a checkpoint below `folder`."""
+    return (
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
 
-    A query copies the session's settings as it starts, so `settings` hold for this query alone.
-    """
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    previous = {name: spark.conf.get(name, None) for name in settings or {}}
+def start_totals(
+    totals: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger
+) -> StreamingQuery:
+    """`start_query` for an aggregate with few keys, all of which `handle` gets after each batch."""
+    settings, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(name)
+    # A query copies the session's settings as it starts, so the change holds for this one alone.
+    settings.set(name, STATE_PARTITIONS)
     try:
-        for name in previous:
-            spark.conf.set(name, settings[name])
-        return writer.start()
+        return start_query(totals, handle, folder, trigger, mode="complete")
     finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        settings.set(name, usual)
 
 
 def scattered(*identity: str) -> Column:

@@ -18,16 +18,25 @@ class OutputTable:
     path: str
     schema: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        if not folders.exists(spark, self.path):
+    def read(self, spark: SparkSession, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The whole table, or only the named partition folders without listing the others."""
+        wanted = [self.path] if partitions is None else [f"{self.path}/{p}" for p in partitions]
+        paths = [path for path in wanted if folders.exists(spark, path)]
+        if not paths:
             return small_frame(spark, [], self.schema)
         fields = StructType.fromDDL(self.schema)
-        return spark.read.schema(fields).parquet(self.path).select(*fields.names)
+        reader = spark.read.schema(fields).option("basePath", self.path)
+        return reader.parquet(*paths).select(*fields.names)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows as a partition of their own, which a repeat of the batch replaces."""
         rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def replace_partitions(self, rows: DataFrame, *partition_by: str) -> None:
+        """Replace the partitions that occur in `rows`, and keep all others."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self.path)
+
     def revise(self, totals: DataFrame, partition: str, compare_by: Sequence[str]) -> None:
         """Make the table equal `totals` by rewriting only the partitions in which they differ.
 
@@ -36,6 +45,4 @@ class OutputTable:
         stored = self.read(totals.sparkSession).select(*compare_by, F.lit(True).alias("stored"))
         differs = F.bool_or(F.col("stored").isNull()).over(Window.partitionBy(partition))
         compared = totals.join(stored, list(compare_by), "left").withColumn("differs", differs)
-        revised = compared.where("differs").select(*totals.columns)
-        writer = revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(partition).parquet(self.path)
+        self.replace_partitions(compared.where("differs").select(*totals.columns), partition)

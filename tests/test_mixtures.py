@@ -62,7 +62,7 @@ def test_a_dataset_is_shuffled_and_replaces_earlier_output(spark, tmp_path, monk
     folder = tmp_path / "missing" / "points"
     generate_dataset(spark, 10, 2, str(folder), dims=5)
     generate_dataset(spark, 12_000, 4, str(folder), a_group_ratio=0.5)
-    assert len(files_in(folder)) == 3
+    assert len(files_in(folder)) == 4
     for lines in files_in(folder):
         assert_interleaved(lines, 0.5)
     expected = generate_points(mixture_request(spark, 12_000, 4, a_group_ratio=0.5))

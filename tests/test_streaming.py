@@ -51,15 +51,18 @@ def as_rows(points, labels):
     return [(0, None, point, label) for point, label in zip(points.tolist(), labels.tolist())]
 
 
-def test_a_point_delivered_again_after_a_restart_is_assigned_once(spark, tmp_path, deliver):
-    first, second = (1, datetime(2020, 1, 1), [1.0], "A"), (2, None, [8.0], "b ")
-    settings = dict(spark.conf.getAll)
-    for rows in ([first, first], [(3, datetime(2030, 1, 1), [5.0], "B"), second], [second, first]):
-        job = AssignmentFeed(str(tmp_path / "job"), CENTERS, "id")
-        deliver(job, rows)
-    expected = [(1, "A", 0, 1.0), (2, "b ", 1, 2.0), (3, "B", 0, 5.0)]
+def test_a_point_is_assigned_once_despite_copies_and_a_crash(spark, tmp_path, deliver, monkeypatch):
+    job = AssignmentFeed(str(tmp_path / "job"), CENTERS, "id", "seen_at")
+    first, undated = (1, datetime(2020, 1, 1), [1.0], "A"), (2, None, [8.0], "b ")
+    later, late = (3, datetime(2030, 1, 1), [5.0], "B"), (4, datetime(2020, 1, 1), [0.0], "B")
+    deliver(job, [first, first])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_after(patch, OutputTable, "replace_partitions")
+        deliver(job, [later, undated, first])
+    deliver(job, [undated, first, late])
+    deliver(job, [later])
+    expected = [(1, "A", 0, 1.0), (2, "b ", 1, 2.0), (3, "B", 0, 5.0), (4, "B", 0, 0.0)]
     assert_same_rows(job.read(spark).collect(), expected)
-    assert dict(spark.conf.getAll) == settings
 
 
 def test_a_late_row_revises_its_date_and_no_other(spark, tmp_path, deliver, monkeypatch):
@@ -105,12 +108,13 @@ def test_windows_start_at_midnight_in_any_session_zone(spark, tmp_path, deliver)
 
 def test_an_update_is_published_after_each_batch_from_bounded_state(spark, tmp_path, deliver):
     points, labels = clumps(31)
-    job = FairUpdateFeed(str(tmp_path / "job"), points[:4])
+    job, settings = FairUpdateFeed(str(tmp_path / "job"), points[:4]), dict(spark.conf.getAll)
     for begin, end in ((0, 200), (200, 600)):
         query = deliver(job, as_rows(points[begin:end], labels[begin:end]))
         expected = brute_force.fair_fit(points[:end], labels[:end], points[:4], 1)
         np.testing.assert_allclose(job.model(spark).centers, expected, atol=1e-10)
         assert query.lastProgress.stateOperators[0].numRowsTotal <= 8
+    assert dict(spark.conf.getAll) == settings
 
 
 def test_online_centers_fade_old_points_and_count_a_repeated_batch_once(
