@@ -2,18 +2,22 @@
 
 from pyspark.sql import SparkSession
 
+# With small Arrow batches, Python works on one cached block while Spark sends the next.
+TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
+SINGLE_MACHINE = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """Get or create a session. Leave `master` unset under `spark-submit`, which supplies it."""
-    builder = SparkSession.builder.appName("evenmeans")
+    builder = SparkSession.builder.appName("evenmeans").config(map=TUNING)
     if master is not None:
         builder = builder.master(master)
-    if master is not None and master.startswith("local"):
-        settings = {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **settings,
-        }
+        if master.startswith("local"):
+            builder = builder.config(map=SINGLE_MACHINE)
     return builder.config(map=settings).getOrCreate()

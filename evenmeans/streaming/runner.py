@@ -1,5 +1,6 @@
 """Starting streaming jobs, and feeding them a stored table as if it were arriving."""
 
+import threading
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -18,6 +19,8 @@ STATE_PARTITIONS = 2
 
 DELIVERIES = 3
 
+_changing_settings = threading.Lock()
+
 
 def start_query(
     rows: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger, mode: str = "append"
@@ -37,13 +40,14 @@ def start_totals(
 ) -> StreamingQuery:
     """`start_query` for an aggregate with few keys, all of which `handle` gets after each batch."""
     settings, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(name)
-    # A query copies the session's settings as it starts, so the change holds for this one alone.
-    settings.set(name, STATE_PARTITIONS)
-    try:
-        return start_query(totals, handle, folder, trigger, mode="complete")
-    finally:
-        settings.set(name, usual)
+    # A query copies the session's settings as it starts, so the change is undone straight away.
+    with _changing_settings:
+        usual = settings.get(name)
+        settings.set(name, STATE_PARTITIONS)
+        try:
+            return start_query(totals, handle, folder, trigger, mode="complete")
+        finally:
+            settings.set(name, usual)
 
 
 def scattered(*identity: str) -> Column:

@@ -1,9 +1,11 @@
 """Building small inputs, and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 
+from evenmeans.queries.catalog import QUERIES
 from evenmeans.sources.small import small_frame
 
 POINT_SCHEMA = "point_id bigint, features array<double>, grp string"
@@ -61,3 +63,14 @@ def assert_same_rows(found, expected, rel=1e-9, absolute=1e-11):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def run_side_by_side(spark, tables, names):
+    """Finished futures of each query's frame and rows. Small queries gain from overlapping."""
+
+    def run(name):
+        frame = QUERIES[name](spark, tables)
+        return frame, frame.collect()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}

@@ -6,7 +6,9 @@ import pytest
 from evenmeans.queries.catalog import QUERIES, sql_for
 from evenmeans.sources.tables import SCHEMAS
 from tests.awkward_tables import write_tables
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import assert_same_rows, physical_plan, run_side_by_side
+
+WITH_SQL = [name for name in QUERIES if sql_for(name)]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -17,14 +19,19 @@ def tables(request, spark, data_dir, tmp_path_factory):
     return write_tables(spark, folder, data_dir, empty=request.param == "empty")
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
-def test_query_equals_its_sql(spark, tables, name):
+@pytest.fixture(scope="module")
+def results(spark, tables):
+    return run_side_by_side(spark, tables, WITH_SQL)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_equals_its_sql(tables, results, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{tables}/{table}.parquet'")
         expected = database.sql(sql_for(name))
-        columns, rows = expected.columns, expected.fetchall()
-    result = QUERIES[name](spark, tables)
-    assert result.columns == columns
-    assert_same_rows(result.collect(), rows)
-    assert not any(join in physical_plan(result) for join in ("Cartesian", "NestedLoop"))
+        columns, expected_rows = expected.columns, expected.fetchall()
+    frame, rows = results[name].result()
+    assert frame.columns == columns
+    assert_same_rows(rows, expected_rows)
+    assert not any(join in physical_plan(frame) for join in ("Cartesian", "NestedLoop"))

@@ -13,7 +13,7 @@ from evenmeans.sources.tables import read_table
 from evenmeans.sources.text import check_lines, good_points
 from tests import brute_force
 from tests.awkward_tables import write_tables
-from tests.helpers import arrays_of, assert_same_rows, clumps, frame_of, matrix_of
+from tests.helpers import arrays_of, assert_same_rows, clumps, frame_of, matrix_of, run_side_by_side
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -262,9 +262,19 @@ def test_stream_online_fair_kmeans(spark, larger_data_dir):
     assert worse_of_two(*recent, found) < 1.25 * worse_of_two(*recent, refitted)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_for(name)])
-def test_empty_tables_are_no_error(spark, data_dir, tmp_path, name):
-    QUERIES[name](spark, write_tables(spark, tmp_path, data_dir, empty=True)).collect()
+def test_without_points_only_centers_and_reports_of_zero_counts_are_left(spark, data_dir, tmp_path):
+    names = [name for name in QUERIES if not sql_for(name)]
+    results = run_side_by_side(spark, write_tables(spark, tmp_path, data_dir, empty=True), names)
+    assert {name for name in names if results[name].result()[1]} == {
+        "executor_scaling_report",
+        "generate_and_compare",
+        "generate_centers",
+        "minibatch_fair_kmeans",
+        "multi_group_fair_kmeans",
+        "relocate_idle_centers",
+        "stream_online_fair_kmeans",
+        "trimmed_fair_kmeans",
+    }
 
 
 @pytest.mark.parametrize("k", [1, 6])
