@@ -78,6 +78,8 @@ def standard(moments: Moments, previous: np.ndarray) -> Placement:
 
 def fair(moments: Moments, previous: np.ndarray) -> Placement:
     """Balance two groups: bisect for the gamma at which their costs meet."""
+    if moments.weight.shape[-1] != 3:
+        raise ValueError("this rule balances exactly two groups; use minimax for more")
     clusters = FixedClusters(moments)
     gamma = np.full(previous.shape[:-2], 0.5)
     for step in range(1, BISECTION_STEPS + 1):

@@ -19,11 +19,11 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Sequence[
 
     No key's values are ever sorted or gathered. Each pass builds a histogram of the range known to
     hold the answer and keeps the bin with the wanted position, until that bin has a single value.
-    A trillion values take about four passes.
+    A trillion values take about four passes. Rows with a null or NaN are left out.
     """
     if not all(1 <= percent <= 100 for percent in percents):
         raise ValueError("percents must lie between 1 and 100")
-    values = rows.select(key, F.col(value).alias("value")).persist()
+    values = rows.select(key, F.col(value).alias("value")).dropna().persist()
     try:
         extent = [F.min("value").alias("lo"), F.max("value").alias("hi")]
         sizes = checkpoint(values.groupBy(key).agg(F.count("*").alias("n"), *extent))

@@ -115,6 +115,8 @@ def _draw(blocks: PointBlocks, known: np.ndarray, quota: int, draw_no: int) -> l
         times, points = np.empty(0), None
         for block in partition:
             rates = nearest_costs(search, block.points)[1] if search else np.ones(len(block.points))
+            if block.weights is not None:
+                rates *= block.weights
             rows = np.flatnonzero(rates > 0)
             waits = -np.log(uniforms(block.keys[rows], draw_no)) / rates[rows]
             early = waits <= (times[-1] if len(times) == quota else np.inf)

@@ -48,22 +48,23 @@ class ModelHistory:
     spark: SparkSession
     folder: str
 
-    @staticmethod
-    def _file_name(version: int) -> str:
-        return f"{version:010d}.json"
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{version:010d}.json"
 
     def save(self, model: Model) -> None:
-        model.save(self.spark, f"{self.folder}/{self._file_name(model.version)}")
+        model.save(self.spark, self._path(model.version))
 
-    def latest(self, before: int | None = None) -> Model | None:
-        """The newest complete version, optionally among those below `before`."""
-        for name in reversed(folders.list_names(self.spark, self.folder)):
-            if before is not None and name >= self._file_name(before):
-                continue
+    def load(self, version: int) -> Model:
+        return Model.load(self.spark, self._path(version))
+
+    def latest(self) -> Model | None:
+        """The newest complete version."""
+        stems = (name.removesuffix(".json") for name in folders.list_names(self.spark, self.folder))
+        for version in sorted((int(stem) for stem in stems if stem.isdigit()), reverse=True):
             try:
-                return Model.load(self.spark, f"{self.folder}/{name}")
+                return self.load(version)
             except json.JSONDecodeError:
-                log.warning("Ignoring the half-written model %s in %s", name, self.folder)
+                log.warning("Ignoring the half-written model %s", self._path(version))
         return None
 
     def table(self) -> DataFrame:

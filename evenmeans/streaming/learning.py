@@ -1,7 +1,7 @@
 """Fair centers from a stream. Both jobs remember K x D moments and never reread a point."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +25,14 @@ class _ModelStream:
 
     def __init__(self, folder: str, centers: CentersLike, groups: Sequence[str] = GROUPS):
         self._folder, self._centers, self._groups = folder, as_centers(centers), groups
+        self._initial = Model(self._centers, details={"gamma": 0.5})
 
     def history(self, spark: SparkSession) -> ModelHistory:
         return ModelHistory(spark, f"{self._folder}/models")
 
-    def model(self, spark: SparkSession, before: int | None = None) -> Model:
+    def model(self, spark: SparkSession) -> Model:
         """The newest saved model, with `gamma` among its details; at first, the given centers."""
-        return self.history(spark).latest(before) or Model(self._centers, details={"gamma": 0.5})
+        return self.history(spark).latest() or self._initial
 
 
 class FairUpdateFeed(_ModelStream):
@@ -78,10 +79,11 @@ class OnlineFairKMeans(_ModelStream):
 
     def learn(self, points: DataFrame, batch_id: int) -> None:
         """Learn from one batch. A repeated batch starts from the same model as the first time."""
-        spark = points.sparkSession
-        previous = self.model(spark, before=batch_id)
+        history = self.history(points.sparkSession)
+        previous = history.load(batch_id - 1) if batch_id > 0 else self._initial
         (moments,) = measure(PointBlocks.of(points), [Scoped(previous.centers)], self._groups)
         if not moments.weight.any():
+            history.save(replace(previous, version=batch_id))
             return
         if saved := previous.details.get("moments"):
             remembered = Moments(**{name: np.array(values) for name, values in saved.items()})
@@ -91,4 +93,4 @@ class OnlineFairKMeans(_ModelStream):
             "gamma": float(gamma),
             "moments": {name: values.tolist() for name, values in asdict(moments).items()},
         }
-        self.history(spark).save(Model(centers, batch_id, details))
+        history.save(Model(centers, batch_id, details))

@@ -3,7 +3,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from evenmeans import assign_nearest, fair_objective, group_costs
-from evenmeans.operators import stats
+from evenmeans.operators import assign, stats
 from evenmeans.queries import clusters
 from evenmeans.sources import centers as center_source
 from evenmeans.sources.centers import as_centers, centers_frame
@@ -53,6 +53,16 @@ def test_a_table_of_centers_must_be_numbered_without_gaps_and_be_small(spark, mo
         as_centers(table)
 
 
+def test_a_table_of_too_many_centers_is_searched_in_slices(spark, monkeypatch):
+    points, labels = clumps(0)
+    frame, centers = frame_of(spark, points, labels), np.vstack([points[:9], points[1]])
+    expected = assign_nearest(frame, centers).collect()
+    for module in (assign, center_source):
+        monkeypatch.setattr(module, "MAX_CENTER_VALUES", 12)
+    found = assign_nearest(frame, centers_frame(spark, centers)).collect()
+    assert_same_rows(found, expected, rel=0, absolute=0)
+
+
 def test_assignment_moves_no_rows_and_residuals_search_once_per_scan(spark, data_dir):
     assert "Exchange" not in physical_plan(clusters.assign_nearest(spark, data_dir))
     assert physical_plan(clusters.point_residuals(spark, data_dir)).count("ArrowEvalPython") == 2

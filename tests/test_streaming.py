@@ -130,7 +130,7 @@ def test_online_centers_fade_old_points_and_count_a_repeated_batch_once(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after(patch, ModelHistory, "save")
         deliver(new_job(), batches[1])
-    deliver(new_job())
+    deliver(new_job(), [(0, None, [1.0, 2.0, 3.0], "neither group")])
     deliver(new_job(), batches[2])
 
     centers, clusters, weights = points[:4], np.empty(0, int), np.empty(0)
