@@ -109,20 +109,27 @@ def _draw(blocks: PointBlocks, known: np.ndarray, quota: int, draw_no: int) -> l
     Each point waits an exponential time whose rate is its cost, and the earliest win. This needs no
     extra pass to total the costs, and a task never holds or returns more than `quota` points.
     """
+    search = search_for(known) if len(known) else None
+
+    def arrivals_before(deadline: float, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        points, waits = block.points, -np.log(uniforms(block.keys, draw_no))
+        if block.weights is not None:
+            waits /= block.weights
+        if search is not None:
+            # The distance to any known position bounds the rate, which rules out most points
+            # without a search. A point on a known position waits forever.
+            with np.errstate(divide="ignore"):
+                hopeful = waits / squared_distances(points, known[0]) < deadline
+                points = points[hopeful]
+                waits = waits[hopeful] / nearest_costs(search, points)[1]
+        return waits[waits < deadline], points[waits < deadline]
 
     def earliest(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        search = search_for(known) if len(known) else None
         times, points = np.empty(0), None
         for block in partition:
-            rates = nearest_costs(search, block.points)[1] if search else np.ones(len(block.points))
-            if block.weights is not None:
-                rates *= block.weights
-            rows = np.flatnonzero(rates > 0)
-            waits = -np.log(uniforms(block.keys[rows], draw_no)) / rates[rows]
-            early = waits <= (times[-1] if len(times) == quota else np.inf)
-            arrivals = block.points[rows[early]]
+            waits, arrivals = arrivals_before(times[-1] if len(times) == quota else np.inf, block)
             points = arrivals if points is None else np.vstack([points, arrivals])
-            times, order = np.unique(np.concatenate([times, waits[early]]), return_index=True)
+            times, order = np.unique(np.concatenate([times, waits]), return_index=True)
             times, points = times[:quota], points[order[:quota]]
         if len(times):
             yield pa.record_batch({"time": times, "features": to_vectors(points)})

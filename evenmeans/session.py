@@ -7,6 +7,8 @@ TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 SINGLE_MACHINE = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,7 +8,7 @@ from tests.helpers import clumps, frame_of
 
 @pytest.mark.parametrize("dropped", [(), ("point_id",)])
 def test_centers_depend_on_the_seed_but_not_on_partitions_or_labels(spark, dropped):
-    points, labels = clumps(0, n=2000)
+    points, labels = clumps(0, n=25_000)
 
     def centers(labels, partitions, seed):
         frame = frame_of(spark, points, labels, partitions).drop(*dropped)
