@@ -13,10 +13,6 @@ Trigger = Mapping[str, Any] | None
 # Receives the rows of a batch and the batch's number.
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Tasks combine their rows before the shuffle, so running totals need few state partitions, while
-# each one costs a file per batch.
-STATE_PARTITIONS = 2
-
 DELIVERIES = 3
 
 _changing_settings = threading.Lock()
@@ -38,12 +34,16 @@ def start_query(
 def start_totals(
     totals: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger
 ) -> StreamingQuery:
-    """`start_query` for an aggregate with few keys, all of which `handle` gets after each batch."""
+    """`start_query` for an aggregate with few keys, all of which `handle` gets after each batch.
+
+    Every state partition costs a file per batch, so there are no more of them than cores.
+    """
     settings, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
+    cores = totals.sparkSession.sparkContext.defaultParallelism
     # A query copies the session's settings as it starts, so the change is undone straight away.
     with _changing_settings:
         usual = settings.get(name)
-        settings.set(name, STATE_PARTITIONS)
+        settings.set(name, min(int(usual), cores))
         try:
             return start_query(totals, handle, folder, trigger, mode="complete")
         finally:
