@@ -38,6 +38,20 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
         folders.new_folder(spark, "anything")
 
 
+def test_a_file_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "note.txt")
+    folders.write_small_file(spark, path, "old")
+    file_system, location = folders._locate(spark, path)
+
+    class LikeHdfs:
+        def __getattr__(self, name):
+            return (lambda *_: False) if name == "rename" else getattr(file_system, name)
+
+    monkeypatch.setattr(folders, "_locate", lambda *_: (LikeHdfs(), location))
+    folders.write_small_file(spark, path, "new text")
+    assert folders.read_small_file(spark, path) == "new text"
+
+
 def test_a_table_that_is_not_small_is_refused_rather_than_cut(spark):
     assert len(collect_small(spark.range(3), "rows", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
