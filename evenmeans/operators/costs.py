@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenmeans.functions.nearest import nearest_costs, search_for
+from evenmeans.operators.assign import assign_nearest
 from evenmeans.operators.blocks import Block, PointBlocks
 from evenmeans.operators.lloyd import Name, Scoped
 from evenmeans.operators.points import GROUPS
@@ -113,8 +114,9 @@ def score_together(
 
 def group_costs(points: DataFrame, centers: CentersLike, weight: str | None = None) -> DataFrame:
     """Per label `grp`: its `n` rows and their mean squared distance to the nearest center."""
-    costs = label_costs(PointBlocks.of(points, weight), [Scoped(as_centers(centers))])
-    return costs.select("grp", "n", "cost")
+    mean = F.avg("cost") if weight is None else F.sum(F.col("cost") * F.col(weight)) / F.sum(weight)
+    per_label = assign_nearest(points, centers).groupBy("grp")
+    return per_label.agg(F.count("*").alias("n"), mean.alias("cost"))
 
 
 def fair_objective(points: DataFrame, centers: CentersLike, weight: str | None = None) -> DataFrame:

@@ -26,7 +26,8 @@ log = logging.getLogger(__name__)
 
 Name = TypeVar("Name", bound=Hashable)
 
-# If all tasks together could return more numbers than this, a shuffle pools their moments first.
+# With more tasks than this, or more numbers from all of them, a shuffle pools their moments first.
+MAX_UNPOOLED_TASKS = 1000
 MAX_UNPOOLED_VALUES = 4_000_000
 
 _MOMENTS_SCHEMA = "cell bigint, weight double, mean array<double>, scatter double"
@@ -121,7 +122,7 @@ def measure(
         yield _to_rows(sum(pooled, Moments.empty(n_cells, dims)))
 
     rows = blocks.summarize(reduce_partition, _MOMENTS_SCHEMA)
-    if blocks.tasks * n_cells * (dims + 3) > MAX_UNPOOLED_VALUES:
+    if blocks.tasks > min(MAX_UNPOOLED_TASKS, MAX_UNPOOLED_VALUES // (n_cells * (dims + 3))):
         rows = rows.repartition("cell").mapInArrow(pool_partition, _MOMENTS_SCHEMA)
     moments = pool_rows(rows.toArrow(), n_cells, dims)
     return [moments[start:end].reshape(-1, slots) for start, end in zip(bounds, bounds[1:])]

@@ -69,35 +69,53 @@ def _assign_valid(points: DataFrame, centers: np.ndarray) -> DataFrame:
 
 
 class AssignmentTable:
-    """Every valid point's nearest center, stored below `root`."""
+    """Every valid point's nearest center, stored below `root`.
+
+    A few changes do not justify rewriting a large table. They are stored beside it and laid over it
+    when it is read, until they amount to `rewrite_share` of its rows.
+    """
 
     SCHEMA = "point_id bigint, district_id bigint, grp string, cluster_no int, dist double"
+    _APPLIED_SCHEMA = f"{_CHANGES_SCHEMA}, in_rows boolean"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._store = Snapshots(spark, root, {"rows": self.SCHEMA, "applied": _CHANGES_SCHEMA})
+    def __init__(self, spark: SparkSession, root: str, rewrite_share: float = 0.02):
+        self._store = Snapshots(spark, root, {"rows": self.SCHEMA, "applied": self._APPLIED_SCHEMA})
+        self._rewrite_share = rewrite_share
 
     def build(self, points: DataFrame, centers: CentersLike) -> None:
         """Assign all points, starting the table afresh."""
         centers = as_centers(centers)
         assigned = _assign_valid(points, centers)
         rows = assigned.select("point_id", "district_id", "grp", "cluster_no", "dist")
-        nothing = small_frame(points.sparkSession, [], _CHANGES_SCHEMA)
+        nothing = small_frame(points.sparkSession, [], self._APPLIED_SCHEMA)
         self._store.publish(centers, rows=rows, applied=nothing)
 
     def apply(self, changes: DataFrame) -> int:
         """Merge inserts, updates and deletes, and return how many points had a new change."""
         centers, stored = self._store.read()
-        with _unapplied(changes, stored["applied"]) as fresh:
-            if count := fresh.count():
-                self._store.publish(
-                    centers,
-                    rows=_replace(stored["rows"], fresh, _assign_valid(_surviving(fresh), centers)),
-                    applied=_replace(stored["applied"], fresh, fresh),
-                )
+        rows, applied = stored["rows"], stored["applied"]
+        with _unapplied(changes.withColumn("in_rows", F.lit(False)), applied) as fresh:
+            if not (count := fresh.count()):
+                return 0
+            waiting = count + applied.where("NOT in_rows").count()
+            applied = _replace(applied, fresh, fresh)
+            if waiting < self._rewrite_share * rows.count():
+                self._store.publish(centers, applied=applied)
+            else:
+                rows = self._overlaid(rows, applied.where("NOT in_rows"), centers)
+                applied = applied.withColumn("in_rows", F.lit(True))
+                self._store.publish(centers, rows=rows, applied=applied)
         return count
 
     def read(self) -> DataFrame:
-        return self._store.read()[1]["rows"]
+        """The current assignments, with the columns of `SCHEMA`."""
+        centers, stored = self._store.read()
+        rows, waiting = stored["rows"], stored["applied"].where("NOT in_rows")
+        return rows if waiting.isEmpty() else self._overlaid(rows, waiting, centers)
+
+    @staticmethod
+    def _overlaid(rows: DataFrame, changes: DataFrame, centers: np.ndarray) -> DataFrame:
+        return _replace(rows, changes, _assign_valid(_surviving(changes), centers))
 
 
 class StatisticsTable:
@@ -138,6 +156,7 @@ class StatisticsTable:
         return count
 
     def read(self) -> DataFrame:
+        """The current statistics, with the columns of `SCHEMA`."""
         return self._store.read()[1]["rows"]
 
 

@@ -2,7 +2,7 @@
 
 An update reads snapshot n and writes snapshot n + 1, which counts only once the centers that it
 belongs to have been saved under that number. An update that dies half-way therefore changes
-nothing, and can simply be run again.
+nothing, and can simply be run again. There must be only one writer at a time.
 """
 
 from collections.abc import Mapping
@@ -20,23 +20,21 @@ class Snapshots:
         self._spark, self._root, self._schemas = spark, root, schemas
         self._published = ModelHistory(spark, f"{root}/published")
 
-    def _path(self, version: int, name: str) -> str:
-        return f"{self._root}/{version:06d}/{name}"
-
     def read(self) -> tuple[np.ndarray, dict[str, DataFrame]]:
         """The centers and tables of the newest published snapshot."""
         model = self._published.latest()
         if model is None:
             raise FileNotFoundError(f"no snapshot has been published in {self._root}")
         return model.centers, {
-            name: self._spark.read.schema(schema).parquet(self._path(model.version, name))
+            name: self._spark.read.schema(schema).parquet(f"{self._root}/{model.details[name]}")
             for name, schema in self._schemas.items()
         }
 
     def publish(self, centers: np.ndarray, **tables: DataFrame) -> None:
-        """Write the tables as the next snapshot. Earlier ones stay until their owner drops them."""
+        """Write the next snapshot. A table that is not given is shared with the previous one."""
         current = self._published.latest()
-        version = 0 if current is None else current.version + 1
-        for name in self._schemas:
-            tables[name].write.mode("overwrite").parquet(self._path(version, name))
-        self._published.save(Model(centers, version))
+        version, paths = (0, {}) if current is None else (current.version + 1, current.details)
+        for name, table in tables.items():
+            paths[name] = f"{version:06d}/{name}"
+            table.write.mode("overwrite").parquet(f"{self._root}/{paths[name]}")
+        self._published.save(Model(centers, version, paths))

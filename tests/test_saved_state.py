@@ -1,6 +1,7 @@
 """Models, resumable fits and maintained tables: what is saved, and what survives a stop."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -124,7 +125,15 @@ def changes_table(spark, *changes):
     return small_frame(spark, rows, SCHEMAS["point_changes"]).coalesce(1)
 
 
-@pytest.mark.parametrize("kind", [AssignmentTable, StatisticsTable])
+@pytest.mark.parametrize(
+    "kind",
+    [
+        pytest.param(StatisticsTable, id="statistics"),
+        pytest.param(AssignmentTable, id="assignments always rewritten"),
+        pytest.param(partial(AssignmentTable, rewrite_share=1.3), id="assignments rewritten once"),
+        pytest.param(partial(AssignmentTable, rewrite_share=9), id="assignments never rewritten"),
+    ],
+)
 def test_changes_in_any_order_and_repeated_give_the_table_of_a_fresh_build(spark, tmp_path, kind):
     centers = [[0.0], [10.0], [20.0]]
     before = {1: ([1.0], "A"), 2: ([2.0], "A"), 3: ([19.0], "B"), 4: (None, "A"), 5: ([3.0], "A")}
@@ -156,6 +165,14 @@ def test_changes_in_any_order_and_repeated_give_the_table_of_a_fresh_build(spark
     assert_same_rows(table.read().collect(), fresh.read().collect())
 
 
+def test_a_single_change_does_not_rewrite_a_large_table(spark, tmp_path):
+    table = AssignmentTable(spark, str(tmp_path))
+    table.build(points_table(spark, {number: ([1.0], "A") for number in range(500)}), [[0.0]])
+    table.apply(changes_table(spark, (1, 7, 0)))
+    assert table.read().count() == 499
+    assert len(list(tmp_path.glob("*/rows"))) == 1
+
+
 def test_removing_a_huge_outlier_leaves_accurate_statistics(spark, tmp_path):
     points = points_table(spark, {1: ([0.1], "A"), 2: ([0.3], "A"), 3: ([1e15], "A")})
     table = StatisticsTable(spark, str(tmp_path))
