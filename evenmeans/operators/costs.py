@@ -86,6 +86,8 @@ def model_scores(costs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
     def of_group(slot: int, column: str) -> Column:
         return F.max(F.when(F.col("grp") == groups[slot], F.col(column)))
 
+    # Costs that agree to ten digits tie, so that rounding cannot decide which label is the worst.
+    magnitude = F.coalesce(F.round(F.log("cost"), 10), F.lit(float("-inf")))
     return costs.groupBy("model").agg(
         F.sum("n").alias("n"),
         F.coalesce(of_group(0, "n"), F.lit(0)).alias("n_a"),
@@ -94,7 +96,7 @@ def model_scores(costs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
         of_group(1, "cost").alias("cost_b"),
         (F.sum(F.col("cost") * F.col("weight")) / F.sum("weight")).alias("cost_all"),
         F.max("cost").alias("phi"),
-        F.min_by("grp", F.struct(-F.col("cost"), "grp")).alias("worst_grp"),
+        F.min_by("grp", F.struct(-magnitude, "grp")).alias("worst_grp"),
     )
 
 

@@ -131,7 +131,10 @@ FAIR_OBJECTIVE_SQL = f"""
                min({sql.squared_distance("features", "center")}) AS cost
         FROM {sql.POINTS}, start_centers WHERE set_kind IN ('main', 'sweep', 'trial') GROUP BY ALL
     )
-    SELECT center_set, k, avg(cost) AS phi, grp AS worst_grp
-    FROM per_point GROUP BY center_set, k, grp
-    QUALIFY row_number() OVER (PARTITION BY center_set ORDER BY phi DESC, grp) = 1
+    SELECT center_set, k, phi, min(grp) FILTER (label_cost >= phi * (1 - 1e-12)) AS worst_grp
+    FROM (
+        SELECT center_set, k, grp, avg(cost) AS label_cost,
+               max(avg(cost)) OVER (PARTITION BY center_set) AS phi
+        FROM per_point GROUP BY center_set, k, grp
+    ) GROUP BY center_set, k, phi
 """

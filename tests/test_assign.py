@@ -4,6 +4,7 @@ from pyspark.errors import PySparkException
 
 from evenmeans import assign_nearest, fair_objective, group_costs
 from evenmeans.operators import assign, stats
+from evenmeans.operators.costs import fair_objective_by_set
 from evenmeans.queries import clusters
 from evenmeans.sources import centers as center_source
 from evenmeans.sources.centers import as_centers, centers_frame
@@ -76,6 +77,14 @@ def test_every_label_counts_in_the_objective(spark):
     assert fair_objective(points.limit(0), [[2, 0]]).first().phi is None
 
 
+def test_equally_served_labels_tie_whatever_their_sums_round_to(spark):
+    labels = [label for size, label in enumerate("fedcba", start=1) for _ in range(7 * size)]
+    points = frame_of(spark, [[0.1]] * len(labels) + [[5.0]], [*labels, "A"])
+    sets = {"near": [[0.0], [5.0]], "on": [[0.1], [5.0]], "far": [[0.7], [5.0]]}
+    found = {row.center_set: row.worst_grp for row in fair_objective_by_set(points, sets).collect()}
+    assert found == {"near": "a", "on": "A", "far": "a"}
+
+
 def test_weighted_costs(spark):
     points = frame_of(spark, [[1.0], [2.0], [3.0]], "AAB").selectExpr("*", "point_id + 1 AS people")
     found = group_costs(points, [[0]], weight="people")
