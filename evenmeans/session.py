@@ -5,9 +5,11 @@ from pyspark.sql import SparkSession
 # With small Arrow batches, Python works on one cached block while Spark sends the next.
 TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
+# For input that fits one machine: small splits and memory pages, and little fixed cost per job.
 SINGLE_MACHINE = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
