@@ -5,24 +5,28 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from evenmeans import generate_points, init_centers, mixture_request
 from evenmeans.operators.audit import silhouette_by_group
-from evenmeans.operators.seeding import init_centers
 from evenmeans.queries import inputs
 from evenmeans.queries.catalog import QUERIES, sql_for
 from evenmeans.sources.tables import read_table
 from evenmeans.sources.text import check_lines, good_points
+from evenmeans.streaming.runner import in_time_order
 from tests import brute_force
 from tests.awkward_tables import write_tables
 from tests.helpers import arrays_of, assert_same_rows, clumps, frame_of, matrix_of, run_side_by_side
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def tables(request, spark, larger_data_dir, tmp_path_factory):
-    if request.param == "sample":
-        return larger_data_dir
+@pytest.fixture(scope="module")
+def awkward(spark, larger_data_dir, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("awkward"), larger_data_dir)
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def tables(request, larger_data_dir, awkward):
+    return larger_data_dir if request.param == "sample" else awkward
+
+
 @pytest.fixture(scope="module")
 def valid(spark, tables):
     return arrays_of(inputs.valid_points(spark, tables))
@@ -57,21 +61,25 @@ def test_compare_clusterings(spark, tables, run):
     assert worse_of_two(points, labels, centers["fair"]) <= 1.25 * plain_fair
 
 
-def test_executor_scaling_report(spark, data_dir):
-    rows = QUERIES["executor_scaling_report"](spark, data_dir).collect()
+def test_executor_scaling_report(spark, awkward):
+    rows = QUERIES["executor_scaling_report"](spark, awkward).collect()
     assert [row.workers for row in rows] == [2, 4, 8, 16]
     assert all(row.objectives_agree and row.fair_fit_ms > 0 for row in rows)
-    single = QUERIES["compare_clusterings"](spark, data_dir).where("method = 'fair'").first()
+    single = QUERIES["compare_clusterings"](spark, awkward).where("method = 'fair'").first()
     assert [row.phi_fair for row in rows] == pytest.approx([single.phi] * 4)
 
 
-def test_generate_and_compare(spark, larger_data_dir):
-    result = QUERIES["generate_and_compare"](spark, larger_data_dir)
-    rows = {row.method: row for row in result.collect()}
-    n = read_table(spark, larger_data_dir, "points").count()
+def test_generate_and_compare(spark, tables, run):
+    rows = {row.method: row for row in run("generate_and_compare")}
+    n = read_table(spark, tables, "points").count()
     assert {row[1:4] for row in rows.values()} == {(n, int(0.9 * n), n - int(0.9 * n))}
     assert rows["fair"].phi < rows["standard"].phi
 
+    mixture = generate_points(mixture_request(spark, n, 20))
+    (points, labels), start = arrays_of(mixture), init_centers(mixture, 20)
+    costs = brute_force.label_costs(points, labels, brute_force.fair_fit(points, labels, start, 10))
+    assert (rows["fair"].cost_a, rows["fair"].cost_b) == pytest.approx((costs["A"], costs["B"]))
+
 
 def test_generated_points_and_centers(spark, tables, run):
     specs = {row.spec_name: row for row in read_table(spark, tables, "mixture_specs").collect()}
@@ -176,10 +184,10 @@ def test_relocate_idle_centers(spark, tables, valid, run):
     assert worse_of_two(*valid, after) < worse_of_two(*valid, before)
 
 
-def test_seed_stability(spark, data_dir):
-    rows = QUERIES["seed_stability"](spark, data_dir).collect()
+def test_seed_stability(spark, awkward):
+    rows = QUERIES["seed_stability"](spark, awkward).collect()
     assert [row.seed for row in rows] == [1, 2, 3, 4, 5]
-    frame = inputs.valid_points(spark, data_dir)
+    frame = inputs.valid_points(spark, awkward)
     (points, labels), start = arrays_of(frame), init_centers(frame, 32, seed=3)
     fits = (
         brute_force.standard_fit(points, start, 10),
@@ -253,7 +261,22 @@ def test_daily_warm_refit(spark, tables, run):
         np.testing.assert_allclose(found, centers, atol=1e-9, rtol=0)
 
 
-def test_stream_online_fair_kmeans(spark, larger_data_dir):
+def test_stream_online_fair_kmeans(spark, awkward):
+    pickups, centers = inputs.pickups_and(spark, awkward, "depots")
+    delivery = in_time_order(read_table(spark, awkward, "pickups"), "received_at", 7)
+    rows = pickups.select(delivery, "features", "grp").where("grp IN ('A', 'B')").collect()
+    batches, points, labels = map(np.array, zip(*rows))
+    assert set(batches) == set(range(7))
+    clusters, weights = np.zeros(len(points), int), np.zeros(len(points))
+    for arriving in (batches == number for number in range(7)):
+        clusters[arriving] = brute_force.nearest(points[arriving], centers)
+        weights = weights / 2 + arriving
+        centers, _ = brute_force.fair_placement(points, labels, clusters, centers, weights)
+    found = matrix_of(QUERIES["stream_online_fair_kmeans"](spark, awkward).collect())
+    np.testing.assert_allclose(found, centers, atol=1e-9, rtol=0)
+
+
+def test_online_centers_serve_recent_points_nearly_as_well_as_a_refit(spark, larger_data_dir):
     pickups, depots = inputs.pickups_and(spark, larger_data_dir, "depots")
     recent = arrays_of(pickups.sort("picked_at", ascending=False).limit(2000))
     found = matrix_of(QUERIES["stream_online_fair_kmeans"](spark, larger_data_dir).collect())
