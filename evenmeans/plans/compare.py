@@ -56,6 +56,8 @@ class Comparison:
         for method, phi in zip(METHODS, objectives):
             shown = "undefined" if phi is None else f"{phi:.4f}"
             lines.append(f"worst group's cost, {method} centers: {shown}")
+        if objectives[0]:
+            lines.append(f"fair as a share of standard: {objectives[1] / objectives[0]:.1%}")
         lines += [f"{phase.replace('_', ' ')}: {ms} ms" for phase, ms in self.millis.items()]
         return "\n".join(lines)
 

@@ -37,6 +37,7 @@ def test_files_are_compared_reported_and_saved(spark, point_file, tmp_path, part
         f"N=600 NA={n_a} NB={600 - n_a}",
         f"standard centers: {objectives[0]:.4f}\n",
         f"fair centers: {objectives[1]:.4f}\n",
+        f"share of standard: {objectives[1] / objectives[0]:.1%}\n",
         "malformed lines: 2",
     ):
         assert expected in report
