@@ -114,7 +114,8 @@ class _Encoder:
             numbers = self._recall(distinct.cast(pa.string()).to_numpy(zero_copy_only=False))
             starts = self._offsets[numbers]
             lengths = (self._offsets[numbers + 1] - starts)[index]
-            ids, ends = self._ids[ranges(starts[index], lengths)], offsets_of(lengths)[words.offsets]
+            ids = self._ids[ranges(starts[index], lengths)]
+            ends = offsets_of(lengths)[words.offsets]
         else:
             ids, lengths = self._encode_each(texts.fill_null("").to_pylist())
             ends = offsets_of(lengths)

@@ -34,16 +34,19 @@ def look_up(rows: DataFrame, facts: DataFrame, key: str, how: str = "left") -> D
         return rows.join(F.broadcast(facts), key, how)
 
     pieces = F.ceil(F.count("*") / ROWS_PER_PIECE).cast("int").alias("_pieces")
-    frequent = checkpoint(rows.groupBy(key).agg(pieces).where("_pieces > 1"))
+    frequent = checkpoint(rows.groupBy(F.col(key).alias("_key")).agg(pieces).where("_pieces > 1"))
     # Too many frequent keys to broadcast means that the lesser ones are a tiny share of the rows.
     least = 2
     while not _is_small(frequent.where(F.col("_pieces") >= least)):
         least *= 4
     frequent = F.broadcast(frequent.where(F.col("_pieces") >= least))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(frequent, F.col(key).eqNullSafe(F.col("_key")), "left")
+        return counted.withColumn("_salt", salt).drop("_key", "_pieces")
+
     count = F.coalesce("_pieces", F.lit(1))
     # Salting by source partition also spreads rows that are exact copies of each other.
-    rows = rows.join(frequent, key, "left").withColumn("_salt", F.spark_partition_id() % count)
-    salts = F.explode(F.sequence(F.lit(0), count - 1))
-    facts = facts.join(frequent, key, "left").withColumn("_salt", salts)
-    return rows.drop("_pieces").join(facts.drop("_pieces"), [key, "_salt"], how).drop("_salt")
+    rows = salted(rows, F.spark_partition_id() % count)
+    facts = salted(facts, F.explode(F.sequence(F.lit(0), count - 1)))
+    return rows.join(facts, [key, "_salt"], how).drop("_salt")

@@ -199,8 +199,8 @@ def _line_up(tokens: DataFrame, sources: list, sizes: list[int]) -> DataFrame:
     )
 
     def tokens_before(group: str, *order: str):
-        earlier = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("doc_tokens").over(earlier) - F.col("doc_tokens")
+        so_far = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
 
     totals = queued.groupBy("queue", "stretch").agg(F.sum("doc_tokens").alias("doc_tokens"))
     bases = checkpoint(totals.select("stretch", tokens_before("queue", "stretch").alias("base")))

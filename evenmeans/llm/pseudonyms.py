@@ -254,6 +254,8 @@ class Format:
 def formats(day_first: bool = False) -> list[Format]:
     """The known formats, in order of precedence. `day_first` says how to read 03/04/2020."""
     octet = "(?:0|[1-9][0-9]{0,2})"
+    # A number of any length must not run on into the first digits of the next value.
+    own_digits = rf"(?![./-][0-9]| {_MONTH} {_YEAR})"
     slashed = "dd/MM/yyyy" if day_first else "MM/dd/yyyy"
     return [
         Format("email", r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,16}[A-Za-z]{2,24}", _email),
@@ -269,7 +271,7 @@ def formats(day_first: bool = False) -> list[Format]:
         Format(
             "phone", r"(?:\+1[ .-]?|1-)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}", _phone
         ),
-        Format("phone", r"\+[1-9](?:[ -]?\(?[0-9]\)?){7,14}(?<!\))(?![./-][0-9])", _phone),
+        Format("phone", rf"\+[1-9](?:[ -]?\(?[0-9]\)?){{7,14}}(?<!\)){own_digits}", _phone),
         Format("card", r"(?<![0-9]\.)[0-9]{13,19}", _card),
         Format("card", "[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
     ]

@@ -5,14 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmeans.llm.columns import hex64
+from evenmeans.llm.columns import hex64, words_of
+from evenmeans.llm.embeddings import near_duplicate_vectors
 from evenmeans.llm.encoding import Encoding
 from evenmeans.llm.language import fit_languages, identify_languages
 from evenmeans.llm.mixing import Mix, repeating_weights
 from evenmeans.llm.packing import pack_documents
 from evenmeans.llm.pseudonyms import pseudonymize
+from evenmeans.llm.repeats import remove_repeats
 from evenmeans.llm.simhash import near_duplicate_groups
+from evenmeans.llm.spotsigs import similar_classes
+from evenmeans.llm.warc import describe_records, read_chunks, write_archives
 from evenmeans.llm.wordpiece import Vocabulary, count_tokens
+from evenmeans.sources.folders import new_folder
+from evenmeans.sources.tables import read_table
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -87,11 +93,35 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(docs, Vocabulary.from_rank_file(path)).drop("text")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder, and describe the records read back."""
+    folder = new_folder(spark, "archives")
+    write_archives(_read(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    return describe_records(read_chunks(spark, folder, with_data=False))
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each text lie in 13-word runs of earlier ones, and a digest of the rest."""
+    cleaned = remove_repeats(_read(spark, data_dir, "documents"), window=13)
+    kept_sha256 = F.sha2(F.array_join(words_of("text"), " "), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", kept_sha256)
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's target."""
     return training_mix(_read(spark, data_dir, "documents")).report()
 
 
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of texts whose spot signatures overlap by 80% or more."""
+    return similar_classes(_read(spark, data_dir, "documents"), threshold=0.8)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group among those of its label with a cosine of 0.93 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.93, label="label")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the smallest id in its group of near duplicates."""
     docs = _read(spark, data_dir, "documents")

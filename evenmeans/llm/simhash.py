@@ -171,9 +171,11 @@ def link_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
         .withColumn("tile", F.least(own, other) * blocks + F.greatest(own, other))
         .select("shard", "tile", "lead", "node")
     )
-    return tiles.groupBy("shard", "tile").applyInArrow(
-        lambda tile: _spanning_links(max_distance, tile), "a bigint, b bigint"
-    )
+
+    def join_and_verify(tile: pa.Table) -> pa.Table:
+        return _spanning_links(max_distance, tile)
+
+    return tiles.groupBy("shard", "tile").applyInArrow(join_and_verify, "a bigint, b bigint")
 
 
 def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
