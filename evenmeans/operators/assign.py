@@ -13,9 +13,7 @@ from pyspark.sql.types import StructType
 from evenmeans.functions.arrow import MALFORMED_VECTORS, to_matrix, to_vectors
 from evenmeans.functions.nearest import nearest_costs, search_for
 from evenmeans.functions.vectors import is_vector, sql_array, sql_double, sql_sum
-from evenmeans.sources.centers import MAX_CENTER_VALUES, CentersLike, as_centers
-from evenmeans.sources.folders import checkpoint
-from evenmeans.sources.small import MAX_SMALL_ROWS
+from evenmeans.sources.centers import CentersLike, as_centers
 
 # Up to this many center coordinates, a compiled expression beats the trip to Python and back.
 NATIVE_CENTER_VALUES = 64
@@ -26,14 +24,9 @@ Kernel = Literal["auto", "native", "arrow"]
 def assign_nearest(points: DataFrame, centers: CentersLike, kernel: Kernel = "auto") -> DataFrame:
     """Add each point's nearest center `cluster_no`, its distance `dist` and the squared `cost`.
 
-    Ties go to the lowest number. Both kernels give the same values, also on streams. A table of
-    centers that is too large to send to the executors at once is sent in slices.
+    Ties go to the lowest number. Both kernels give the same values, also on streams. A set of
+    centers that is too large to send to the executors is refused, never cut short.
     """
-    if isinstance(centers, DataFrame):
-        k, dims = centers.agg(F.count("*"), F.max(F.array_size("center"))).first()
-        slice_size = min(MAX_SMALL_ROWS, MAX_CENTER_VALUES // (dims or 1))
-        if k > slice_size:
-            return _assign_in_slices(points, centers, range(0, k, slice_size))
     centers = as_centers(centers)
     if kernel == "auto":
         kernel = "native" if centers.size <= NATIVE_CENTER_VALUES else "arrow"
@@ -65,19 +58,6 @@ def with_vector_columns(
     return computed.withColumns(added).drop("_computed")
 
 
-def _assign_in_slices(points: DataFrame, centers: DataFrame, firsts: range) -> DataFrame:
-    """One checkpointed pass per slice of the centers, in which each point keeps its best so far."""
-    number, best = F.col("cluster_no"), F.lit(None)
-    for first in firsts:
-        renumbered = centers.withColumn("cluster_no", number - first)
-        some = as_centers(renumbered.where(number.between(0, firsts.step - 1)))
-        better = F.least(best, F.struct("cost", (number + first).alias("cluster_no")))
-        compared = _assign_with_arrow(points, some).withColumn("_best", better)
-        points, best = checkpoint(compared.drop("cluster_no", "cost")), F.col("_best")
-    found = {"cluster_no": best["cluster_no"], "cost": best["cost"], "dist": F.sqrt(best["cost"])}
-    return points.withColumns(found).drop("_best")
-
-
 def _assign_with_arrow(points: DataFrame, centers: np.ndarray) -> DataFrame:
     search = search_for(centers)
     assigned = with_vector_columns(

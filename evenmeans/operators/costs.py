@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenmeans.functions.nearest import nearest_costs, search_for
+from evenmeans.functions.placement import TIE_TOLERANCE
 from evenmeans.operators.assign import assign_nearest
 from evenmeans.operators.blocks import Block, PointBlocks
 from evenmeans.operators.lloyd import Name, Scoped
@@ -86,8 +87,10 @@ def model_scores(costs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
     def of_group(slot: int, column: str) -> Column:
         return F.max(F.when(F.col("grp") == groups[slot], F.col(column)))
 
-    # Costs that agree to ten digits tie, so that rounding cannot decide which label is the worst.
-    magnitude = F.coalesce(F.round(F.log("cost"), 10), F.lit(float("-inf")))
+    # Rounding must not decide which label is the worst. A cost within half the tolerance of the
+    # largest shares its step on one of two staggered scales, and none beyond the tolerance does.
+    scale = F.coalesce(F.log("cost") / TIE_TOLERANCE, F.lit(float("-inf")))
+    firsts = (F.min_by("grp", F.struct(-F.rint(scale + shift), "grp")) for shift in (0, 0.5))
     return costs.groupBy("model").agg(
         F.sum("n").alias("n"),
         F.coalesce(of_group(0, "n"), F.lit(0)).alias("n_a"),
@@ -96,7 +99,7 @@ def model_scores(costs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
         of_group(1, "cost").alias("cost_b"),
         (F.sum(F.col("cost") * F.col("weight")) / F.sum("weight")).alias("cost_all"),
         F.max("cost").alias("phi"),
-        F.min_by("grp", F.struct(-magnitude, "grp")).alias("worst_grp"),
+        F.least(*firsts).alias("worst_grp"),
     )
 
 
