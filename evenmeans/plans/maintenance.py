@@ -2,7 +2,8 @@
 
 A change has `change_id`, `point_id`, `changed_at`, `is_removal` and the point's new values. Only a
 point's latest change counts. Each stored result remembers the changes that it reflects, so changes
-that are delivered again, or after a newer one, alter nothing.
+that are delivered again, or after a newer one, alter nothing. A merge writes in proportion to its
+changes, whatever their number. Only `compact` rewrites what is stored.
 """
 
 import logging
@@ -18,13 +19,13 @@ from evenmeans.operators.assign import assign_nearest
 from evenmeans.operators.points import keep_valid
 from evenmeans.sources.centers import CentersLike, as_centers
 from evenmeans.sources.folders import checkpoint
-from evenmeans.sources.small import small_frame
 from evenmeans.sources.snapshots import Snapshots
 from evenmeans.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
 _CHANGES_SCHEMA = SCHEMAS["point_changes"]
+_VERSION = ("changed_at", "change_id")
 _CELL = ("cluster_no", "grp", "dim")
 
 # Subtracting removed points may cost a sum of squares this much, absolutely and relatively.
@@ -36,18 +37,17 @@ ROUNDING_ERROR = 1e-14
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each point's last change by `changed_at`, then `change_id`."""
-    last = F.max_by(F.struct(*changes.columns), F.struct("changed_at", "change_id"))
+    last = F.max_by(F.struct(*changes.columns), F.struct(*_VERSION))
     return changes.groupBy("point_id").agg(last.alias("last")).select("last.*")
 
 
 @contextmanager
 def _unapplied(changes: DataFrame, applied: DataFrame) -> Iterator[DataFrame]:
     """The latest changes that are newer than those already applied, cached."""
-    version = F.struct("changed_at", "change_id")
-    known = applied.select("point_id", version.alias("known"))
-    compared = latest_changes(changes).join(known, "point_id", "left")
-    newer = F.col("known").isNull() | (version > F.col("known"))
-    fresh = compared.where(newer).select(*applied.columns).persist()
+    version, latest = F.struct(*_VERSION), latest_changes(changes)
+    known = applied.select(F.col("point_id").alias("known_id"), version.alias("known"))
+    is_superseded = (F.col("point_id") == F.col("known_id")) & (version <= F.col("known"))
+    fresh = latest.join(known, is_superseded, "left_anti").persist()
     try:
         yield fresh
     finally:
@@ -71,51 +71,55 @@ def _assign_valid(points: DataFrame, centers: np.ndarray) -> DataFrame:
 class AssignmentTable:
     """Every valid point's nearest center, stored below `root`.
 
-    A few changes do not justify rewriting a large table. They are stored beside it and laid over it
-    when it is read, until they amount to `rewrite_share` of its rows.
+    Each merge appends its outcome to `updates`: a point's new assignment, or a tombstone, which has
+    a null `cluster_no`. A point's latest update takes the place of its entry in `rows`.
     """
 
     SCHEMA = "point_id bigint, district_id bigint, grp string, cluster_no int, dist double"
-    _APPLIED_SCHEMA = f"{_CHANGES_SCHEMA}, in_rows boolean"
+    _COLUMNS = ("point_id", "district_id", "grp", "cluster_no", "dist")
 
-    def __init__(self, spark: SparkSession, root: str, rewrite_share: float = 0.02):
-        self._store = Snapshots(spark, root, {"rows": self.SCHEMA, "applied": self._APPLIED_SCHEMA})
-        self._rewrite_share = rewrite_share
+    def __init__(self, spark: SparkSession, root: str):
+        version = "changed_at timestamp_ntz, change_id bigint"
+        schemas = {
+            "rows": self.SCHEMA,
+            "updates": f"{self.SCHEMA}, {version}",
+            "compacted": f"point_id bigint, {version}",
+        }
+        self._store = Snapshots(spark, root, schemas)
 
     def build(self, points: DataFrame, centers: CentersLike) -> None:
         """Assign all points, starting the table afresh."""
         centers = as_centers(centers)
-        assigned = _assign_valid(points, centers)
-        rows = assigned.select("point_id", "district_id", "grp", "cluster_no", "dist")
-        nothing = small_frame(points.sparkSession, [], self._APPLIED_SCHEMA)
-        self._store.publish(centers, rows=rows, applied=nothing)
+        self._store.rewrite(centers, rows=_assign_valid(points, centers).select(*self._COLUMNS))
 
     def apply(self, changes: DataFrame) -> int:
         """Merge inserts, updates and deletes, and return how many points had a new change."""
         centers, stored = self._store.read()
-        rows, applied = stored["rows"], stored["applied"]
-        with _unapplied(changes.withColumn("in_rows", F.lit(False)), applied) as fresh:
-            if not (count := fresh.count()):
-                return 0
-            waiting = count + applied.where("NOT in_rows").count()
-            applied = _replace(applied, fresh, fresh)
-            if waiting < self._rewrite_share * rows.count():
-                self._store.publish(centers, applied=applied)
-            else:
-                rows = self._overlaid(rows, applied.where("NOT in_rows"), centers)
-                applied = applied.withColumn("in_rows", F.lit(True))
-                self._store.publish(centers, rows=rows, applied=applied)
+        with _unapplied(changes, self._versions(stored)) as fresh:
+            if count := fresh.count():
+                assigned = _assign_valid(_surviving(fresh), centers).select(*self._COLUMNS)
+                updates = fresh.select("point_id", *_VERSION).join(assigned, "point_id", "left")
+                self._store.append(centers, updates=updates)
         return count
 
     def read(self) -> DataFrame:
-        """The current assignments, with the columns of `SCHEMA`."""
+        """The current assignments, with the columns of `SCHEMA`. It searches no center."""
+        return self._current(self._store.read()[1])
+
+    def compact(self) -> None:
+        """Fold all updates into `rows`, which is then the whole table for any reader of Parquet."""
         centers, stored = self._store.read()
-        rows, waiting = stored["rows"], stored["applied"].where("NOT in_rows")
-        return rows if waiting.isEmpty() else self._overlaid(rows, waiting, centers)
+        versions = latest_changes(self._versions(stored))
+        self._store.rewrite(centers, rows=self._current(stored), compacted=versions)
+
+    @staticmethod
+    def _current(stored: dict[str, DataFrame]) -> DataFrame:
+        standing = latest_changes(stored["updates"]).where(F.col("cluster_no").isNotNull())
+        return _replace(stored["rows"], stored["updates"], standing)
 
     @staticmethod
-    def _overlaid(rows: DataFrame, changes: DataFrame, centers: np.ndarray) -> DataFrame:
-        return _replace(rows, changes, _assign_valid(_surviving(changes), centers))
+    def _versions(stored: dict[str, DataFrame]) -> DataFrame:
+        return stored["compacted"].unionByName(stored["updates"].select("point_id", *_VERSION))
 
 
 class StatisticsTable:
@@ -129,50 +133,66 @@ class StatisticsTable:
     def build(self, points: DataFrame, centers: CentersLike) -> None:
         """Summarize all points, starting the table afresh."""
         centers = as_centers(centers)
-        nothing = small_frame(points.sparkSession, [], _CHANGES_SCHEMA)
-        self._store.publish(centers, rows=_statistics(_signed(points, 1), centers), applied=nothing)
+        assigned = _assign_valid(_signed(points, 1), centers)
+        self._store.rewrite(centers, rows=_statistics(assigned, centers.shape[1]))
 
     def apply(self, points: DataFrame, changes: DataFrame) -> int:
         """Take out the changed points' old values and put in their new ones.
 
         `points` is the table that `build` was given; it is searched for old values, but only
-        changed points are assigned. Returns how many points had a new change.
+        changed points are assigned. The exception is a cluster and label whose removed points dwarf
+        the rest, so that subtracting them would leave noise: it alone is summed anew. Returns how
+        many points had a new change.
         """
         centers, stored = self._store.read()
         applied = stored["applied"]
-        with _unapplied(changes, applied) as fresh:
+        with _unapplied(changes.select(*applied.columns), applied) as fresh:
             if not (count := fresh.count()):
                 return 0
             values = points.select("point_id", "features", "grp")
-            before = _replace(values, applied, _surviving(applied))
+            before = _replace(values, applied, _surviving(latest_changes(applied)))
             outgoing = before.join(fresh.select("point_id"), "point_id", "left_semi")
             moves = _signed(outgoing, -1).unionByName(_signed(_surviving(fresh), 1))
-            rows = checkpoint(_combine(stored["rows"].unionByName(_statistics(moves, centers))))
-            if not rows.where("imprecise").isEmpty():
-                log.warning("Removed points dwarf the rest, so the statistics are recomputed")
-                rows = _statistics(_signed(_replace(before, fresh, _surviving(fresh)), 1), centers)
-            applied = _replace(applied, fresh, fresh)
-            self._store.publish(centers, rows=rows.drop("imprecise"), applied=applied)
+            moved = _statistics(_assign_valid(moves, centers), centers.shape[1])
+            rows = checkpoint(_combine(stored["rows"].unionByName(moved)))
+            rows = _repaired(rows, _replace(before, fresh, _surviving(fresh)), centers)
+            self._store.append(centers, replace=["rows"], rows=rows, applied=fresh)
         return count
 
     def read(self) -> DataFrame:
         """The current statistics, with the columns of `SCHEMA`."""
         return self._store.read()[1]["rows"]
 
+    def compact(self) -> None:
+        """Forget the applied changes that newer ones have superseded."""
+        centers, stored = self._store.read()
+        self._store.rewrite(centers, rows=stored["rows"], applied=latest_changes(stored["applied"]))
+
+
+def _repaired(rows: DataFrame, points: DataFrame, centers: np.ndarray) -> DataFrame:
+    """Sum the `imprecise` rows anew from the points with their label. All other rows stay."""
+    damaged = rows.where("imprecise").select(*_CELL)
+    sound = rows.where("NOT imprecise").drop("imprecise")
+    if not (count := damaged.count()):
+        return sound
+    log.warning("Removed points dwarf the rest in %d statistics, which are summed anew", count)
+    labelled = points.join(damaged.select("grp").distinct(), "grp", "left_semi")
+    anew = _statistics(_assign_valid(_signed(labelled, 1), centers), centers.shape[1])
+    return sound.unionByName(anew.join(damaged, list(_CELL), "left_semi"))
+
 
 def _signed(points: DataFrame, sign: int) -> DataFrame:
     return points.select("features", "grp", F.lit(sign).alias("sign"))
 
 
-def _statistics(signed_points: DataFrame, centers: np.ndarray) -> DataFrame:
+def _statistics(assigned: DataFrame, dims: int) -> DataFrame:
     """Rows of `StatisticsTable.SCHEMA` per sign. Outgoing points get negative counts and sums."""
     per_dim = sql_array(
         f"struct({dim} AS dim, avg(features[{dim}]) AS mu, var_pop(features[{dim}]) AS variance)"
-        for dim in range(centers.shape[1])
+        for dim in range(dims)
     )
     return (
-        _assign_valid(signed_points, centers)
-        .groupBy("cluster_no", "grp", "sign")
+        assigned.groupBy("cluster_no", "grp", "sign")
         .agg((F.count("*") * F.col("sign")).alias("n"), per_dim.alias("per_dim"))
         .select("*", F.inline("per_dim"))
         .select(*_CELL, "n", "mu", (F.col("n") * F.col("variance")).alias("delta"))

@@ -1,11 +1,12 @@
-"""Numbered copies of a group of Parquet tables, for jobs that update a table from itself.
+"""Numbered states of a group of Parquet tables, for jobs that update a table from itself.
 
+A table is a list of folders, which snapshots share, so adding rows rewrites nothing.
 An update reads snapshot n and writes snapshot n + 1, which counts only once the centers that it
 belongs to have been saved under that number. An update that dies half-way therefore changes
 nothing, and can simply be run again. There must be only one writer at a time.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +26,22 @@ class Snapshots:
         model = self._published.latest()
         if model is None:
             raise FileNotFoundError(f"no snapshot has been published in {self._root}")
-        return model.centers, {
-            name: self._spark.read.schema(schema).parquet(f"{self._root}/{model.details[name]}")
-            for name, schema in self._schemas.items()
-        }
-
-    def publish(self, centers: np.ndarray, **tables: DataFrame) -> None:
-        """Write the next snapshot. A table that is not given is shared with the previous one."""
+        tables = {}
+        for name, schema in self._schemas.items():
+            paths = [f"{self._root}/{folder}" for folder in model.details.get(name, [])]
+            tables[name] = self._spark.read.schema(schema).parquet(*paths)
+        return model.centers, tables
+
+    def append(self, centers: np.ndarray, replace: Collection[str] = (), **rows: DataFrame) -> None:
+        """Publish a snapshot with rows added to some tables, after emptying those in `replace`."""
         current = self._published.latest()
-        version, paths = (0, {}) if current is None else (current.version + 1, current.details)
-        for name, table in tables.items():
-            paths[name] = f"{version:06d}/{name}"
-            table.write.mode("overwrite").parquet(f"{self._root}/{paths[name]}")
-        self._published.save(Model(centers, version, paths))
+        version, folders = (0, {}) if current is None else (current.version + 1, current.details)
+        folders = {name: own for name, own in folders.items() if name not in replace}
+        for name, added in rows.items():
+            folders.setdefault(name, []).append(f"{version:06d}/{name}")
+            added.write.mode("overwrite").parquet(f"{self._root}/{folders[name][-1]}")
+        self._published.save(Model(centers, version, folders))
+
+    def rewrite(self, centers: np.ndarray, **tables: DataFrame) -> None:
+        """Publish a snapshot that holds only these rows, and shares no folder with earlier ones."""
+        self.append(centers, self._schemas, **tables)
