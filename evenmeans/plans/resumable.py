@@ -1,18 +1,21 @@
 """Fair fits that save their centers as they go, and continue from there after a stop."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenmeans.functions import placement
 from evenmeans.operators.blocks import PointBlocks
-from evenmeans.operators.lloyd import Run, fit
+from evenmeans.operators.lloyd import Run, Scoped, fit, measure
 from evenmeans.operators.points import GROUPS
 from evenmeans.sources import folders
 from evenmeans.sources.centers import CentersLike, as_centers
 from evenmeans.sources.models import Model, ModelHistory
+from evenmeans.sources.small import collect_small
 
 
 def begin_fit(
@@ -51,34 +54,93 @@ def refit_daily(
     time_column: str,
     start: CentersLike,
     *,
+    arrival_column: str | None = None,
     through: date | None = None,
     groups: Sequence[str] = GROUPS,
 ) -> None:
     """Follow drifting data with one fair update per date, each from the previous date's centers.
 
-    Only dates after the last saved one, and up to `through`, are processed; leave time for late
-    rows before passing a date. The new points are read once and filed by date, so that each update
-    reads only its own. A model's version is its date as the number yyyymmdd.
+    `points` may grow between runs, also by rows for dates that are saved already. Each model
+    records its date's number of rows, and a run refits from the first date whose number has
+    changed, up to `through`. So any series of runs ends like one run on all the rows.
+
+    `arrival_column` says when a row was added. With it, a run reads only the rows added since the
+    last run and the dates from their earliest on; without it, all dates are counted again. A
+    model's version is its date as the number yyyymmdd.
     """
-    spark, saved = points.sparkSession, history.latest()
+    spark, progress_file = points.sparkSession, f"{history.folder}/_progress"
     day = F.year(time_column) * 10_000 + F.month(time_column) * 100 + F.day(time_column)
-    pending = points.select("features", "grp", day.alias("day"))
-    pending = pending.where(F.col("day") > (saved.version if saved else 0))
+
+    # Bounds are constants of the column's own type, so that they reach the scan.
+    def from_on(column: str, bound: Column) -> Column:
+        return F.col(column) >= bound.cast(points.schema[column].dataType)
+
+    first_day, arrived = None, None
+    if arrival_column is not None:
+        news = points
+        if folders.exists(spark, progress_file):
+            first_day, arrived = json.loads(folders.read_small_file(spark, progress_file))
+            news = points.where(from_on(arrival_column, F.lit(arrived)))
+        earliest, newest = news.agg(F.min(day), F.max(arrival_column).cast("string")).first()
+        first_day, arrived = first_day and min(first_day, earliest or first_day), newest or arrived
+
+    pending = points.where(F.col(time_column).isNotNull())
+    if first_day is not None:
+        pending = pending.where(from_on(time_column, _as_date(F.lit(first_day))))
     if through is not None:
-        pending = pending.where(F.col("day") <= int(through.strftime("%Y%m%d")))
+        pending = pending.where(~from_on(time_column, F.date_add(F.lit(through), 1)))
+    pending = pending.select("features", "grp", day.alias("day"))
+    counts = dict(collect_small(pending.groupBy("day").count(), "dates"))
+    if not counts:
+        return
+    changed_day, centers = _first_change(history, counts, as_centers(start))
+    if changed_day is not None:
+        _refit_days(history, pending.where(F.col("day") >= changed_day), centers, groups)
+    if arrived is not None:
+        folders.write_small_file(spark, progress_file, json.dumps([max(counts), arrived]))
+
+
+def _first_change(
+    history: ModelHistory, counts: dict[int, int], start: np.ndarray
+) -> tuple[int | None, np.ndarray]:
+    """The first counted day whose model is missing or out of date, and the centers before it.
 
-    centers = saved.centers if saved else as_centers(start)
+    A model is also out of date if a run that was stopped has changed the centers it started from.
+    """
+    saved = history.numbers()
+    if earlier := [day for day in saved if day < min(counts)]:
+        start = history.load(earlier[-1]).centers
+    elif saved and (first := history.read(saved[0])):
+        start = as_centers(first.details["start"])
+    for day in sorted(counts):
+        model = history.read(day) if day in saved else None
+        if model is None or model.details != {"rows": counts[day], "start": start.tolist()}:
+            return day, start
+        start = model.centers
+    return None, start
+
+
+def _refit_days(
+    history: ModelHistory, points: DataFrame, centers: np.ndarray, groups: Sequence[str]
+) -> None:
+    """Read the points once and file them by `day`, so that each update reads only its own."""
+    spark = points.sparkSession
     with folders.scratch_folder(spark, "points-by-day") as staging:
-        pending.write.mode("append").partitionBy("day").parquet(staging)
+        points.write.mode("append").partitionBy("day").parquet(staging)
         names = folders.list_names(spark, staging)
-        reader = spark.read.schema(pending.drop("day").schema)
-        for number in sorted(int(name.removeprefix("day=")) for name in names):
-            blocks = PointBlocks.of(reader.parquet(f"{staging}/day={number}"))
-            centers = fit(blocks, Run(centers, placement.fair, 1), groups).centers
-            history.save(Model(centers, number))
+        reader = spark.read.schema(points.drop("day").schema)
+        for day in sorted(int(name.removeprefix("day=")) for name in names):
+            blocks = PointBlocks.of(reader.parquet(f"{staging}/day={day}"))
+            (moments,) = measure(blocks, [Scoped(centers)], groups)
+            details = {"rows": int(moments.weight.sum()), "start": centers.tolist()}
+            centers = placement.fair(moments, centers).centers
+            history.save(Model(centers, day, details))
+
+
+def _as_date(day: Column) -> Column:
+    return F.make_date(F.floor(day / 10_000), F.floor(day / 100) % 100, day % 100)
 
 
 def daily_centers(history: ModelHistory) -> DataFrame:
     """What `refit_daily` has saved: `date`, `cluster_no`, `center`."""
-    as_date = F.expr("make_date(version div 10000, version div 100 % 100, version % 100)")
-    return history.table().select(as_date.alias("date"), "cluster_no", "center")
+    return history.table().select(_as_date(F.col("version")).alias("date"), "cluster_no", "center")

@@ -42,7 +42,7 @@ def daily_warm_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depots after each date, when every date's pickups make one fair update of them."""
     pickups, depots = inputs.pickups_and(spark, data_dir, "depots")
     history = ModelHistory(spark, new_folder(spark, "daily-refit"))
-    resumable.refit_daily(history, pickups, "picked_at", depots)
+    resumable.refit_daily(history, pickups, "picked_at", depots, arrival_column="received_at")
     saved = resumable.daily_centers(history).withColumnRenamed("date", "pickup_date")
     return inputs.by_dimension(saved, ["pickup_date", "cluster_no"], coord="center")
 

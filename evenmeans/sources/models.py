@@ -6,6 +6,7 @@ Jobs that save as they go keep a `ModelHistory`: a folder with one such file per
 import json
 import logging
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -43,29 +44,44 @@ class Model:
 
 @dataclass(frozen=True)
 class ModelHistory:
-    """A folder of the successive versions of a model."""
+    """A folder of the successive versions of a model.
+
+    With `keep`, consecutive versions take turns in that many files, so the folder does not grow.
+    """
 
     spark: SparkSession
     folder: str
+    keep: int | None = None
 
     def _path(self, version: int) -> str:
-        return f"{self.folder}/{version:010d}.json"
+        return f"{self.folder}/{version % self.keep if self.keep else version:010d}.json"
 
     def save(self, model: Model) -> None:
         model.save(self.spark, self._path(model.version))
 
     def load(self, version: int) -> Model:
-        return Model.load(self.spark, self._path(version))
+        model = Model.load(self.spark, self._path(version))
+        if model.version != version:
+            raise FileNotFoundError(f"version {version} is not kept in {self.folder}")
+        return model
+
+    def numbers(self) -> list[int]:
+        """The numbers of the files in order, which without `keep` are the saved versions."""
+        stems = (name.removesuffix(".json") for name in folders.list_names(self.spark, self.folder))
+        return sorted(int(stem) for stem in stems if stem.isdigit())
+
+    def read(self, number: int) -> Model | None:
+        """The model in the file with this number, unless that was left half-written."""
+        try:
+            return Model.load(self.spark, self._path(number))
+        except json.JSONDecodeError:
+            log.warning("Ignoring the half-written model %s", self._path(number))
+            return None
 
     def latest(self) -> Model | None:
         """The newest complete version."""
-        stems = (name.removesuffix(".json") for name in folders.list_names(self.spark, self.folder))
-        for version in sorted((int(stem) for stem in stems if stem.isdigit()), reverse=True):
-            try:
-                return self.load(version)
-            except json.JSONDecodeError:
-                log.warning("Ignoring the half-written model %s", self._path(version))
-        return None
+        complete = filter(None, map(self.read, reversed(self.numbers())))
+        return max(islice(complete, self.keep or 1), key=lambda model: model.version, default=None)
 
     def table(self) -> DataFrame:
         """All complete versions: `version`, `cluster_no`, `center`."""

@@ -1,21 +1,20 @@
 """Models, resumable fits and maintained tables: what is saved, and what survives a stop."""
 
 from datetime import date, datetime, timedelta
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from evenmeans.plans import deploy, resumable
+from evenmeans.plans import deploy, maintenance, resumable
 from evenmeans.plans.maintenance import AssignmentTable, StatisticsTable
 from evenmeans.sources import folders
 from evenmeans.sources.models import Model, ModelHistory
 from evenmeans.sources.small import collect_small, small_frame
 from evenmeans.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.helpers import assert_same_rows, clumps, frame_of
+from tests.helpers import assert_same_rows, clumps, frame_of, physical_plan
 
 POINTS, LABELS = clumps(21)
 START = POINTS[:7]
@@ -110,6 +109,54 @@ def test_daily_refits_continue_from_the_last_saved_date(spark, tmp_path):
         np.testing.assert_allclose(found, centers, atol=1e-10)
 
 
+@pytest.mark.parametrize("arrival", ["added_at", None])
+def test_late_rows_and_a_crash_end_like_an_unbroken_run(spark, tmp_path, monkeypatch, arrival):
+    def at(day):
+        return F.date_add(F.lit(date(2024, 1, 30)), day.cast("int")).cast("timestamp_ntz")
+
+    day = F.col("point_id") % 4
+    delay = F.when((day > 0) & (F.col("point_id") % 7 == 0), 3).otherwise(0)
+    times = {"seen_at": at(day), "added_at": at(day + delay)}
+    frame_of(spark, POINTS, LABELS).withColumns(times).write.parquet(f"{tmp_path}/points")
+    points = spark.read.parquet(f"{tmp_path}/points")
+    history, save, plans = ModelHistory(spark, f"{tmp_path}/models"), ModelHistory.save, []
+
+    def refit(rows):
+        resumable.refit_daily(history, rows, "seen_at", START, arrival_column=arrival)
+
+    def save_and_crash(*arguments):
+        save(*arguments)
+        raise OSError("made-up failure")
+
+    def collect_and_note(frame, what):
+        plans.append(physical_plan(frame))
+        return collect_small(frame, what)
+
+    refit(points.where(F.col("added_at") <= at(F.lit(2))))
+    first_written = (tmp_path / "models/0020240130.json").stat().st_mtime_ns
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ModelHistory, "save", save_and_crash)
+        refit(points)
+    monkeypatch.setattr(resumable, "collect_small", collect_and_note)
+    refit(points)
+
+    centers = START
+    for number, version in zip(range(4), history.numbers(), strict=True):
+        centers = brute_force.fair_fit(POINTS[number::4], LABELS[number::4], centers, 1)
+        np.testing.assert_allclose(history.load(version).centers, centers, atol=1e-10)
+    assert (tmp_path / "models/0020240130.json").stat().st_mtime_ns == first_written
+    assert ("GreaterThanOrEqual(seen_at,2024-01-31" in plans[0]) == bool(arrival)
+
+
+def test_a_history_that_keeps_few_versions_does_not_grow(spark, tmp_path):
+    history = ModelHistory(spark, str(tmp_path), keep=3)
+    for version in range(8):
+        history.save(Model(START + version, version))
+    assert (len(history.numbers()), history.latest().version, history.load(5).version) == (3, 7, 5)
+    with pytest.raises(FileNotFoundError):
+        history.load(4)
+
+
 def points_table(spark, values):
     rows = [(number, None, vector, label) for number, (vector, label) in values.items()]
     return small_frame(spark, rows, SCHEMAS["points"]).coalesce(1)
@@ -125,16 +172,11 @@ def changes_table(spark, *changes):
     return small_frame(spark, rows, SCHEMAS["point_changes"]).coalesce(1)
 
 
-@pytest.mark.parametrize(
-    "kind",
-    [
-        pytest.param(StatisticsTable, id="statistics"),
-        pytest.param(AssignmentTable, id="assignments always rewritten"),
-        pytest.param(partial(AssignmentTable, rewrite_share=1.3), id="assignments rewritten once"),
-        pytest.param(partial(AssignmentTable, rewrite_share=9), id="assignments never rewritten"),
-    ],
-)
-def test_changes_in_any_order_and_repeated_give_the_table_of_a_fresh_build(spark, tmp_path, kind):
+@pytest.mark.parametrize("compacting", [False, True])
+@pytest.mark.parametrize("kind", [StatisticsTable, AssignmentTable])
+def test_changes_in_any_order_and_repeated_give_the_table_of_a_fresh_build(
+    spark, tmp_path, kind, compacting
+):
     centers = [[0.0], [10.0], [20.0]]
     before = {1: ([1.0], "A"), 2: ([2.0], "A"), 3: ([19.0], "B"), 4: (None, "A"), 5: ([3.0], "A")}
     points = points_table(spark, before | {6: ([4.0], "A")})
@@ -155,6 +197,8 @@ def test_changes_in_any_order_and_repeated_give_the_table_of_a_fresh_build(spark
         (17, 8, 5, [0.5], "A"),
     ]
     assert apply(*first, *first) == 6
+    if compacting:
+        table.compact()
     assert apply(*first) == 0
     older, newer = [(91, 3, 4, [20.0], "B"), (92, 77, 1, [1.0], "A")], [(2, 4, 6, [13.0], "B")]
     assert apply(*older, *newer) == 1
@@ -165,20 +209,34 @@ def test_changes_in_any_order_and_repeated_give_the_table_of_a_fresh_build(spark
     assert_same_rows(table.read().collect(), fresh.read().collect())
 
 
-def test_a_single_change_does_not_rewrite_a_large_table(spark, tmp_path):
+@pytest.mark.parametrize("count", [2, 400])
+def test_few_and_many_changes_are_appended_as_assignments(spark, tmp_path, count):
     table = AssignmentTable(spark, str(tmp_path))
     table.build(points_table(spark, {number: ([1.0], "A") for number in range(500)}), [[0.0]])
-    table.apply(changes_table(spark, (1, 7, 0)))
-    assert table.read().count() == 499
-    assert len(list(tmp_path.glob("*/rows"))) == 1
+    table.apply(changes_table(spark, *((no, no, 0, [3.0], "B") for no in range(count))))
+    table.apply(changes_table(spark, (999, 0, 1)))
 
-
-def test_removing_a_huge_outlier_leaves_accurate_statistics(spark, tmp_path):
-    points = points_table(spark, {1: ([0.1], "A"), 2: ([0.3], "A"), 3: ([1e15], "A")})
-    table = StatisticsTable(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("*/rows"))) == 1
+    first, second = (spark.read.parquet(f"{tmp_path}/00000{no}/updates").collect() for no in "12")
+    assert [row.dist for row in first] == [3.0] * count
+    assert [(row.point_id, row.cluster_no) for row in second] == [(0, None)]
+    current = table.read().collect()
+    assert sorted(row.dist for row in current) == [1.0] * (500 - count) + [3.0] * (count - 1)
+    table.compact()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/000003/rows").collect(), current)
+
+
+def test_removing_a_huge_outlier_sums_only_its_own_cell_anew(spark, tmp_path, monkeypatch):
+    values = {1: ([0.1], "A"), 2: ([0.3], "A"), 3: ([1e15], "A")}
+    points = points_table(spark, values | {number: ([2.0], "B") for number in range(4, 54)})
+    table, searched, assign = StatisticsTable(spark, str(tmp_path)), [], maintenance.assign_nearest
     table.build(points, [[0.0]])
+    monkeypatch.setattr(
+        maintenance, "assign_nearest", lambda p, c: searched.append(p.count()) or assign(p, c)
+    )
     table.apply(points, changes_table(spark, (1, 3, 0)))
-    assert_same_rows(table.read().collect(), [(0, "A", 0, 2, 0.2, 0.02)])
+    assert_same_rows(table.read().collect(), [(0, "A", 0, 2, 0.2, 0.02), (0, "B", 0, 50, 2.0, 0.0)])
+    assert sum(searched) == 3
 
 
 def test_an_update_that_dies_before_publishing_changes_nothing(spark, tmp_path, monkeypatch):
