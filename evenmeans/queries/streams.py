@@ -23,12 +23,16 @@ from evenmeans.streaming.ingest import LineIngestion
 from evenmeans.streaming.learning import FairUpdateFeed, OnlineFairKMeans
 from evenmeans.streaming.monitors import DailyCostMonitor, DriftMonitor
 
+# The monitors' state has a row per date and label or cluster, however many points there are.
+STATE_PARTITIONS = 4
+
 
 def _replay_pickups(
     spark: SparkSession,
     data_dir: str,
     start_job: Callable[[DataFrame], StreamingQuery],
     deliveries: int = runner.DELIVERIES,
+    state_partitions: int | None = None,
 ) -> None:
     """Feed the pickups to a job as points, in the order in which they were received."""
     pickups = read_table(spark, data_dir, "pickups")
@@ -40,6 +44,7 @@ def _replay_pickups(
             inbox,
             lambda stream: start_job(inputs.as_pickup_points(stream)),
             deliveries,
+            state_partitions,
         )
 
 
@@ -87,7 +92,7 @@ def stream_daily_group_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the depots served each label on each date, late pickups included."""
     depots = inputs.center_set(spark, data_dir, "depots")
     job = DailyCostMonitor(new_folder(spark, "stream-costs"), depots, "picked_at")
-    _replay_pickups(spark, data_dir, job.start)
+    _replay_pickups(spark, data_dir, job.start, state_partitions=STATE_PARTITIONS)
     return job.read(spark).withColumnRenamed("date", "pickup_date")
 
 
@@ -104,7 +109,7 @@ def stream_center_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each depot lies from the mean of its pickups, in sliding windows of three days."""
     depots = inputs.center_set(spark, data_dir, "depots")
     job = DriftMonitor(new_folder(spark, "stream-drift"), depots, "picked_at")
-    _replay_pickups(spark, data_dir, job.start)
+    _replay_pickups(spark, data_dir, job.start, state_partitions=STATE_PARTITIONS)
     return job.read(spark)
 
 

@@ -10,13 +10,17 @@ from evenmeans.sources.small import collect_small
 from evenmeans.streaming.runner import Trigger, start_query
 from evenmeans.streaming.sinks import OutputTable
 
+# The ids of a batch are broadcast up to this many rows.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 class AssignmentFeed:
     """Appends each point's nearest center to a table exactly once, however often it is delivered.
 
     A copy may come arbitrarily late, so no watermark could retire its id from a state store. The
-    table itself is the memory instead. It is partitioned by the date of `time_column`, on which
-    copies must agree, and a batch is checked only against the dates that it contains.
+    table itself is the memory instead. It is partitioned by the date of `time_column`, on whose
+    value copies must agree. A batch looks only at its own dates, skips the stored files outside its
+    ranges of times and ids, and picks out the ids that it repeats before anything is shuffled.
     """
 
     def __init__(self, folder: str, centers: CentersLike, id_column: str, time_column: str):
@@ -25,29 +29,43 @@ class AssignmentFeed:
         self._table = OutputTable(
             f"{folder}/assignments",
             f"{id_column} bigint, grp string, cluster_no int, dist double, "
-            "day string, batch_id bigint",
+            "time timestamp_ntz, day string, batch_id bigint",
         )
 
     def start(self, points: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        day = F.coalesce(F.col(self._time).cast("date").cast("string"), F.lit("undated"))
-        rows = assign_nearest(points, self._centers).select(
-            F.col(self._id).cast("bigint"), "grp", "cluster_no", "dist", day.alias("day")
-        )
+        time = F.col(self._time).cast("timestamp_ntz")
+        day = F.coalesce(time.cast("date").cast("string"), F.lit("undated"))
+        columns = F.col(self._id).cast("bigint"), "grp", "cluster_no", "dist"
+        assigned = assign_nearest(points, self._centers)
+        rows = assigned.select(*columns, time.alias("time"), day.alias("day"))
         return start_query(rows, self._append_new, self._folder, trigger)
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            days = collect_small(batch.select("day").distinct(), "dates in one batch")
-            stored = self._table.read(batch.sparkSession, [f"day={row.day}" for row in days])
-            # What an earlier attempt at this batch wrote is about to be replaced, so it is ignored.
-            earlier = stored.where(F.col("batch_id") < batch_id)
-            new = batch.dropDuplicates([self._id]).join(earlier, self._id, "left_anti")
+            distinct = batch.dropDuplicates([self._id])
+            new = distinct.join(self._repeated_ids(batch, batch_id), self._id, "left_anti")
             numbered = new.withColumn("batch_id", F.lit(batch_id))
             self._table.replace_partitions(numbered, "day", "batch_id")
         finally:
             batch.unpersist()
 
+    def _repeated_ids(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The ids in a batch that earlier batches have stored."""
+        days = collect_small(batch.groupBy("day").count(), "dates in one batch")
+        number, time = F.col(self._id), F.col("time")
+        ends = F.min(number), F.max(number), F.min(time).cast("string"), F.max(time).cast("string")
+        lowest, highest, *times = batch.agg(*ends).first()
+        in_time = time.between(*(F.lit(end).cast("timestamp_ntz") for end in times)) | time.isNull()
+        stored = self._table.read(batch.sparkSession, [f"day={day}" for day, _ in days])
+        # What an earlier attempt at this batch wrote is about to be replaced, so it is ignored.
+        earlier = stored.where(F.col("batch_id") < batch_id)
+        candidates = earlier.where(in_time & number.between(lowest, highest)).select(number)
+        ids = batch.select(number)
+        if sum(count for _, count in days) <= MAX_BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        return candidates.join(ids, self._id, "left_semi")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The id, `grp`, `cluster_no` and `dist` of every point so far."""
-        return self._table.read(spark).drop("day", "batch_id")
+        return self._table.read(spark).drop("time", "day", "batch_id")

@@ -5,64 +5,27 @@ from dataclasses import asdict, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenmeans.functions import placement
 from evenmeans.functions.moments import Moments
-from evenmeans.operators.assign import assign_nearest
 from evenmeans.operators.blocks import PointBlocks
-from evenmeans.operators.lloyd import Scoped, measure, pool_rows
+from evenmeans.operators.lloyd import Scoped, measure
 from evenmeans.operators.points import GROUPS, filter_group
-from evenmeans.operators.stats import group_slot, moment_columns
 from evenmeans.sources.centers import CentersLike, as_centers
 from evenmeans.sources.models import Model, ModelHistory
-from evenmeans.streaming.runner import Trigger, start_query, start_totals
+from evenmeans.streaming.runner import Trigger, start_query
 
+# The models of this many latest batches are kept.
+KEPT_MODELS = 8
 
-class _ModelStream:
-    """A job that saves a model after each batch, with the batch's number as its version."""
 
-    def __init__(self, folder: str, centers: CentersLike, groups: Sequence[str] = GROUPS):
-        self._folder, self._centers, self._groups = folder, as_centers(centers), groups
-        self._initial = Model(self._centers, details={"gamma": 0.5})
-
-    def history(self, spark: SparkSession) -> ModelHistory:
-        return ModelHistory(spark, f"{self._folder}/models")
-
-    def model(self, spark: SparkSession) -> Model:
-        """The newest saved model, with `gamma` among its details; at first, the given centers."""
-        return self.history(spark).latest() or self._initial
-
-
-class FairUpdateFeed(_ModelStream):
-    """Keeps ready the fair update of the deployed centers over all points received so far.
-
-    Points are always assigned to the deployed centers, so the result ignores their order.
-    """
-
-    def start(self, points: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        cell = F.col("cluster_no") * (len(self._groups) + 1) + group_slot(self._groups)
-        moments = (
-            assign_nearest(filter_group(points, *self._groups), self._centers)
-            .groupBy(cell.alias("cell"))
-            .agg(*moment_columns(self._centers.shape[1]))
-        )
-        return start_totals(moments, self._publish, self._folder, trigger)
-
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        (k, dims), slots = self._centers.shape, len(self._groups) + 1
-        moments = pool_rows(rows.toArrow(), k * slots, dims).reshape(k, slots)
-        centers, gamma = placement.fair(moments, self._centers)
-        self.history(rows.sparkSession).save(Model(centers, batch_id, {"gamma": float(gamma)}))
-
-
-class OnlineFairKMeans(_ModelStream):
+class OnlineFairKMeans:
     """Moves the centers after every batch, while the weight of earlier points fades.
 
     A batch is assigned to the current centers, and its moments are added to `decay` times the
-    remembered ones: 0 forgets all but the newest batch, and 1 forgets nothing. The model saves the
-    remembered `weight`, `mean` and `scatter` per cluster and group under `moments`.
+    remembered ones: 0 forgets all but the newest batch, and 1 forgets nothing. Each batch saves a
+    model under its number, with `gamma` and the remembered `moments` among its details.
     """
 
     def __init__(
@@ -70,8 +33,15 @@ class OnlineFairKMeans(_ModelStream):
     ):
         if not 0 <= decay <= 1:
             raise ValueError("decay must lie between 0 and 1")
-        super().__init__(folder, start, groups)
-        self._decay = decay
+        self._folder, self._decay, self._groups = folder, decay, groups
+        self._initial = Model(as_centers(start), details={"gamma": 0.5})
+
+    def history(self, spark: SparkSession) -> ModelHistory:
+        return ModelHistory(spark, f"{self._folder}/models", KEPT_MODELS)
+
+    def model(self, spark: SparkSession) -> Model:
+        """The newest saved model; at first, the given centers."""
+        return self.history(spark).latest() or self._initial
 
     def start(self, points: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         members = filter_group(points, *self._groups).select("features", "grp")
@@ -81,16 +51,34 @@ class OnlineFairKMeans(_ModelStream):
         """Learn from one batch. A repeated batch starts from the same model as the first time."""
         history = self.history(points.sparkSession)
         previous = history.load(batch_id - 1) if batch_id > 0 else self._initial
-        (moments,) = measure(PointBlocks.of(points), [Scoped(previous.centers)], self._groups)
+        deployed = self._deployed(previous)
+        (moments,) = measure(PointBlocks.of(points), [Scoped(deployed)], self._groups)
         if not moments.weight.any():
             history.save(replace(previous, version=batch_id))
             return
         if saved := previous.details.get("moments"):
             remembered = Moments(**{name: np.array(values) for name, values in saved.items()})
             moments = remembered.faded(self._decay) + moments
-        centers, gamma = placement.fair(moments, previous.centers)
+        centers, gamma = placement.fair(moments, deployed)
         details = {
             "gamma": float(gamma),
             "moments": {name: values.tolist() for name, values in asdict(moments).items()},
         }
         history.save(Model(centers, batch_id, details))
+
+    def _deployed(self, previous: Model) -> np.ndarray:
+        """The centers that the next batch is assigned to."""
+        return previous.centers
+
+
+class FairUpdateFeed(OnlineFairKMeans):
+    """Keeps ready the fair update of the deployed centers over all points received so far.
+
+    Points are always assigned to the deployed centers, so the result ignores their order.
+    """
+
+    def __init__(self, folder: str, centers: CentersLike, groups: Sequence[str] = GROUPS):
+        super().__init__(folder, centers, decay=1.0, groups=groups)
+
+    def _deployed(self, previous: Model) -> np.ndarray:
+        return self._initial.centers

@@ -1,7 +1,8 @@
 """Watching deployed centers over time.
 
 Rows count on the date of their event however late they arrive, so there is no watermark. The state
-holds one row per date and label or cluster, and does not grow with the number of points.
+holds one row per date and label or cluster, and does not grow with the number of points. A batch
+reads and rewrites only the dates that it changes. See `runner.session_for_state` for its partitions.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from evenmeans.functions.vectors import per_dimension, squared_distance
 from evenmeans.operators.assign import assign_nearest
 from evenmeans.operators.points import GROUPS, count_columns
 from evenmeans.sources.centers import CentersLike, as_centers, centers_frame
-from evenmeans.streaming.runner import Trigger, start_totals
+from evenmeans.streaming.runner import Trigger, start_query
 from evenmeans.streaming.sinks import OutputTable
 
 
@@ -33,11 +34,12 @@ class DailyCostMonitor:
             .groupBy(F.col(self._time).cast("date").alias("date"), "grp")
             .agg(F.count("*").alias("n"), F.avg("cost").alias("cost"))
         )
-        return start_totals(totals, self._publish, self._folder, trigger)
+        return start_query(totals, self._publish, self._folder, trigger, mode="update")
 
-    def _publish(self, totals: DataFrame, _batch_id: int) -> None:
+    def _publish(self, totals: DataFrame, batch_id: int) -> None:
         phi = F.max("cost").over(Window.partitionBy("date"))
-        self._table.revise(totals.withColumn("phi", phi), "date", ["date", "grp", "n"])
+        keys = ["date", "grp"]
+        self._table.revise(totals, batch_id, keys, lambda rows: rows.withColumn("phi", phi))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Per `date` and `grp`: `n`, the mean `cost`, and `phi`, the date's largest cost."""
@@ -71,9 +73,9 @@ class DriftMonitor:
             .groupBy(F.window(local_time, f"{self._window_days} days", "1 day"), "cluster_no")
             .agg(*count_columns(self._groups), mean.alias("mean"))
         )
-        return start_totals(totals, self._publish, self._folder, trigger)
+        return start_query(totals, self._publish, self._folder, trigger, mode="update")
 
-    def _publish(self, totals: DataFrame, _batch_id: int) -> None:
+    def _publish(self, totals: DataFrame, batch_id: int) -> None:
         centers = centers_frame(totals.sparkSession, self._centers)
         drift = F.sqrt(squared_distance("mean", "center", self._centers.shape[1]))
         windows = totals.join(F.broadcast(centers), "cluster_no").select(
@@ -84,7 +86,7 @@ class DriftMonitor:
             "n_b",
             drift.alias("drift"),
         )
-        self._table.revise(windows, "window_start", ["window_start", "cluster_no", "n"])
+        self._table.revise(windows, batch_id, ["window_start", "cluster_no"])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Per `window_start` and `cluster_no`: `n`, `n_a`, `n_b` and the `drift`."""

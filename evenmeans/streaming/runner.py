@@ -1,10 +1,9 @@
 """Starting streaming jobs, and feeding them a stored table as if it were arriving."""
 
-import threading
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +14,6 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 DELIVERIES = 3
 
-_changing_settings = threading.Lock()
-
 
 def start_query(
     rows: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger, mode: str = "append"
@@ -31,23 +28,19 @@ def start_query(
     )
 
 
-def start_totals(
-    totals: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger
-) -> StreamingQuery:
-    """`start_query` for an aggregate with few keys, all of which `handle` gets after each batch.
+def session_for_state(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A copy of a session whose streams keep their state in so many partitions.
 
-    Every state partition costs a file per batch, so there are no more of them than cores.
+    Every state partition costs a file per batch, so totals with few keys want few. A stream takes
+    the number from the session that reads it when it first starts, and keeps it for good.
     """
-    settings, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
-    cores = totals.sparkSession.sparkContext.defaultParallelism
-    # A query copies the session's settings as it starts, so the change is undone straight away.
-    with _changing_settings:
-        usual = settings.get(name)
-        settings.set(name, min(int(usual), cores))
-        try:
-            return start_query(totals, handle, folder, trigger, mode="complete")
-        finally:
-            settings.set(name, usual)
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
 
 
 def scattered(*identity: str) -> Column:
@@ -83,9 +76,13 @@ def replay_table(
     inbox: str,
     start_job: Callable[[DataFrame], StreamingQuery],
     deliveries: int = DELIVERIES,
+    state_partitions: int | None = None,
 ) -> None:
     """`replay` through a folder of Parquet files, which `start_job` receives as a stream."""
-    reader = rows.sparkSession.readStream.schema(rows.schema)
+    spark = rows.sparkSession
+    if state_partitions is not None:
+        spark = session_for_state(spark, state_partitions)
+    reader = spark.readStream.schema(rows.schema)
     replay(
         rows,
         delivery_no,

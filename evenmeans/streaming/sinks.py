@@ -1,14 +1,14 @@
 """Parquet tables that a streaming batch can write to more than once with the same outcome."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenmeans.sources import folders
-from evenmeans.sources.small import small_frame
+from evenmeans.sources.small import collect_small, small_frame
 
 
 @dataclass(frozen=True)
@@ -37,12 +37,33 @@ class OutputTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.path)
 
-    def revise(self, totals: DataFrame, partition: str, compare_by: Sequence[str]) -> None:
-        """Make the table equal `totals` by rewriting only the partitions in which they differ.
+    def revise(
+        self,
+        updates: DataFrame,
+        batch_id: int,
+        keys: Sequence[str],
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge rows by `keys`, reading and rewriting only the partitions that they fall in.
 
-        Comparing with what is stored also repairs a partition that an interrupted write has lost.
+        The first key, a date, partitions the table. `complete` adds the columns that depend on all
+        rows of a partition. The new partitions are staged before any old one is replaced, so that
+        a batch that dies in between can be repeated without losing the rows it did not update.
         """
-        stored = self.read(totals.sparkSession).select(*compare_by, F.lit(True).alias("stored"))
-        differs = F.bool_or(F.col("stored").isNull()).over(Window.partitionBy(partition))
-        compared = totals.join(stored, list(compare_by), "left").withColumn("differs", differs)
-        self.replace_partitions(compared.where("differs").select(*totals.columns), partition)
+        spark, partition = updates.sparkSession, keys[0]
+        staged, receipt = f"{self.path}-staged/rows", f"{self.path}-staged/batch_id"
+        updates.persist()
+        try:
+            values = updates.select(F.col(partition).cast("string")).distinct()
+            touched = [f"{partition}={row[0]}" for row in collect_small(values, "dates in a batch")]
+            if not touched:
+                return
+            staged_id = folders.exists(spark, receipt) and folders.read_small_file(spark, receipt)
+            if staged_id != str(batch_id):
+                stored = self.read(spark, touched).select(*updates.columns)
+                merged = stored.join(updates, list(keys), "left_anti").unionByName(updates)
+                complete(merged.repartition(partition)).write.mode("overwrite").parquet(staged)
+                folders.write_small_file(spark, receipt, str(batch_id))
+        finally:
+            updates.unpersist()
+        self.replace_partitions(spark.read.schema(self.schema).parquet(staged), partition)

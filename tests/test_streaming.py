@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from evenmeans import fair_centers
 from evenmeans.sources import text
 from evenmeans.sources.models import ModelHistory
 from evenmeans.sources.small import small_frame
@@ -13,9 +14,10 @@ from evenmeans.streaming.assign import AssignmentFeed
 from evenmeans.streaming.ingest import LineIngestion
 from evenmeans.streaming.learning import FairUpdateFeed, OnlineFairKMeans
 from evenmeans.streaming.monitors import DailyCostMonitor, DriftMonitor
+from evenmeans.streaming.runner import session_for_state
 from evenmeans.streaming.sinks import OutputTable
 from tests import brute_force
-from tests.helpers import assert_same_rows, clumps
+from tests.helpers import assert_same_rows, clumps, frame_of, physical_plan
 
 SCHEMA = "id bigint, seen_at timestamp_ntz, features array<double>, grp string"
 CENTERS = [[0.0], [10.0]]
@@ -110,13 +112,73 @@ def test_an_update_is_published_after_each_batch_from_bounded_state(spark, tmp_p
     points, labels = clumps(31)
     job, settings = FairUpdateFeed(str(tmp_path / "job"), points[:4]), dict(spark.conf.getAll)
     for begin, end in ((0, 200), (200, 600)):
-        query = deliver(job, as_rows(points[begin:end], labels[begin:end]))
+        deliver(job, as_rows(points[begin:end], labels[begin:end]))
         expected = brute_force.fair_fit(points[:end], labels[:end], points[:4], 1)
         np.testing.assert_allclose(job.model(spark).centers, expected, atol=1e-10)
-        assert query.lastProgress.stateOperators[0].numRowsTotal <= 8
+        assert np.count_nonzero(job.model(spark).details["moments"]["weight"]) <= 8
     assert dict(spark.conf.getAll) == settings
 
 
+@pytest.mark.parametrize("cuts", [[], [7, 1500]], ids=["one batch", "three batches"])
+@pytest.mark.parametrize("gap", [0.0, 0.602], ids=["one position", "mirrored"])
+def test_tied_costs_leave_gamma_where_the_batch_update_does(spark, tmp_path, deliver, gap, cuts):
+    labels = np.array(list("AAB" * 1000))
+    points, centers = (2_500_000.123 + gap * (labels == "B"))[:, None], [[2_500_003.0]]
+    job = FairUpdateFeed(str(tmp_path / "job"), centers)
+    for rows in np.split(np.arange(len(points)), cuts):
+        deliver(job, as_rows(points[rows], labels[rows]))
+    batch_gamma = fair_centers(frame_of(spark, points, labels), centers).first().gamma
+    assert job.model(spark).details["gamma"] == batch_gamma == 0.5
+
+
+def test_a_batch_reads_only_its_dates_and_survives_losing_one(spark, tmp_path, deliver, monkeypatch):
+    job, table = DailyCostMonitor(str(tmp_path / "job"), CENTERS, "seen_at"), tmp_path / "job/costs"
+    days = [datetime(2024, 1, number) for number in (1, 2, 3)]
+    deliver(job, [(0, day, [1.0], label) for day in days for label in "AB"])
+    read, asked_for = OutputTable.read, []
+
+    def noting(self, session, partitions=None):
+        asked_for.append(partitions)
+        return read(self, session, partitions)
+
+    def dying_halfway(*_):
+        (table / "date=2024-01-02").rename(tmp_path / "lost")
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(OutputTable, "read", noting)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(OutputTable, "replace_partitions", dying_halfway)
+        deliver(job, [(1, days[1], [3.0], "B")])
+    query = deliver(job)
+
+    assert asked_for == [["date=2024-01-02"]]
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    revised = [(days[1].date(), "A", 1, 1.0, 5.0), (days[1].date(), "B", 2, 5.0, 5.0)]
+    assert_same_rows(job.read(spark).where("day(date) = 2").collect(), revised)
+
+
+def test_state_partitions_are_set_in_a_copy_of_the_session(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        before = dict(spark.conf.getAll)
+        copied = dict(session_for_state(spark, 3).conf.getAll)
+        assert dict(spark.conf.getAll) == before
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    assert copied == before | {"spark.sql.shuffle.partitions": "3"}
+
+
+def test_stored_assignments_are_cut_to_the_batch_before_any_shuffle(spark, tmp_path, deliver):
+    job = AssignmentFeed(str(tmp_path / "job"), CENTERS, "id", "seen_at")
+    deliver(job, [(hour, datetime(2024, 1, 1, hour), [1.0], "A") for hour in range(9)])
+    rows = [(hour, datetime(2024, 1, 1, hour), "2024-01-01") for hour in (8, 9)]
+    batch = small_frame(spark, rows, "id bigint, time timestamp_ntz, day string")
+    repeated = job._repeated_ids(batch, 1)
+    assert repeated.collect() == [(8,)]
+    plan = physical_plan(repeated)
+    assert "GreaterThanOrEqual(time," in plan and "hashpartitioning" not in plan
+
+
 def test_online_centers_fade_old_points_and_count_a_repeated_batch_once(
     spark, tmp_path, deliver, monkeypatch
 ):
