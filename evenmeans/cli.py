@@ -39,9 +39,8 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.start and len(start) != args.K:
         raise ValueError(f"{args.start} has {len(start)} centers, not {args.K}")
     options = {"dims": args.dims, "output": args.output, "groups": args.groups, "seed": args.seed}
-    found = compare.compare_files(
-        spark, args.path, args.L, start, args.M, time_apart=True, **options
-    )
+    options |= {"time_apart": True, "on_malformed": "fail" if args.strict else "quarantine"}
+    found = compare.compare_files(spark, args.path, args.L, start, args.M, **options)
     print(found.report, end="")
 
 
@@ -53,7 +52,7 @@ def _scaling(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit fair centers and save them as a model."""
-    points = read_points(spark, args.path, args.dims)
+    points = read_points(spark, args.path, args.dims, with_ids=True)
     options = {"groups": args.groups, "seed": args.seed}
     model = deploy.train_model(points, args.K, args.M, args.model, **options)
     print(f"Saved {len(model.centers)} centers to {args.model}")
@@ -123,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     comparing = command("compare", _compare, "path", "L", "K", "M", "--dims", "--seed", "--groups")
     comparing.add_argument("--start", help="model to start from instead of random centers")
     comparing.add_argument("--output", help="folder for the models, report and quarantine")
+    comparing.add_argument("--strict", action="store_true", help="stop at a malformed line")
 
     scaling = command("scaling", _scaling, "path", "L", "K", "M", "--dims", "--seed")
     scaling.add_argument("--workers", type=_at_least(1), nargs="+", default=compare.WORKER_COUNTS)

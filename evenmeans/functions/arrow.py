@@ -1,4 +1,6 @@
-"""Conversions between Arrow list columns and NumPy matrices."""
+"""Inside tasks: Arrow list columns as NumPy matrices, and batches reduced by key."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,3 +30,30 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     rows, dims = matrix.shape
     offsets = np.arange(rows + 1, dtype=np.int32) * dims
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), pa.float64()))
+
+
+def key_numbers(rows: pa.RecordBatch, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct keys: the first row of each key, and the number of each row's key."""
+    combined = np.zeros(rows.num_rows, np.int64)
+    for key in keys:
+        encoded = rows[key].dictionary_encode(null_encoding="encode")
+        combined = combined * len(encoded.dictionary) + encoded.indices.to_numpy()
+    return np.unique(combined, return_index=True, return_inverse=True)[1:]
+
+
+def reduced(
+    batches: Iterable[pa.RecordBatch], reduce: Callable[[pa.RecordBatch], pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's batches, reduced as they come by a function that can also take its own results.
+
+    It runs whenever as many rows wait as it kept, so the work stays linear however much it keeps.
+    """
+    held, kept, waiting = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        waiting += batch.num_rows
+        if waiting > kept:
+            held = [reduce(pa.concat_batches(held))]
+            kept, waiting = held[0].num_rows, 0
+    if kept:
+        yield reduce(pa.concat_batches(held)) if waiting else held[0]

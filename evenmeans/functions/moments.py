@@ -72,7 +72,7 @@ class Moments:
         mean = self.mean + share[..., None] * gap
         return Moments(weight, mean, self.scatter + other.scatter + between)
 
-    def __getitem__(self, cells: slice) -> "Moments":
+    def __getitem__(self, cells: slice | tuple[np.ndarray, ...]) -> "Moments":
         return Moments(self.weight[cells], self.mean[cells], self.scatter[cells])
 
     def reshape(self, *shape: int) -> "Moments":

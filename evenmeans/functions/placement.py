@@ -7,6 +7,7 @@ groups come first, and the last slot holds all other labels. Leading axes are in
 The fair rules follow Ghadiri, Samadi and Vempala, "Socially Fair k-Means Clustering", 2021.
 """
 
+import warnings
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -30,6 +31,10 @@ class Placement(NamedTuple):
     gamma: np.ndarray | float | None = None
 
 
+class ConvergenceWarning(RuntimeWarning):
+    """A search ran out of steps before it had proved its result near enough to the best."""
+
+
 Rule = Callable[[Moments, np.ndarray], Placement]
 
 
@@ -100,25 +105,49 @@ def leaning(gamma: float) -> Rule:
 
 
 def minimax(moments: Moments, previous: np.ndarray) -> Placement:
-    """Minimize the largest cost among any number of groups, for a single model.
+    """Minimize the largest cost among any number of groups, for a single model."""
+    cells = np.nonzero(moments.weight[:, :-1])
+    return Placement(minimax_centers(*cells, moments[cells], previous))
+
+
+def minimax_centers(
+    clusters: np.ndarray, groups: np.ndarray, cells: Moments, previous: np.ndarray
+) -> np.ndarray:
+    """`minimax` from the occupied cells alone, each with the numbers of its cluster and group.
 
     The emphasis-weighted mean cost is a lower bound on the best possible largest cost. Emphasis
     moves multiplicatively towards the costlier groups until that bound and the largest cost meet.
+    If they have not met after `MINIMAX_STEPS`, a `ConvergenceWarning` gives the gap.
     """
-    clusters = FixedClusters(moments)
-    present = clusters.group_sizes > 0
-    present[-1] = False
-    if not present.any():
-        return Placement(previous)
-    emphasis = present / present.sum()
-    costs = clusters.costs(emphasis) * present
-    best, best_worst, pace = emphasis, costs.max(), 1.0
-    for _ in range(MINIMAX_STEPS):
-        if best_worst - emphasis @ costs <= MINIMAX_GAP * best_worst:
+    if not len(clusters):
+        return previous
+    used, clusters = np.unique(clusters, return_inverse=True)
+    groups = np.unique(groups, return_inverse=True)[1]
+    sizes = np.bincount(groups, cells.weight)
+    shares, fixed_costs = cells.weight / sizes[groups], np.bincount(groups, cells.scatter) / sizes
+    bases = Moments.of(cells.mean, clusters, len(used), cells.weight).mean
+    offsets = cells.mean - bases[clusters]
+
+    def shifts(emphasis: np.ndarray) -> np.ndarray:
+        mass = shares * emphasis[groups]
+        pulls = [np.bincount(clusters, mass * column) for column in offsets.T]
+        return (pulls / np.bincount(clusters, mass)).T
+
+    def costs_at(emphasis: np.ndarray) -> np.ndarray:
+        gaps = np.square(offsets - shifts(emphasis)[clusters]).sum(axis=1)
+        return fixed_costs + np.bincount(groups, shares * gaps)
+
+    emphasis = np.full(len(sizes), 1 / len(sizes))
+    costs = costs_at(emphasis)
+    best, best_worst, pace, steps = emphasis, costs.max(), 1.0, 0
+    while (gap := best_worst - emphasis @ costs) > MINIMAX_GAP * best_worst:
+        if (steps := steps + 1) > MINIMAX_STEPS:
+            message = f"the largest cost may be {gap / best_worst:.3%} above the lowest possible"
+            warnings.warn(message, ConvergenceWarning, stacklevel=2)
             break
         trial = emphasis * np.exp(pace * (costs / costs.max() - 1))
-        trial = np.maximum(trial / trial.sum(), 1e-15) * present
-        trial_costs = clusters.costs(trial) * present
+        trial = np.maximum(trial / trial.sum(), 1e-15)
+        trial_costs = costs_at(trial)
         if trial_costs.max() < best_worst:
             best, best_worst = trial, trial_costs.max()
         # The costs are the slope of the bound: a step that ends uphill has not overshot.
@@ -126,4 +155,6 @@ def minimax(moments: Moments, previous: np.ndarray) -> Placement:
             emphasis, costs, pace = trial, trial_costs, pace * 1.5
         else:
             pace /= 2
-    return Placement(clusters.centers(best, previous))
+    centers = previous.copy()
+    centers[used] = bases + shifts(best)
+    return centers

@@ -3,16 +3,20 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenmeans.functions.arrow import key_numbers, reduced, to_matrix
 from evenmeans.functions.moments import ratio
-from evenmeans.functions.nearest import FullSearch, search_for, squared_distances
+from evenmeans.functions.nearest import FullSearch, nearest_costs, search_for, squared_distances
 from evenmeans.operators.assign import assign_nearest, with_vector_columns
 from evenmeans.operators.blocks import PointBlocks
 from evenmeans.operators.lloyd import Scoped, measure
 from evenmeans.operators.points import GROUPS, filter_group
 from evenmeans.sources.centers import CentersLike, as_centers
+from evenmeans.sources.folders import checkpoint
 
 # What `subgroup_costs` shows for an attribute that a breakdown does not use.
 ANY_VALUE = "*"
@@ -66,38 +70,74 @@ def subgroup_costs(points: DataFrame, centers: CentersLike, first: str, second:
         F.when(F.col("breakdown").isin("both", name), F.col(name)).otherwise(ANY_VALUE).alias(name)
         for name in (first, second)
     ]
-    phi = F.max("cost").over(Window.partitionBy("breakdown"))
-    return subgroups.select("breakdown", *shown, "n", "cost", phi.alias("phi"))
+    subgroups = checkpoint(subgroups.select("breakdown", *shown, "n", "cost"))
+    # There are four breakdowns.
+    worst = F.broadcast(subgroups.groupBy("breakdown").agg(F.max("cost").alias("phi")))
+    return subgroups.join(worst, "breakdown")
+
+
+def _leading_points(
+    points: DataFrame,
+    centers: CentersLike,
+    keys: Sequence[str],
+    top: int,
+    direction: str,
+    id_column: str,
+) -> DataFrame:
+    """Each key's first `top` points by distance and then id, from one search.
+
+    The first of them carries the count `n` and the `total` cost of all the key's points, and the
+    others carry zeros. Tasks hold and shuffle only such leaders, so no key's points meet in one.
+    """
+    centers = as_centers(centers)
+    search, dims = search_for(centers), centers.shape[1]
+
+    def assigned(batch: pa.RecordBatch) -> pa.RecordBatch:
+        clusters, costs = nearest_costs(search, to_matrix(batch["features"], dims))
+        found = {"cluster_no": clusters.astype(np.int32), "dist": np.sqrt(costs)}
+        totals = {"n": np.ones(len(costs), np.int64), "total": costs}
+        return pa.record_batch({"id": batch["id"], "grp": batch["grp"], **found, **totals})
+
+    def leaders(rows: pa.RecordBatch) -> pa.RecordBatch:
+        _, owners = key_numbers(rows, keys)
+        ranking = [("owner", "ascending"), ("dist", direction), ("id", "ascending")]
+        order = pc.sort_indices(rows.append_column("owner", pa.array(owners)), ranking).to_numpy()
+        places = np.arange(len(order)) - np.searchsorted(owners[order], owners[order])
+        chosen, is_first = order[places < top], places[places < top] == 0
+        kept = rows.drop_columns(["n", "total"]).take(chosen)
+        for name in ("n", "total"):
+            sums = np.where(is_first, np.bincount(owners, rows[name].to_numpy())[owners[chosen]], 0)
+            kept = kept.append_column(name, pa.array(sums).cast(rows[name].type))
+        return kept
+
+    rows = points.select(F.col(id_column).alias("id"), "grp", "features")
+    schema = f"id {rows.dtypes[0][1]}, grp string, cluster_no int, dist double, n long, total double"
+    return (
+        rows.mapInArrow(lambda batches: reduced(map(assigned, batches), leaders), schema)
+        .repartition(*keys)
+        .mapInArrow(lambda batches: reduced(batches, leaders), schema)
+        .withColumnRenamed("id", id_column)
+    )
 
 
 def worst_served_points(
     points: DataFrame, centers: CentersLike, top: int = 20, id_column: str = "point_id"
 ) -> DataFrame:
-    """Each label's `top` points farthest from any center, by `place`, with their `cost_share`.
-
-    Spark cuts every task's rows to the top ones before it shuffles by label.
-    """
-    assigned = assign_nearest(points, centers)
-    place = F.row_number().over(Window.partitionBy("grp").orderBy(F.desc("dist"), id_column))
-    worst = assigned.withColumn("place", place).where(F.col("place") <= top)
-    totals = assigned.groupBy("grp").agg(F.sum("cost").alias("total"))
-    share = F.try_divide("cost", "total").alias("cost_share")
-    return worst.join(totals, "grp").select("grp", "place", id_column, "cluster_no", "dist", share)
+    """Each label's `top` points farthest from any center, by `place`, with their `cost_share`."""
+    worst = _leading_points(points, centers, ["grp"], top, "descending", id_column)
+    label = Window.partitionBy("grp")
+    place = F.row_number().over(label.orderBy(F.desc("dist"), id_column)).alias("place")
+    share = F.try_divide(F.pow("dist", 2), F.sum("total").over(label)).alias("cost_share")
+    return worst.select("grp", place, id_column, "cluster_no", "dist", share)
 
 
 def cluster_representatives(
     points: DataFrame, centers: CentersLike, id_column: str = "point_id"
 ) -> DataFrame:
     """Per cluster and label: `n`, its `share` of the cluster, and its point nearest the center."""
-    cells = (
-        assign_nearest(points, centers)
-        .groupBy("cluster_no", "grp")
-        .agg(F.count("*").alias("n"), F.min(F.struct("dist", id_column)).alias("closest"))
-    )
+    cells = _leading_points(points, centers, ["cluster_no", "grp"], 1, "ascending", id_column)
     share = F.col("n") / F.sum("n").over(Window.partitionBy("cluster_no"))
-    return cells.select(
-        "cluster_no", "grp", "n", share.alias("share"), f"closest.{id_column}", "closest.dist"
-    )
+    return cells.select("cluster_no", "grp", "n", share.alias("share"), id_column, "dist")
 
 
 def coverage_by_radius(

@@ -7,21 +7,26 @@ cached with one row per block, so that no pass pays again for converting single
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from evenmeans.functions.arrow import to_matrix
 
-# Coordinates that keep a task busy for long enough to be worth starting (64 MB).
-VALUES_PER_TASK = 8_000_000
-
-_PACKED_SCHEMA = (
-    "part int, size bigint, dims int, points binary, labels array<string>, label_codes binary, "
-    "weights binary, keys binary"
+_PACKED = pa.schema(
+    {
+        "part": pa.int32(),
+        "dims": pa.int32(),
+        "points": pa.binary(),
+        "labels": pa.list_(pa.string()),
+        "label_codes": pa.binary(),
+        "weights": pa.binary(),
+        "keys": pa.binary(),
+        "aside": pa.list_(pa.string()),
+    }
 )
 
 
@@ -48,6 +53,10 @@ class Block:
 
 
 def _blocks_from_rows(batch: pa.RecordBatch) -> Iterator[Block]:
+    if "aside" in batch.column_names:
+        batch = batch.filter(batch["aside"].is_null())
+    if not batch.num_rows:
+        return
     parts = batch["part"].to_numpy() if "part" in batch.column_names else 0
     present = np.unique(parts)
     for part in present:
@@ -64,23 +73,26 @@ def _blocks_from_rows(batch: pa.RecordBatch) -> Iterator[Block]:
         yield Block(int(part), points, labels.dictionary.to_pylist(), codes, weights, keys)
 
 
-def _pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-    def raw(values: np.ndarray | None) -> pa.Array:
-        return pa.array([None if values is None else values.tobytes(order="F")], pa.binary())
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def raw(values: np.ndarray | None) -> bytes | None:
+        return None if values is None else values.tobytes(order="F")
 
-    for block in blocks:
-        yield pa.record_batch(
+    for batch in batches:
+        rows = [
             {
-                "part": pa.array([block.part], pa.int32()),
-                "size": pa.array([len(block.points)], pa.int64()),
-                "dims": pa.array([block.points.shape[1]], pa.int32()),
+                "part": block.part,
+                "dims": block.points.shape[1],
                 "points": raw(block.points),
-                "labels": pa.array([block.labels], pa.list_(pa.string())),
+                "labels": block.labels,
                 "label_codes": raw(block.label_codes),
                 "weights": raw(block.weights),
                 "keys": raw(block.keys),
             }
-        )
+            for block in _blocks_from_rows(batch)
+        ]
+        if "aside" in batch.column_names and (notes := batch["aside"].drop_null().to_pylist()):
+            rows.append({"aside": notes})
+        yield pa.RecordBatch.from_pylist(rows, _PACKED)
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
@@ -101,11 +113,17 @@ def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
 
 @dataclass(frozen=True, eq=False)
 class PointBlocks:
-    """A DataFrame of points that tasks read block by block."""
+    """A DataFrame of points that tasks read block by block.
+
+    `tasks` is the most tasks that a pass has. It is known once the blocks are cached, and so is
+    `set_aside`, the `note` of each row that is not a point.
+    """
 
     frame: DataFrame
     decode: Callable[[pa.RecordBatch], Iterator[Block]]
-    max_tasks: int | None = None
+    has_keys: bool = False
+    tasks: int | None = None
+    set_aside: DataFrame | None = None
 
     @classmethod
     def of(
@@ -114,12 +132,14 @@ class PointBlocks:
         weight: str | None = None,
         part: Column | None = None,
         key: Column | None = None,
+        aside: str | None = None,
     ) -> "PointBlocks":
         """View points as blocks.
 
         `weight` names a column that says how many points a row stands for. `part` is a small
         integer, such as a fold, by which a model can be limited to some of the points. `key` is a
-        64-bit hash that identifies a point in random draws.
+        64-bit hash that identifies a point in random draws. `aside` names a column that is null for
+        points, and holds a note for the rows that passes must skip.
         """
         columns = []
         if part is not None:
@@ -128,7 +148,9 @@ class PointBlocks:
             columns.append(F.col(weight).cast("double").alias("weight"))
         if key is not None:
             columns.append(key.alias("key"))
-        return cls(points.select("features", "grp", *columns), _blocks_from_rows)
+        if aside is not None:
+            columns.append(F.col(aside).alias("aside"))
+        return cls(points.select("features", "grp", *columns), _blocks_from_rows, key is not None)
 
     def summarize(
         self, task: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]], schema: str
@@ -139,36 +161,24 @@ class PointBlocks:
         def over_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from task(block for batch in batches for block in decode(batch))
 
-        return self._task_input.mapInArrow(over_blocks, schema)
-
-    @cached_property
-    def _task_input(self) -> DataFrame:
-        return self.frame.coalesce(self.max_tasks) if self.max_tasks else self.frame
-
-    @cached_property
-    def tasks(self) -> int:
-        """The most tasks that one pass can have."""
-        return self.max_tasks or self.frame.rdd.getNumPartitions()
+        return self.frame.mapInArrow(over_blocks, schema)
 
     def in_tasks(self, tasks: int) -> "PointBlocks":
         """The same partitions, read by at most `tasks` tasks per pass."""
-        return replace(self, max_tasks=tasks)
+        return replace(self, frame=self.frame.coalesce(tasks), tasks=tasks)
 
     @contextmanager
-    def cached(self, eager: bool = False) -> Iterator["PointBlocks"]:
-        """Keep the blocks in memory or on disk for the length of a `with` block.
+    def cached(self) -> Iterator["PointBlocks"]:
+        """Read the points once, and keep their blocks for the length of a `with` block.
 
-        Unless `eager`, the first pass may be the one that fills the cache. The lineage stays, so
-        the blocks of a lost executor are rebuilt from the source. Where small partitions outnumber
-        the cores, a task reads several of them, as starting it would cost more than its work.
+        Every pass then has one task for each partition of the points. The lineage stays, so the
+        blocks of a lost executor are rebuilt from the source.
         """
-        packed = self.summarize(_pack, _PACKED_SCHEMA).persist()
+        packed = self.frame.mapInArrow(_pack, from_arrow_schema(_PACKED)).persist()
         try:
-            blocks = PointBlocks(packed, _unpack)
-            cores = packed.sparkSession.sparkContext.defaultParallelism
-            if eager or blocks.tasks > cores:
-                values = packed.agg(F.sum(F.col("size") * F.col("dims"))).first()[0] or 0
-                blocks = blocks.in_tasks(min(blocks.tasks, max(cores, values // VALUES_PER_TASK)))
-            yield blocks
+            last = packed.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0]
+            blocks = packed.where(F.col("aside").isNull()).drop("aside")
+            notes = packed.select(F.explode("aside").alias("note"))
+            yield PointBlocks(blocks, _unpack, self.has_keys, (last or 0) + 1, notes)
         finally:
             packed.unpersist()

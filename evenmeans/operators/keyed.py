@@ -1,8 +1,8 @@
 """A separate small fair model for each of very many keys, such as districts.
 
 Keys with few points are shuffled once, and a task fits many of them side by side. A key with more
-points than one task should hold stays spread out: its centers are joined to its points and its
-moments are aggregated by Spark in every iteration. Neither way collects anything.
+points than one task should hold stays spread out: its centers are joined to its points, and the
+tasks' moments are pooled in every iteration. Both ways use the same arithmetic and collect nothing.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenmeans.functions import placement
-from evenmeans.functions.arrow import to_matrix, to_vectors
+from evenmeans.functions.arrow import key_numbers, reduced, to_matrix, to_vectors
 from evenmeans.functions.moments import Moments, ratio
 from evenmeans.functions.nearest import squared_distances
 from evenmeans.functions.vectors import squared_distance
+from evenmeans.operators.cells import cell_moments
 from evenmeans.operators.joins import SummaryJoin
 from evenmeans.operators.lloyd import pool_rows
 from evenmeans.operators.points import GROUPS
-from evenmeans.operators.stats import group_slot, moment_columns
+from evenmeans.operators.stats import group_slot
 from evenmeans.sources.folders import checkpoint
 
 # The most points of one key that are fitted inside a single task.
@@ -98,17 +99,24 @@ def _whole_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
+def _new_positions(points: np.ndarray, owner: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """The rows at which owners have their first distinct position, then their second, up to `k`."""
+    unseen, latest = np.arange(len(points)), np.zeros(owner.max() + 1, np.intp)
+    for _ in range(k):
+        owners, firsts = np.unique(owner[unseen], return_index=True)
+        latest[owners] = unseen[firsts]
+        yield unseen[firsts]
+        unseen = unseen[(points[unseen] != points[latest[owner[unseen]]]).any(axis=1)]
+
+
 def _fit_keys(batch: pa.RecordBatch, dims: int, k: int, iterations: int) -> pa.RecordBatch:
     keys = batch["key"].dictionary_encode()
     owner, n_keys = keys.indices.to_numpy().astype(np.intp), len(keys.dictionary)
     points, slots = np.asfortranarray(to_matrix(batch["features"], dims)), batch["slot"].to_numpy()
 
     centers = np.full((n_keys, k, dims), np.inf)
-    unseen = np.arange(len(points))
-    for number in range(k):
-        owners, firsts = np.unique(owner[unseen], return_index=True)
-        centers[owners, number] = points[unseen[firsts]]
-        unseen = unseen[(points[unseen] != centers[owner[unseen], number]).any(axis=1)]
+    for number, firsts in enumerate(_new_positions(points, owner, k)):
+        centers[owner[firsts], number] = points[firsts]
 
     def costs_to(current: np.ndarray) -> np.ndarray:
         costs = [squared_distances(points, current[owner, number]) for number in range(k)]
@@ -146,14 +154,11 @@ def _fit_across_tasks(
 
     rows = by_key.arrange(rows).persist()
     try:
-        models = checkpoint(_first_positions(rows, k))
+        models = checkpoint(_first_positions(rows, dims, k))
         for _ in range(iterations):
-            moments = (
-                by_key.join(rows, models)
-                .withColumn("costs", costs)
-                .groupBy("key", (cluster_no * _SLOTS + F.col("slot")).alias("cell"))
-                .agg(*moment_columns(dims))
-            )
+            assigned = by_key.join(rows, models).withColumn("costs", costs)
+            assigned = assigned.withColumn("cell", cluster_no * _SLOTS + F.col("slot"))
+            moments = cell_moments(assigned, dims, "key", "cell")
             models = checkpoint(_place_centers(models, moments, dims, k))
         scores = (
             by_key.join(rows, models)
@@ -166,9 +171,17 @@ def _fit_across_tasks(
         rows.unpersist()
 
 
-def _first_positions(rows: DataFrame, k: int) -> DataFrame:
-    """Each key's first `k` distinct positions. Spark cuts to `k` before it shuffles by key."""
-    distinct = rows.groupBy("key", "features").agg(F.min("order").alias("order"))
+def _first_positions(rows: DataFrame, dims: int, k: int) -> DataFrame:
+    """Each key's first `k` distinct positions, from the first `k` that each task sees."""
+
+    def earliest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        batch = batch.sort_by("order")
+        points, (_, owner) = to_matrix(batch["features"], dims), key_numbers(batch, ["key"])
+        return batch.take(np.concatenate(list(_new_positions(points, owner, k))))
+
+    rows = rows.select("key", "order", "features")
+    contenders = rows.mapInArrow(lambda batches: reduced(batches, earliest), rows.schema)
+    distinct = contenders.groupBy("key", "features").agg(F.min("order").alias("order"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("order"))
     firsts = distinct.withColumn("place", place).where(F.col("place") <= k)
     in_order = F.sort_array(F.collect_list(F.struct("place", "features")))

@@ -14,29 +14,34 @@ from pyspark.sql import functions as F
 
 from evenmeans.functions import placement
 from evenmeans.functions.draws import DEFAULT_SEED
+from evenmeans.functions.nearest import squared_distances
 from evenmeans.operators.assign import assign_nearest
 from evenmeans.operators.blocks import PointBlocks
-from evenmeans.operators.lloyd import Fit, Run, Scoped, fit, measure
+from evenmeans.operators.cells import occupied_cells
+from evenmeans.operators.lloyd import Fit, Iteration, Run, Scoped, fit, measure
 from evenmeans.operators.points import GROUPS, filter_group
 from evenmeans.operators.quantiles import exact_percentiles
 from evenmeans.operators.sampling import sample_per_group
 from evenmeans.operators.seeding import identity_key, seed_centers
 from evenmeans.sources.centers import CentersLike, as_centers
-from evenmeans.sources.small import collect_small
+from evenmeans.sources.folders import checkpoint
 
 # Ordinary k-means stops once no center moves farther than this.
 STANDARD_TOLERANCE = 1e-4
-# Every task of a many-group fit holds one mean per center and group: at most this many numbers.
+# A many-group fit collects a mean for each cluster and label that share a point, and is refused
+# if those hold more numbers than this.
 MAX_MOMENT_VALUES = 20_000_000
 
 # Starting centers, or the number of them to choose at random.
 Start = CentersLike | int
 
 
-def blocks_for(points: DataFrame, start: Start, weight: str | None = None) -> PointBlocks:
+def blocks_for(
+    points: DataFrame, start: Start, weight: str | None = None, aside: str | None = None
+) -> PointBlocks:
     """Blocks that carry keys for random draws only if the start needs them."""
     key = identity_key(points) if isinstance(start, Integral) else None
-    return PointBlocks.of(points, weight, key=key)
+    return PointBlocks.of(points, weight, key=key, aside=aside)
 
 
 def starting_centers(blocks: PointBlocks, start: Start, seed: int) -> np.ndarray:
@@ -102,14 +107,22 @@ def multi_group_fair_kmeans(
 
     `warmup` ordinary iterations find the clusters first. Each fair iteration then places the
     centers optimally for the current assignment, so the largest cost can only fall from there.
+    The `costs_before` of an iteration are those of the labels in order.
     """
     with blocks_for(points, start, weight).cached() as blocks:
         centers = _required_start(blocks, start, seed)
-        labels = points.select("grp").distinct()
-        found = collect_small(labels, "groups to balance", MAX_MOMENT_VALUES // centers.size)
-        warm = fit(blocks, Run(centers, placement.standard, warmup), groups=())
-        run = Run(warm.centers, placement.minimax, iterations, tolerance)
-        return fit(blocks, run, groups=sorted(row.grp for row in found))
+        fitted = Fit(fit(blocks, Run(centers, placement.standard, warmup), groups=()).centers)
+        for _ in range(iterations):
+            previous = fitted.centers
+            clusters, groups, cells = occupied_cells(blocks, previous, MAX_MOMENT_VALUES)
+            fitted.centers = placement.minimax_centers(clusters, groups, cells, previous)
+            totals = cells.scatter + cells.weight * squared_distances(cells.mean, previous[clusters])
+            costs = np.bincount(groups, totals) / np.bincount(groups, cells.weight)
+            max_move = float(np.sqrt(squared_distances(fitted.centers, previous).max()))
+            fitted.iterations.append(Iteration(tuple(costs.tolist()), None, max_move))
+            if max_move <= tolerance:
+                break
+    return fitted
 
 
 def trimmed_fair_kmeans(
@@ -129,7 +142,7 @@ def trimmed_fair_kmeans(
     """
     members = filter_group(points, *groups)
     first = fair_kmeans(members, start, iterations, groups=groups, seed=seed)
-    assigned = assign_nearest(members, first.centers)
+    assigned = checkpoint(assign_nearest(members, first.centers))
     wild = F.lit(False)
     for cutoff in exact_percentiles(assigned, "grp", "dist", [keep_pct]).take(len(groups)):
         wild |= (F.col("grp") == cutoff.grp) & (F.col("dist") > cutoff.dist)

@@ -26,7 +26,8 @@ log = logging.getLogger(__name__)
 
 Name = TypeVar("Name", bound=Hashable)
 
-# With more tasks than this, or more numbers from all of them, a shuffle pools their moments first.
+# Unless there are known to be no more tasks than this, with no more numbers from all of them, a
+# shuffle pools their moments first.
 MAX_UNPOOLED_TASKS = 1000
 MAX_UNPOOLED_VALUES = 4_000_000
 
@@ -122,7 +123,8 @@ def measure(
         yield _to_rows(sum(pooled, Moments.empty(n_cells, dims)))
 
     rows = blocks.summarize(reduce_partition, _MOMENTS_SCHEMA)
-    if blocks.tasks > min(MAX_UNPOOLED_TASKS, MAX_UNPOOLED_VALUES // (n_cells * (dims + 3))):
+    few = min(MAX_UNPOOLED_TASKS, MAX_UNPOOLED_VALUES // (n_cells * (dims + 3)))
+    if blocks.tasks is None or blocks.tasks > few:
         rows = rows.repartition("cell").mapInArrow(pool_partition, _MOMENTS_SCHEMA)
     moments = pool_rows(rows.toArrow(), n_cells, dims)
     return [moments[start:end].reshape(-1, slots) for start, end in zip(bounds, bounds[1:])]

@@ -6,21 +6,19 @@ the running, so at most a small multiple of the sample size is shuffled and rank
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenmeans.functions.draws import DEFAULT_SEED, random_key, uniform
+from evenmeans.functions.draws import DEFAULT_SEED, uniform
 from evenmeans.operators.assign import assign_nearest
+from evenmeans.operators.blocks import PointBlocks
 from evenmeans.operators.joins import SummaryJoin
-from evenmeans.operators.seeding import reduce_candidates
+from evenmeans.operators.seeding import seed_centers
 from evenmeans.sources.centers import CentersLike
 from evenmeans.sources.folders import checkpoint
-from evenmeans.sources.small import first_rows
 
-# A coreset rates how unusual a point is against this many rough centers, fitted to a sample.
+# A coreset rates how unusual a point is against this many rough centers, seeded from all points.
 ROUGH_CENTERS = 64
-ROUGH_SAMPLE = 1024
 
 
 def _shortlist_size(size: int) -> float:
@@ -68,13 +66,10 @@ def fair_coreset(
     Constructions for Machine Learning", 2017). Priority sampling (Duffield, Lund and Thorup, 2007)
     then draws without replacement, and the weights are scaled to add up to the label's count.
     """
-    drawn = points.select("features", random_key(seed, F.lit("rough"), id_column).alias("key"))
-    glimpse = first_rows(drawn, ROUGH_SAMPLE, "key")
-    if not glimpse:
+    with PointBlocks.of(points, key=F.xxhash64(id_column)).cached() as blocks:
+        rough = seed_centers(blocks, ROUGH_CENTERS, seed)
+    if len(rough) == 0:
         return points.withColumn("weight", F.lit(1.0))
-    positions = np.array([row.features for row in glimpse])
-    random = np.random.default_rng(seed)
-    rough = reduce_candidates(positions, np.ones(len(positions)), ROUGH_CENTERS, random)
 
     # An importance is at least 1 / (3 n), so this shortlist holds more than `size` points.
     importance, priority = F.col("importance"), F.col("priority")

@@ -3,10 +3,12 @@
 Random starts follow k-means|| (Bahmani et al., "Scalable K-Means++", 2012): a few passes each draw
 candidates in proportion to their squared distance from the earlier ones, one more pass weighs the
 candidates, and k-means++ reduces these few weighted points to K. Draws hash each point's identity,
-so a seed gives the same centers however the points are partitioned.
+so a seed gives the same centers however the points are partitioned. A repeated position counts as
+often as it occurs.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,30 @@ MIN_DRAWS = 64
 POLISH_ITERATIONS = 10
 
 
-def identity_key(points: DataFrame) -> Column:
-    """What identifies a point in draws: `point_id` if there is one, or else its position."""
-    return F.xxhash64("point_id" if "point_id" in points.columns else "features")
+def identity_key(points: DataFrame) -> Column | None:
+    """What identifies a point in draws: its `point_id`, if there is one."""
+    return F.xxhash64("point_id") if "point_id" in points.columns else None
+
+
+@contextmanager
+def drawable(blocks: PointBlocks) -> Iterator[PointBlocks]:
+    """Blocks in which every row has a key of its own.
+
+    Without ids nothing tells copies apart, so a shuffle merges them into one weighted row.
+    """
+    if blocks.has_keys:
+        yield blocks
+        return
+
+    def as_rows(partition: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for block in partition:
+            weights = np.ones(len(block.points)) if block.weights is None else block.weights
+            yield pa.record_batch({"features": to_vectors(block.points), "weight": weights})
+
+    rows = blocks.summarize(as_rows, "features array<double>, weight double")
+    positions = rows.groupBy("features").agg(F.sum("weight").alias("n"), F.lit("").alias("grp"))
+    with PointBlocks.of(positions, "n", key=F.xxhash64("features")).cached() as merged:
+        yield merged
 
 
 def init_centers(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> np.ndarray:
@@ -64,15 +87,16 @@ def first_positions(points: DataFrame, order: str, k: int) -> np.ndarray:
 
 
 def seed_centers(blocks: PointBlocks, k: int, seed: int = DEFAULT_SEED) -> np.ndarray:
-    """`init_centers` for blocks that were made with a `key`."""
+    """`init_centers` for cached blocks."""
     if k < 1:
         raise ValueError("k must be at least 1")
     random = np.random.default_rng(seed)
     quotas = [max(k * factor, MIN_DRAWS) for factor in DRAWS_PER_CENTER]
-    candidates = _as_matrix(draw_positions(blocks, [], quotas, k, random))
-    if len(candidates) <= k:
-        return candidates
-    (moments,) = measure(blocks, [Scoped(candidates)], groups=())
+    with drawable(blocks) as keyed:
+        candidates = _as_matrix(draw_positions(keyed, [], quotas, k, random))
+        if len(candidates) <= k:
+            return candidates
+        (moments,) = measure(keyed, [Scoped(candidates)], groups=())
     return reduce_candidates(candidates, moments.weight[:, 0], k, random)
 
 
@@ -89,8 +113,8 @@ def draw_positions(
 ) -> list[list[float]]:
     """New distinct positions, drawn in proportion to squared distance from all earlier ones.
 
-    There is one pass per quota. Copies of a position can use up a quota, so more passes follow
-    until there are `at_least` positions or no others are left.
+    The blocks must be `drawable`. There is one pass per quota. Copies of a position can use up a
+    quota, so more passes follow until there are `at_least` positions or no others are left.
     """
     positions: list[list[float]] = []
     remaining = list(quotas)

@@ -1,5 +1,6 @@
 """Closing and opening single centers while all others stay in place."""
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
@@ -14,7 +15,7 @@ from evenmeans.operators.blocks import Block, PointBlocks
 from evenmeans.operators.costs import Score, collect_scores, mean_by_label
 from evenmeans.operators.lloyd import Scoped, measure
 from evenmeans.operators.points import GROUPS, filter_group
-from evenmeans.operators.seeding import draw_positions, identity_key
+from evenmeans.operators.seeding import draw_positions, drawable, identity_key
 from evenmeans.sources.centers import CentersLike, as_centers
 from evenmeans.sources.small import small_frame
 
@@ -22,6 +23,8 @@ from evenmeans.sources.small import small_frame
 CANDIDATE_TIE = 1e-9
 # Sites that each group proposes for idle centers, beyond one for every such center.
 SITES_PER_GROUP = 32
+# However many centers are idle, their sites are chosen in at most this many passes.
+RELOCATION_PASSES = 6
 
 
 def center_removal_impact(points: DataFrame, centers: CentersLike) -> DataFrame:
@@ -106,13 +109,33 @@ def relocate_idle_centers(
         sites, random, quota = [], np.random.default_rng(seed), len(idle) + SITES_PER_GROUP
         for label in groups:
             own = PointBlocks.of(filter_group(points, label), key=identity_key(points))
-            sites += draw_positions(own, centers.tolist() + sites, [quota], len(idle), random)
-        openings = _open_greedily(blocks, centers.copy(), np.array(sites), groups)
-        for number, (site, _) in zip(idle, openings):
-            centers[number] = sites[site]
+            with drawable(own) as keyed:
+                sites += draw_positions(keyed, centers.tolist() + sites, [quota], len(idle), random)
+
+        closed, per_pass = np.array(sites), math.ceil(len(idle) / RELOCATION_PASSES)
+        while len(idle) and len(closed):
+            scores = _score_openings(blocks, centers, closed, groups)
+            ranked = closed[np.argsort([score.phi for score in scores], kind="stable")]
+            chosen = _best_apart(ranked, centers, min(per_pass, len(idle)))
+            centers[idle[: len(chosen)]] = ranked[chosen]
+            idle, closed = idle[len(chosen) :], np.delete(ranked, chosen, axis=0)
     return centers
 
 
+def _best_apart(ranked: np.ndarray, opened: np.ndarray, count: int) -> list[int]:
+    """The places of up to `count` of the best sites, preferring those whose gains do not overlap.
+
+    A site counts as overlapping if a better one lies nearer to it than any open center does.
+    """
+    reach = nearest_costs(search_for(opened), ranked)[1]
+    demerits, chosen = np.zeros(len(ranked)), []
+    for _ in range(min(count, len(ranked))):
+        chosen.append(int(demerits.argmin()))
+        demerits += squared_distances(ranked, ranked[chosen[-1]]) < reach
+        demerits[chosen[-1]] = np.inf
+    return chosen
+
+
 def _open_greedily(
     blocks: PointBlocks, opened: np.ndarray, sites: np.ndarray, groups: Sequence[str]
 ) -> Iterator[tuple[int, Score]]:

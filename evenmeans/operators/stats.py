@@ -28,15 +28,6 @@ def group_slot(groups: Sequence[str] = GROUPS) -> Column:
     return F.coalesce(*slots, F.lit(len(groups)))
 
 
-def moment_columns(dims: int) -> list[Column]:
-    """Aggregates `weight`, `mean` and `scatter` of the features, as `pool_rows` reads them."""
-    return [
-        F.count("*").cast("double").alias("weight"),
-        per_dimension("avg", "features", dims).alias("mean"),
-        scatter("features", dims).alias("scatter"),
-    ]
-
-
 def _side_by_side(
     points: DataFrame, centers: np.ndarray, groups: Sequence[str], **aggregates: Column
 ) -> DataFrame:

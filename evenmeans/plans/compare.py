@@ -3,14 +3,14 @@
 import time
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from numbers import Integral
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from evenmeans.functions import placement
@@ -35,10 +35,12 @@ WORKER_COUNTS = (2, 4, 8, 16)
 # Comparisons of different datasets that are submitted to Spark at the same time.
 CONCURRENT_DATASETS = 8
 
+OnMalformed = Literal["quarantine", "fail"]
+
 
 @dataclass(frozen=True)
 class Comparison:
-    """Centers and scores by method, and the milliseconds that each phase took."""
+    """Centers and scores by method, and each phase's milliseconds. Every fit includes seeding."""
 
     centers: dict[str, np.ndarray]
     scores: dict[str, Score]
@@ -58,7 +60,9 @@ class Comparison:
             lines.append(f"worst group's cost, {method} centers: {shown}")
         if objectives[0]:
             lines.append(f"fair as a share of standard: {objectives[1] / objectives[0]:.1%}")
-        lines += [f"{phase.replace('_', ' ')}: {ms} ms" for phase, ms in self.millis.items()]
+        for phase, ms in self.millis.items():
+            name = "seeding, included in each fit" if phase == "seeding" else phase.replace("_", " ")
+            lines.append(f"{name}: {ms} ms")
         return "\n".join(lines)
 
 
@@ -115,6 +119,7 @@ def compare_blocks(
     for turn, methods in turns.items():
         with timed(f"{turn}_fit"):
             fits = fit_together(blocks, {method: runs[method] for method in methods}, groups)
+        millis[f"{turn}_fit"] += millis["seeding"]
         centers |= {method: fits[method].centers for method in methods}
     for turn, methods in turns.items():
         with timed(f"{turn}_scoring"):
@@ -133,21 +138,34 @@ def compare_clusterings(points: DataFrame, start: Start, iterations: int, **opti
 
 
 @contextmanager
-def _loaded_files(
-    spark: SparkSession, path: str, dims: int | None, partitions: int, start: Start, output: str
+def loaded_files(
+    spark: SparkSession,
+    path: str,
+    dims: int | None,
+    partitions: int,
+    start: Start,
+    output: str,
+    on_malformed: OnMalformed = "quarantine",
 ) -> Iterator[tuple[PointBlocks, int]]:
-    """Parse point files once, giving cached blocks and the number of quarantined lines."""
+    """Cached blocks of point files in `partitions` partitions, and the number of malformed lines.
+
+    Each line is parsed once and cached once: the malformed ones ride along beside the blocks.
+    """
+    if on_malformed not in ("quarantine", "fail"):
+        raise ValueError("on_malformed must be 'quarantine' or 'fail'")
     lines = text.read_lines(spark, path)
-    checked = text.check_lines(lines, dims or text.infer_dims(lines))
-    checked = text.without_good_text(checked).persist()
-    with ExitStack() as cleanup:
-        try:
-            rejected = write_table(text.rejected_lines(checked), f"{output}/quarantine").count()
-            points = text.good_points(checked).repartition(partitions)
-            blocks = cleanup.enter_context(blocks_for(points, start).cached(eager=True))
-        finally:
-            checked.unpersist()
-        yield blocks, rejected
+    checked = text.check_lines(text.with_line_ids(lines), dims or text.infer_dims(lines))
+    if on_malformed == "fail":
+        checked = text.failing_on_malformed(checked)
+    status = F.col("status")
+    fault = F.when(status != text.GOOD, F.to_json(F.array("file_name", "line_text", status)))
+    rows = checked.where(status != text.BLANK).withColumn("fault", fault).repartition(partitions)
+    with blocks_for(rows, start, aside="fault").cached() as blocks:
+        fields, counted = F.from_json("note", "array<string>"), Observation()
+        faults = blocks.set_aside.select(fields[0], fields[1], fields[2])
+        faults = faults.toDF("file_name", "line_text", "reason")
+        write_table(faults.observe(counted, F.count("*").alias("n")), f"{output}/quarantine")
+        yield blocks, counted.get.get("n", 0)
 
 
 def compare_files(
@@ -159,15 +177,18 @@ def compare_files(
     *,
     dims: int | None = None,
     output: str | None = None,
+    on_malformed: OnMalformed = "quarantine",
     **options,
 ) -> FileComparison:
     """Compare both methods on text files, given L partitions, K or start centers, and M iterations.
 
     The malformed lines, both models and the report are written below `output`, by default a new
-    shared folder. The reported times leave out loading. Other options go to `compare_blocks`.
+    shared folder. With `on_malformed="fail"`, a malformed line stops the job instead. Every pass has
+    L tasks, and the reported times leave out loading. Other options go to `compare_blocks`.
     """
     output = output or folders.new_folder(spark, "comparison")
-    with _loaded_files(spark, path, dims, partitions, start, output) as (blocks, rejected):
+    loading = loaded_files(spark, path, dims, partitions, start, output, on_malformed)
+    with loading as (blocks, rejected):
         comparison = compare_blocks(blocks, start, iterations, **options)
     k = start if isinstance(start, Integral) else len(comparison.centers["fair"])
     report = (
@@ -230,7 +251,7 @@ def scaling_report(
     objectives match the first row's to nine digits.
     """
     output = output or folders.new_folder(spark, "scaling")
-    with _loaded_files(spark, path, dims, partitions, k, output) as (blocks, _):
+    with loaded_files(spark, path, dims, partitions, k, output) as (blocks, _):
         # An untimed short run first, so that the first row does not pay for compiling the code.
         compare_blocks(blocks.in_tasks(max(workers)), k, min(iterations, 1), seed=seed)
         results = [

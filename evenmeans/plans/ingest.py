@@ -46,6 +46,15 @@ def ingest_lines(
     return Ingested(points, quarantine, files)
 
 
+def split_lines(checked: DataFrame, output: str, *carried: str) -> DataFrame:
+    """Store checked lines in one pass, and return the points among them.
+
+    The table at `output` has one partition per `status`. All but `good` are the quarantine.
+    """
+    filled = text.without_good_text(checked).where(F.col("status") != text.BLANK)
+    return text.good_points(write_table(filled, output, "status"), *carried)
+
+
 def _file_report(checked: DataFrame) -> DataFrame:
     counts = checked.groupBy("dataset", "file_name", "status").agg(F.count("*").alias("n"))
     faultless = F.bool_and(F.col("status").isin(text.GOOD, text.BLANK))

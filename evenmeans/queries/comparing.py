@@ -12,6 +12,7 @@ from evenmeans.operators.costs import group_costs_by_set
 from evenmeans.plans import compare
 from evenmeans.plans.experiments import fit_both_ways
 from evenmeans.queries import inputs, sql
+from evenmeans.sources import text
 from evenmeans.sources.folders import new_folder, scratch_folder
 from evenmeans.sources.small import first_rows, small_frame
 from evenmeans.sources.tables import read_table
@@ -34,7 +35,7 @@ def _main_dataset_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """The path of a folder with the main dataset's lines as text files."""
     lines = read_table(spark, data_dir, "point_lines").where(F.col("dataset") == DATASET)
     with scratch_folder(spark, "input-files") as scratch:
-        lines.select("line_text").write.text(f"{scratch}/{DATASET}")
+        text.write_line_folders(lines, f"{scratch}/{DATASET}")
         yield f"{scratch}/{DATASET}"
 
 

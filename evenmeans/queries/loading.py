@@ -10,7 +10,7 @@ from evenmeans.plans import ingest
 from evenmeans.queries import inputs, sql
 from evenmeans.sources import text
 from evenmeans.sources.folders import new_folder
-from evenmeans.sources.tables import read_table, write_table
+from evenmeans.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +21,7 @@ def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "point_lines").where(F.col("dataset").isin(list(widths)))
     text.write_dataset_folders(lines, f"{output}/files")
     checked = text.check_dataset_lines(text.read_dataset_folders(spark, f"{output}/files"), widths)
-    write_table(text.rejected_lines(checked), f"{output}/quarantine")
-    return text.good_points(checked, "dataset")
+    return ingest.split_lines(checked, f"{output}/lines", "dataset")
 
 
 READ_POINTS_SQL = f"SELECT dataset, features, grp FROM {sql.CHECKED_LINES} WHERE status = 'good'"

@@ -45,14 +45,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
-def has_data_files(spark: SparkSession, folder: str) -> bool:
-    """Whether any file that Spark would read lies below the folder."""
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of some file below the folder that Spark would read, if there is one."""
     file_system, location = _locate(spark, folder)
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        if not files.next().getPath().getName().startswith(_HIDDEN):
-            return True
-    return False
+    for status in file_system.listStatus(location):
+        if not status.getPath().getName().startswith(_HIDDEN):
+            path = status.getPath().toString()
+            if found := path if status.isFile() else any_data_file(spark, path):
+                return found
+    return None
 
 
 def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:

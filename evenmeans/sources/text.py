@@ -26,8 +26,28 @@ class WriteCounts(NamedTuple):
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob: `file_name`, `line_text`."""
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
+    """The lines of a file, folder or glob: `file_name`, `line_text`.
+
+    Lines below a folder `source_file=<name>` are named after that, and not after their part file.
+    """
+    files = spark.read.text(path)
+    if "source_file" not in files.columns:
+        return files.select("_metadata.file_name", F.col("value").alias("line_text"))
+    if dict(files.dtypes)["source_file"] != "string":
+        files = spark.read.schema("value string, source_file string").text(path)
+    return files.select(_file_name(), F.col("value").alias("line_text"))
+
+
+def _file_name() -> Column:
+    return F.coalesce("source_file", "_metadata.file_name").alias("file_name")
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add a `point_id` to freshly read lines, which tells repeated lines apart in random draws.
+
+    It is the same whenever Spark cuts the same files into the same splits.
+    """
+    return lines.withColumn("point_id", F.monotonically_increasing_id())
 
 
 def _commas(line: Column) -> Column:
@@ -91,26 +111,33 @@ def without_good_text(checked: DataFrame) -> DataFrame:
     return checked.withColumn("line_text", F.when(F.col("status") != GOOD, F.col("line_text")))
 
 
+def failing_on_malformed(checked: DataFrame) -> DataFrame:
+    """Checked lines that fail the job at a malformed one, and name it and its file."""
+    message = F.format_string("bad %s in %s: %s", "status", "file_name", "line_text")
+    status = F.col("status")
+    sound = F.when(status.isin(GOOD, BLANK), status).otherwise(F.raise_error(message))
+    return checked.withColumn("status", sound)
+
+
 def read_points(
     spark: SparkSession,
     path: str,
     dims: int | None = None,
     on_malformed: Literal["fail", "skip"] = "fail",
+    with_ids: bool = False,
 ) -> DataFrame:
     """Read point files of any width into `features` and `grp`. Blank lines are always skipped.
 
-    Leaving out `dims` costs one more pass to find it.
+    Leaving out `dims` costs one more pass to find it. `with_ids` adds a `point_id`, which spares a
+    random start the shuffle that counts repeated positions.
     """
     if on_malformed not in ("fail", "skip"):
         raise ValueError("on_malformed must be 'fail' or 'skip'")
     lines = read_lines(spark, path)
-    checked = check_lines(lines, dims or infer_dims(lines))
+    checked = check_lines(with_line_ids(lines) if with_ids else lines, dims or infer_dims(lines))
     if on_malformed == "fail":
-        message = F.format_string("bad %s in %s: %s", "status", "file_name", "line_text")
-        status = F.col("status")
-        sound = F.when(status.isin(GOOD, BLANK), status).otherwise(F.raise_error(message))
-        checked = checked.withColumn("status", sound)
-    return good_points(checked)
+        checked = failing_on_malformed(checked)
+    return good_points(checked, "point_id") if with_ids else good_points(checked)
 
 
 def format_line() -> Column:
@@ -134,19 +161,35 @@ def write_points(points: DataFrame, path: str) -> WriteCounts:
     return WriteCounts(**counts.get)
 
 
+def write_line_folders(lines: DataFrame, root: str, *by: str, append: bool = False) -> None:
+    """Write lines as text, in a folder for each value of the columns `by`.
+
+    Lines with a `file_name` go one level deeper, so that a quarantine can still name their file.
+    """
+    if "file_name" in lines.columns:
+        lines, by = lines.withColumnRenamed("file_name", "source_file"), (*by, "source_file")
+    lines = lines.select(*by, "line_text")
+    writer = lines.write.mode("append") if append else folders.replacing_writer(lines, root)
+    writer.partitionBy(*by).text(root)
+
+
 def write_dataset_folders(lines: DataFrame, root: str, append: bool = False) -> None:
     """Put each dataset's lines in its own folder of text files, `<root>/dataset=<name>`."""
-    lines = lines.select("dataset", "line_text")
-    writer = lines.write.mode("append") if append else folders.replacing_writer(lines, root)
-    writer.partitionBy("dataset").text(root)
+    write_line_folders(lines, root, "dataset", append=append)
 
 
 def read_dataset_folders(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
-    """The lines below `<root>/dataset=<name>`: `dataset`, `file_name`, `line_text`."""
-    if not stream and not folders.has_data_files(spark, root):
+    """The lines below `<root>/dataset=<name>`: `dataset`, `file_name`, `line_text`.
+
+    File names are as in `read_lines`. The files that are there at the start set the layout.
+    """
+    example = folders.any_data_file(spark, root)
+    if example is None and not stream:
         return small_frame(spark, [], "dataset string, file_name string, line_text string")
-    reader = spark.readStream if stream else spark.read
-    files = reader.schema("line_text string, dataset string").text(root)
+    schema, file_name = "line_text string, dataset string", F.col("_metadata.file_name")
+    if example is not None and example.split("/")[-2].startswith("source_file="):
+        schema, file_name = f"{schema}, source_file string", _file_name()
+    files = (spark.readStream if stream else spark.read).schema(schema).text(root)
     # Spark reads the folder of the empty name back as null.
     dataset = F.coalesce("dataset", F.lit("")).alias("dataset")
-    return files.select(dataset, "_metadata.file_name", "line_text")
+    return files.select(dataset, file_name, "line_text")

@@ -3,7 +3,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from evenmeans import assign_nearest, fair_objective, group_costs
-from evenmeans.operators import assign, stats
+from evenmeans.operators import stats
 from evenmeans.operators.costs import fair_objective_by_set
 from evenmeans.queries import clusters
 from evenmeans.sources import centers as center_source
@@ -54,14 +54,36 @@ def test_a_table_of_centers_must_be_numbered_without_gaps_and_be_small(spark, mo
         as_centers(table)
 
 
-def test_a_table_of_too_many_centers_is_searched_in_slices(spark, monkeypatch):
+def test_no_center_of_a_table_is_ever_dropped(spark, monkeypatch):
     points, labels = clumps(0)
     frame, centers = frame_of(spark, points, labels), np.vstack([points[:9], points[1]])
+    table = centers_frame(spark, centers)
     expected = assign_nearest(frame, centers).collect()
-    for module in (assign, center_source):
-        monkeypatch.setattr(module, "MAX_CENTER_VALUES", 12)
-    found = assign_nearest(frame, centers_frame(spark, centers)).collect()
-    assert_same_rows(found, expected, rel=0, absolute=0)
+    assert_same_rows(assign_nearest(frame, table).collect(), expected, rel=0, absolute=0)
+    with pytest.raises(ValueError, match="numbered"):
+        assign_nearest(frame, table.replace(9, 50, "cluster_no"))
+    monkeypatch.setattr(center_source, "MAX_CENTER_VALUES", 12)
+    with pytest.raises(ValueError, match="at most 12 numbers"):
+        assign_nearest(frame, table)
+
+
+def test_the_worst_label_ties_only_by_rounding(spark):
+    points = frame_of(spark, [[1.0], [1.00000000001 + 1e-14], [-1.00000000001]], "ACB")
+    assert fair_objective_by_set(points, {"origin": [[0]]}).first().worst_grp == "B"
+
+
+def test_one_fair_update_reads_shuffled_points_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    points, labels = clumps(0)
+    frame = frame_of(spark, points, labels)
+    stats.fair_centers(frame.mapInArrow(counted, frame.schema).repartition(3), points[:4])
+    assert reads.value == len(points)
 
 
 def test_assignment_moves_no_rows_and_residuals_search_once_per_scan(spark, data_dir):

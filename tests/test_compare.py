@@ -1,10 +1,14 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from evenmeans import Model, cli, compare_clusterings, compare_files
 from evenmeans.plans import compare, experiments
+from evenmeans.sources import text
+from evenmeans.sources.small import small_frame
 from tests import brute_force
 from tests.helpers import clumps, frame_of
 
@@ -50,6 +54,37 @@ def test_files_are_compared_reported_and_saved(spark, point_file, tmp_path, part
     }
 
 
+def test_repeated_lines_count_in_the_random_start(spark, tmp_path):
+    random = np.random.default_rng(2)
+    crowded = random.uniform(-40, 40, (80, 7)).repeat(500, axis=0)
+    points = random.permutation(np.vstack([crowded, random.uniform(-40, 40, (2000, 7))])).round(3)
+    labels = random.choice(["A", "B"], len(points), p=[0.9, 0.1])
+    lines = (",".join([*map(repr, point), label]) for point, label in zip(points.tolist(), labels))
+    (tmp_path / "points.csv").write_text("\n".join(lines))
+
+    found, yardstick = (
+        compare_files(spark, str(tmp_path / "points.csv"), 4, start, 10).comparison.scores
+        for start in (100, brute_force.first_distinct(points, 100))
+    )
+
+    assert found["standard"].cost_all <= 1.25 * yardstick["standard"].cost_all
+    assert found["fair"].worse_cost <= 1.25 * yardstick["fair"].worse_cost
+
+
+def test_files_are_cached_once_in_as_many_tasks_as_asked_for(spark, tmp_path):
+    # The first line is malformed on purpose.
+    rows = [("007", "x,A"), *(("12", f"{number},A") for number in range(200))]
+    lines = small_frame(spark, rows, "file_name string, line_text string").coalesce(1)
+    text.write_line_folders(lines, f"{tmp_path}/in")
+    with compare.loaded_files(spark, f"{tmp_path}/in", 1, 16, 3, str(tmp_path)) as (blocks, bad):
+        assert len(spark.sparkContext._jsc.getPersistentRDDs()) == bad == 1
+        tasks = blocks.summarize(
+            lambda _: [pa.record_batch({"task": [TaskContext.get().partitionId()]})], "task bigint"
+        )
+        assert sorted(row.task for row in tasks.collect()) == list(range(16))
+    assert spark.read.parquet(f"{tmp_path}/quarantine").collect() == [("007", "x,A", "number")]
+
+
 def test_both_methods_share_their_random_start(spark):
     comparison = compare_clusterings(frame_of(spark, POINTS, LABELS), 5, iterations=0)
     assert comparison.scores["standard"] == comparison.scores["fair"]
@@ -65,6 +100,11 @@ def test_fair_centers_serve_the_small_group_better(spark):
     assert tuple(comparison.millis) == compare.TIMED_PHASES
 
 
+def test_the_time_of_a_fit_includes_the_seeding(spark):
+    millis = compare_clusterings(frame_of(spark, POINTS, LABELS), 5, 0, time_apart=True).millis
+    assert min(millis["standard_fit"], millis["fair_fit"]) >= millis["seeding"] > 0
+
+
 def test_a_file_without_points_gives_zero_counts(spark, tmp_path):
     (tmp_path / "empty.txt").write_text("\n")
     comparison, report = compare_files(spark, str(tmp_path / "empty.txt"), 2, 3, 5)
@@ -110,6 +150,7 @@ def test_the_command_line_from_generating_to_scoring(spark, tmp_path, data_dir,
         ("generate 10 1 {folder}/new", "no center"),
         ("generate 10 2 {folder}", "not output of an earlier run"),
         ("compare {folder}/missing 1 2 3", "does not exist"),
+        ("compare {folder}/bad.txt 1 1 1 --strict", "bad number in bad.txt: x,A"),
         ("score {folder}/good.txt {folder}/missing.json", "there is no file"),
         ("train {folder}/good.txt 1 1 {folder}", "is a folder"),
         ("train {folder}/bad.txt 1 1 {folder}/model.json", "bad number in bad.txt: x,A"),

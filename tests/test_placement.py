@@ -78,6 +78,13 @@ def test_minimax_reaches_the_lower_bound(seed):
     assert worst <= 1.001 * brute_force.lowest_worst_cost_bound(points, labels, clusters, centers)
 
 
+def test_a_minimax_that_runs_out_of_steps_says_so(monkeypatch):
+    points, labels = np.array([[0.0], [1.0], [10.0]]), np.array(["A", "B", "C"])
+    monkeypatch.setattr(placement, "MINIMAX_STEPS", 1)
+    with pytest.warns(placement.ConvergenceWarning, match="% above the lowest"):
+        placement.minimax(moments_of(points, labels, np.zeros(3, int), 1, "ABC"), points[:1])
+
+
 @pytest.mark.parametrize("rule", [placement.standard, placement.fair, placement.minimax])
 def test_centers_stay_without_points(rule):
     centers = np.array([[1.0, 2.0], [3.0, 4.0]])

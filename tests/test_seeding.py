@@ -50,3 +50,13 @@ def test_first_distinct_positions(spark, repeats):
     frame = frame_of(spark, points, "A" * len(points), partitions=3)
     assert seeding.first_positions(frame, "point_id", 3).tolist() == [[5], [0], [3]]
     assert seeding.first_positions(frame, "point_id", 7).tolist() == [[5], [0], [3], [9]]
+
+
+@pytest.mark.parametrize("dropped", [(), ("point_id",)])
+def test_a_repeated_position_counts_as_often_as_it_occurs(spark, dropped):
+    random = np.random.default_rng(1)
+    crowded = random.uniform(-1, 1, (10, 7)).repeat(9000, axis=0)
+    points = np.vstack([crowded, random.uniform(-1, 1, (3000, 7))])
+    centers = seeding.init_centers(frame_of(spark, points, "A" * len(points)).drop(*dropped), 20)
+    cost = brute_force.costs(points, centers).mean()
+    assert cost < 1.5 * brute_force.expected_seeding_cost(points, 20)

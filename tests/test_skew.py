@@ -5,10 +5,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from evenmeans.operators import joins, keyed, quantiles, sampling
+from evenmeans.operators import audit, joins, keyed, quantiles, sampling, siting
 from evenmeans.sources.small import small_frame
 from tests import brute_force
-from tests.helpers import assert_same_rows, clumps, frame_of
+from tests.helpers import assert_same_rows, clumps, frame_of, physical_plan
 
 
 @pytest.fixture(params=["broadcast", "salted"])
@@ -59,6 +59,61 @@ def test_small_and_large_keys_get_the_models_of_separate_fits(spark, either_join
         assert_same_rows([(row.cost_a, row.cost_b)], [(costs.get("A"), costs.get("B"))])
 
 
+@pytest.mark.parametrize("max_task_points", [keyed.MAX_TASK_POINTS, 300_000])
+def test_a_key_far_from_the_origin_is_as_accurate_in_one_task_as_in_many(spark, max_task_points):
+    is_b = F.col("id") % 8 >= 4
+    position = 2_500_000 + F.col("id") % 4 * 17.0 + F.when(is_b, 0.602).otherwise(0.0)
+    points = spark.range(200_004, numPartitions=5).select(
+        F.col("id").alias("point_id"),
+        F.lit(1).alias("town"),
+        F.array(position).alias("features"),
+        F.when(is_b, "B").otherwise("A").alias("grp"),
+    )
+    models = keyed.fair_kmeans_per_key(points, "town", 1, 4, 2, max_task_points=max_task_points)
+    (model,) = models.collect()
+    assert (model.cost_a, model.cost_b) == pytest.approx((0.301**2, 0.301**2), abs=1e-9)
+
+
+def test_a_coreset_has_a_rough_center_on_the_smallest_far_clump(spark, monkeypatch):
+    points, labels = clumps(2, n=30_000)
+    points[7], used, assign = 1e4, [], sampling.assign_nearest
+    monkeypatch.setattr(sampling, "assign_nearest", lambda p, c: used.append(c) or assign(p, c))
+    sampling.fair_coreset(frame_of(spark, points, labels))
+    assert brute_force.costs(points[7:8], used[0]) == 0
+
+
+@pytest.mark.parametrize("top", [3, 1001])
+def test_the_worst_served_come_from_one_search_at_any_length(spark, top):
+    points, labels = clumps(3, n=25_000)
+    worst = audit.worst_served_points(frame_of(spark, points, labels), points[:9], top)
+    costs = brute_force.costs(points, points[:9])
+    expected = [
+        (label, place, int(number), float(costs[number] / costs[labels == label].sum()))
+        for label in "ABC"
+        for own in [np.flatnonzero(labels == label)]
+        for place, number in enumerate(own[np.argsort(-costs[own], kind="stable")][:top], start=1)
+    ]
+    assert physical_plan(worst).count("Scan") == 1
+    assert_same_rows(worst.select("grp", "place", "point_id", "cost_share").collect(), expected)
+
+
+def test_representatives_are_found_without_sorting_the_points(spark):
+    points, labels = clumps(3)
+    plan = physical_plan(audit.cluster_representatives(frame_of(spark, points, labels), points[:9]))
+    assert "Sort" not in plan[plan.index("MapInArrow") :]
+
+
+def test_many_idle_centers_are_relocated_in_few_passes(spark, monkeypatch):
+    points, labels = clumps(4, n=3000, k=40)
+    centers = np.vstack([points[:2], 1e6 + np.arange(180.0).reshape(60, 3)])
+    passes, score = [], siting._score_openings
+    monkeypatch.setattr(siting, "_score_openings", lambda *args: passes.append(1) or score(*args))
+    moved = siting.relocate_idle_centers(frame_of(spark, points, labels).drop("point_id"), centers)
+    assert len(passes) == siting.RELOCATION_PASSES
+    assert len(np.unique(moved, axis=0)) == 62 and brute_force.costs(moved, points).max() == 0
+    assert brute_force.costs(points, moved).mean() < brute_force.expected_seeding_cost(points, 62)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 20])
 def test_recut_batches_never_split_a_key(size):
     keys = [1, 1, 1, 1, 1, 1, 2, 3, 3, 4, 4, 4]
