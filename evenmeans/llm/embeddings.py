@@ -88,7 +88,7 @@ def _tiles(entries: DataFrame) -> DataFrame:
 
 
 def _search_tile(index: ProductIndex, min_cosine: float, tile: pa.Table) -> pa.Table:
-    """For each linked `node` of a tile, the `links` it gains and its `root` in the tile's forest."""
+    """For each linked `node` of a tile, the `links` it gains and its `root` in that tile."""
     cell = tile["cell"][0].as_py()
     nodes, firsts, places = np.unique(tile["node"], return_index=True, return_inverse=True)
     copies = tile["copies"].to_numpy()[firsts]

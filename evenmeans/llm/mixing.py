@@ -9,7 +9,7 @@ budget, so a smaller mix is always part of a larger one.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from itertools import chain
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,22 +18,23 @@ from evenmeans.functions.draws import DEFAULT_SEED, random_key
 from evenmeans.llm.columns import unwrap_rows, words_of, wrap_rows
 from evenmeans.llm.joins import look_up
 from evenmeans.sources.folders import checkpoint
+from evenmeans.sources.small import small_frame
 
 # A draw has 60 bits, and each histogram resolves the next 12 of them.
 DRAW_BITS, BUCKET_BITS = 60, 12
 
-# Gives the weights of sources as an expression over a table with one row for each source.
-Weights = Callable[[Column], Column]
+# Adds a `weight` to a table with one row for each `source`, which also has its `source_size`.
+Weights = Callable[[DataFrame], DataFrame]
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """Weights by the name of the source, with None for the null source."""
-    entries = ((name, float(weight)) for name, weight in weights.items() if name is not None)
-    table = F.create_map(*map(F.lit, chain.from_iterable(entries))).cast("map<string, double>")
 
-    def weigh(source: Column) -> Column:
-        named = F.coalesce(F.try_element_at(table, source), F.lit(default))
-        return F.when(source.isNull(), weights.get(None, default)).otherwise(named)
+    def weigh(sources: DataFrame) -> DataFrame:
+        rows = ((name, float(weight)) for name, weight in weights.items())
+        named = small_frame(sources.sparkSession, rows, "name string, weight double")
+        joined = sources.join(named, F.col("source").eqNullSafe(F.col("name")), "left")
+        return joined.drop("name").fillna(float(default), ["weight"])
 
     return weigh
 
@@ -41,9 +42,16 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 def repeating_weights(*pattern: float) -> Weights:
     """Weights that follow a repeating pattern over the sources by code point, null last."""
 
-    def weigh(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(weight) for weight in pattern])[place % len(pattern)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        # Sources are numbered range by range, as there may be too many of them for one task.
+        order = F.asc_nulls_last("source")
+        ranged = checkpoint(sources.orderBy(order).withColumn("range", F.spark_partition_id()))
+        counts = dict(ranged.groupBy("range").count().collect())
+        sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
+        before = F.lit(list(accumulate(sizes, initial=0)))[F.col("range")]
+        within = F.row_number().over(Window.partitionBy("range").orderBy(order))
+        weight = F.lit(list(map(float, pattern)))[(before + within - 1) % len(pattern)]
+        return ranged.withColumn("weight", weight).drop("range")
 
     return weigh
 
@@ -121,36 +129,42 @@ class Mix:
 def _targets(
     sizes: DataFrame, weights: Weights, budgets: list[float], max_repeats: int
 ) -> DataFrame:
-    """Per source and budget: the target, as whole `passes` and what is `lacking` after them.
-
-    Sources reach their caps in the order of cap per weight. Suppose that all before some source are
-    capped and the others share the rest: the true amount per weight is the largest such share.
-    """
-    weight = weights(F.col("origin.source")).cast("double")
-    sources = (
-        sizes.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("weight", F.greatest(F.nanvl(weight, F.lit(0.0)), F.lit(0.0)))
-        .withColumn("cap", F.col("source_size") * max_repeats)
-        .withColumn("budget", F.explode(F.lit(budgets)))
-    )
-    everyone = Window.partitionBy("budget")
-    by_cap = F.try_divide("cap", "weight")
-    up = everyone.orderBy(by_cap.asc_nulls_last(), F.asc("origin"))
-    down = everyone.orderBy(by_cap.desc_nulls_first(), F.desc("origin"))
-    capped = F.sum("cap").over(up) - F.col("cap")
-    rest = F.col("budget") * F.sum("source_size").over(everyone) - capped
-    shares = sources.withColumn("share", F.try_divide(rest, F.sum("weight").over(down)))
-    level = F.coalesce(F.max("share").over(everyone), F.lit(0.0))
+    """Per source and budget: the target, as whole `passes` and what is `lacking` after them."""
+    sources = checkpoint(sizes.groupBy("origin.source").agg(F.sum("size").alias("source_size")))
+    weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
+    cap = (F.col("source_size") * max_repeats).alias("cap")
+    columns = F.struct("source").alias("origin"), "source_size", cap, weight.alias("weight")
+    sources = checkpoint(weights(sources).select(*columns))
+
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    levels = [[budget, _level(sources, budget * total)] for budget in budgets]
+    budget, level = F.col("level")[0].alias("budget"), F.col("level")[1]
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     return (
-        shares.withColumn("target", F.least(F.col("cap").cast("double"), level * F.col("weight")))
-        .select("origin", "budget", "source_size", "target", passes.alias("passes"))
+        sources.withColumn("level", F.explode(F.lit(levels)))
+        .withColumn("target", F.least(F.col("cap").cast("double"), level * F.col("weight")))
+        .select("origin", budget, "source_size", "target", passes.alias("passes"))
         .withColumn("lacking", F.col("target") - F.col("passes") * F.col("source_size"))
         .withColumn("threshold", F.lit(0).cast("bigint"))
     )
 
 
+def _level(sources: DataFrame, amount: float) -> float:
+    """What each unit of weight gets when the sources share `amount`, and none exceeds its cap.
+
+    The excess of the capped sources raises the level for the others, until it caps no more of them.
+    """
+    level = 0.0
+    while True:
+        is_capped = F.col("cap") < level * F.col("weight")
+        rest = amount - F.coalesce(F.sum(F.when(is_capped, F.col("cap"))), F.lit(0))
+        share = F.try_divide(rest, F.sum(F.when(~is_capped, F.col("weight"))))
+        raised = sources.agg(share).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
 def _thresholds(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     """Raise each `threshold`, by ever finer histograms, until nothing is `lacking` any more.
 

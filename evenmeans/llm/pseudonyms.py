@@ -10,7 +10,6 @@ appears in the query plan, so plans and event logs need the same protection.
 """
 
 import hashlib
-import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +20,8 @@ from evenmeans.llm.columns import let, with_fields
 
 ROUNDS = 10
 
+# The first and last character of each alphabet: digits, and the Latin letters of either case.
+_ALPHABETS = ("09", "az", "AZ", "àö", "ÀÖ", "øþ", "ØÞ")
 # Dates are permuted among the 17 x 4,297 days of the years 1900 to 2099.
 _FIRST_DATE, _DATE_RADICES = "1900-01-01", (17, 4297)
 _YEAR = "(?:19|20)[0-9]{2}"
@@ -100,23 +101,24 @@ def _permute_decimal(cipher: Feistel, tweak: str, digits: Column) -> Column:
 
 
 def _permute_characters(cipher: Feistel, tweak: Column, value: Column) -> Column:
-    """Digits become digits and ASCII letters become letters of the same case. All else stays."""
+    """Each character of one of the `_ALPHABETS` becomes another of the same. All else stays."""
 
     def zero(character: Column) -> Column:
-        first = character
-        for alphabet in (string.digits, string.ascii_lowercase, string.ascii_uppercase):
-            inside = character.between(alphabet[0], alphabet[-1])
-            first = F.when(inside, alphabet[0]).otherwise(first)
-        return F.ascii(first)
+        firsts = (F.when(character.between(first, last), first) for first, last in _ALPHABETS)
+        return F.ascii(F.coalesce(*firsts, character))
 
-    def radix(first: Column) -> Column:
-        letter = first.isin(ord("a"), ord("A"))
-        return F.when(first == ord("0"), 10).when(letter, 26).otherwise(1)
+    def radix(code: Column) -> Column:
+        sizes = (F.when(code == ord(low), ord(high) - ord(low) + 1) for low, high in _ALPHABETS)
+        return F.coalesce(*sizes, F.lit(1))
+
+    def written(character: Column, code: Column) -> Column:
+        return F.when(code < 256, F.char(code)).otherwise(character)
 
     def permuted(zeros: Column) -> Column:
         digits = F.zip_with(_characters(value), zeros, lambda c, first: F.ascii(c) - first)
         digits = cipher.permute(tweak, digits, F.transform(zeros, radix))
-        return F.array_join(F.zip_with(zeros, digits, lambda first, d: F.char(first + d)), "")
+        codes = F.zip_with(zeros, digits, lambda first, digit: first + digit)
+        return F.array_join(F.zip_with(_characters(value), codes, written), "")
 
     return let(F.transform(_characters(value), zero), permuted)
 
@@ -253,12 +255,13 @@ class Format:
 
 def formats(day_first: bool = False) -> list[Format]:
     """The known formats, in order of precedence. `day_first` says how to read 03/04/2020."""
+    domain = r"(?:[A-Za-z0-9-]{1,63}\.){1,16}[A-Za-z]{2,24}"
     octet = "(?:0|[1-9][0-9]{0,2})"
     # A number of any length must not run on into the first digits of the next value.
     own_digits = rf"(?![./-][0-9]| {_MONTH} {_YEAR})"
     slashed = "dd/MM/yyyy" if day_first else "MM/dd/yyyy"
     return [
-        Format("email", r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,16}[A-Za-z]{2,24}", _email),
+        Format("email", rf"[\w.%+\p{{L}}-]{{1,64}}+@{domain}", _email),
         Format("iban", "[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}", _iban),
         Format("iban", "[A-Z]{2}[0-9]{2}(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?", _iban),
         Format("ipv4", rf"(?<![0-9]\.){octet}(?:\.{octet}){{3}}(?!\.[0-9])", _ipv4),

@@ -97,7 +97,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives in the shared folder, and describe the records read back."""
     folder = new_folder(spark, "archives")
     write_archives(_read(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
-    return describe_records(read_chunks(spark, folder, with_data=False))
+    return describe_records(read_chunks(spark, folder, with_data=False)).drop("record_id")
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "_hashed _key _pieces _salt a ahead b base bucket budget component_id content copies count "
-    "digest doc draw fingerprint id ids lang_pred length n n_tokens n_words node offset origin page "
-    "payload pii_kinds queue record Record_ root row score signatures size start target vector"
+    "digest doc draw fingerprint id ids lang_pred length n n_tokens n_words node offset origin "
+    "page payload pii_kinds queue record Record_ root row score signatures size start target vector"
 ).split()
 
 

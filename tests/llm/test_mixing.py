@@ -41,7 +41,7 @@ def check_training_mix(report, rows):
         assert abs(taken[row.source] - row.target) <= largest[row.source] / 2 + 1e-6
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), [(1, None, "en", "a")], []], ids=["odd", "0", "empty"])
+@pytest.mark.parametrize("rows", [odd_rows(), [(1, None, "", "a")], []], ids=["odd", "0", "empty"])
 def test_odd_rows(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))
     mix = queries.training_mix(docs)

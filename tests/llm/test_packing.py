@@ -86,7 +86,7 @@ def test_any_task_places_tokens_where_a_sequential_round_robin_would(queues, win
         if lengths:
             starts = np.cumsum([0, *lengths[:-1]])
             turns = rota.turns(queue, starts, np.array(lengths)).T
-            found = [(starts[d] + s + k, at + k) for d, s, length, at in turns for k in range(length)]
+            found = [(starts[doc] + s + k, at + k) for doc, s, n, at in turns for k in range(n)]
             assert found == list(enumerate(at for at, q in enumerate(stream) if q == queue))
 
 
@@ -107,7 +107,8 @@ def test_forgetting_words_changes_nothing(encoding, ids_of, monkeypatch):
     encoder, rng = encoding_module._Encoder(encoding), random.Random(1)
     assert encoding.wordwise
     for text in (prose(rng, 900) for _ in range(3)):
-        assert np.frombuffer(encoder.encode(pa.array([text]))[0].as_py(), "<u2").tolist() == ids_of(text)
+        (ids,) = encoder.encode(pa.array([text])).to_pylist()
+        assert np.frombuffer(ids, "<u2").tolist() == ids_of(text)
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
@@ -161,10 +162,11 @@ def test_sources_beyond_the_queues_share_one_and_lose_nothing(spark, encoding, i
 
 @pytest.mark.parametrize(("count", "lengths"), [(14, [10, 10]), (13, [10, 4])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, encoding, ids_of, count, lengths):
-    pieces = pack_documents(documents(spark, [(1, "a b " * 6 + "c " * (count - 12))]), encoding, 10)
+    text = "a b " * 6 + "c " * (count - 12)
+    pieces = pack_documents(documents(spark, [(1, text)]), encoding, 10)
     first, last = assemble_sequences(pieces, 10, pad_id=-1).orderBy("sequence_id").collect()
     assert [len(first.ids), len(last.ids)] == lengths
-    assert [no for no in first.ids + last.ids if no >= 0] == ids_of("a b " * 6 + "c " * (count - 12))
+    assert [no for no in first.ids + last.ids if no >= 0] == ids_of(text)
 
 
 def test_the_query_on_the_sample_table(spark, data_dir, ids_of):

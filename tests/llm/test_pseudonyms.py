@@ -29,7 +29,7 @@ def is_ssn(value):
 
 
 def shape(value):
-    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "9", value)))
+    return re.sub("[a-zà-þ]", "a", re.sub("[A-ZÀ-Þ]", "A", re.sub(r"\d", "9", value)))
 
 
 VALUES = [
@@ -45,6 +45,7 @@ VALUES = [
     ("phone", "017-555-0113", bool),
     ("phone", "+44 20 7946 0958", bool),
     ("email", "Jo.Doe+34@mail.example.com", bool),
+    ("email", "Émilie.Sørå@example.org", bool),
 ]
 DATES = {
     "2021-03-04": "%Y-%m-%d",
@@ -54,8 +55,9 @@ DATES = {
     "4 March 2021": "%d %B %Y",
 }
 LOOK_ALIKES = (
-    "4111111111111112 DE88370400440532013000 000-45-6789 666-45-6789 256.1.1.1 1.2.3.4.5 2021-02-30 "
-    "31.04.2021 version 4.0. a4111111111111111 0.4111111111111111 +12 345 @home 12,345.67 1999"
+    "4111111111111112 DE88370400440532013000 000-45-6789 666-45-6789 256.1.1.1 1.2.3.4.5 "
+    "2021-02-30 31.04.2021 version 4.0. a4111111111111111 0.4111111111111111 +12 345 @home "
+    "12,345.67 1999"
 )
 
 
@@ -130,7 +132,8 @@ def test_the_query_changes_personal_data_only_and_stays_in_the_jvm(spark, larger
     personal = r"[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b\d{16}\b"
     replaced = 0
     for row in result.collect():
-        values = [v for v in re.findall(personal, before[row.doc_id]) if not v.isdigit() or passes_luhn(v)]
+        found = re.findall(personal, before[row.doc_id])
+        values = [value for value in found if not value.isdigit() or passes_luhn(value)]
         assert row.n_replaced == len(values) and not any(value in row.text for value in values)
         assert re.sub(personal, "", row.text) == re.sub(personal, "", before[row.doc_id])
         replaced += len(values)

@@ -96,7 +96,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_the_query_on_the_sample_table(spark, data_dir):
-    ids, texts = zip(*spark.read.parquet(f"{data_dir}/documents.parquet")["doc_id", "text"].collect())
+    ids, texts, *_ = zip(*spark.read.parquet(f"{data_dir}/documents.parquet").collect())
     prints = [fingerprint(text) for text in texts]
     expected = zip(ids, (f"{bits:016x}" for bits in prints), expected_groups(ids, prints))
     assert bag(queries.simhash_groups(spark, data_dir).collect()) == bag(expected)

@@ -97,8 +97,8 @@ def test_a_huge_record_is_written_and_read_in_little_memory(tmp_path):
 
 
 def test_foreign_records_with_folded_headers_and_no_http_head():
-    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\nContent-Length: 5\r\n\r\nab\r\nc"
-    first, last = payload_chunks(io.BytesIO(record + b"\r\n\r\n"), 3)
+    head = b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\nContent-Length: 5\r\n\r\n"
+    first, last = payload_chunks(io.BytesIO(head + b"ab\r\nc\r\n\r\n"), 3)
     assert first[0]["note"] == "one two"
     assert (first[1:], last[1:]) == ((b"ab\r", False), (b"\nc", True))
 
