@@ -111,7 +111,8 @@ def _leading_points(
         return kept
 
     rows = points.select(F.col(id_column).alias("id"), "grp", "features")
-    schema = f"id {rows.dtypes[0][1]}, grp string, cluster_no int, dist double, n long, total double"
+    id_type = rows.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, grp string, cluster_no int, dist double, n bigint, total double"
     return (
         rows.mapInArrow(lambda batches: reduced(map(assigned, batches), leaders), schema)
         .repartition(*keys)

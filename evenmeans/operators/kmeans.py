@@ -116,8 +116,9 @@ def multi_group_fair_kmeans(
             previous = fitted.centers
             clusters, groups, cells = occupied_cells(blocks, previous, MAX_MOMENT_VALUES)
             fitted.centers = placement.minimax_centers(clusters, groups, cells, previous)
-            totals = cells.scatter + cells.weight * squared_distances(cells.mean, previous[clusters])
-            costs = np.bincount(groups, totals) / np.bincount(groups, cells.weight)
+            off_center = cells.weight * squared_distances(cells.mean, previous[clusters])
+            sizes = np.bincount(groups, cells.weight)
+            costs = np.bincount(groups, cells.scatter + off_center) / sizes
             max_move = float(np.sqrt(squared_distances(fitted.centers, previous).max()))
             fitted.iterations.append(Iteration(tuple(costs.tolist()), None, max_move))
             if max_move <= tolerance:

@@ -61,8 +61,8 @@ class Comparison:
         if objectives[0]:
             lines.append(f"fair as a share of standard: {objectives[1] / objectives[0]:.1%}")
         for phase, ms in self.millis.items():
-            name = "seeding, included in each fit" if phase == "seeding" else phase.replace("_", " ")
-            lines.append(f"{name}: {ms} ms")
+            remark = ", included in each fit" if phase == "seeding" else ""
+            lines.append(f"{phase.replace('_', ' ')}: {ms} ms{remark}")
         return "\n".join(lines)
 
 
@@ -183,8 +183,8 @@ def compare_files(
     """Compare both methods on text files, given L partitions, K or start centers, and M iterations.
 
     The malformed lines, both models and the report are written below `output`, by default a new
-    shared folder. With `on_malformed="fail"`, a malformed line stops the job instead. Every pass has
-    L tasks, and the reported times leave out loading. Other options go to `compare_blocks`.
+    shared folder. With `on_malformed="fail"`, a malformed line stops the job instead. Every pass
+    has L tasks, and the reported times leave out loading. Other options go to `compare_blocks`.
     """
     output = output or folders.new_folder(spark, "comparison")
     loading = loaded_files(spark, path, dims, partitions, start, output, on_malformed)

@@ -2,7 +2,8 @@
 
 Rows count on the date of their event however late they arrive, so there is no watermark. The state
 holds one row per date and label or cluster, and does not grow with the number of points. A batch
-reads and rewrites only the dates that it changes. See `runner.session_for_state` for its partitions.
+reads and rewrites only the dates that it changes. `runner.session_for_state` sets the number of
+state partitions.
 """
 
 from collections.abc import Sequence

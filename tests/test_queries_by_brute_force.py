@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from evenmeans import generate_points, init_centers, mixture_request
+from evenmeans import generate_dataset, generate_points, init_centers, mixture_request, read_points
 from evenmeans.operators.audit import silhouette_by_group
 from evenmeans.queries import inputs
 from evenmeans.queries.catalog import QUERIES, sql_for
@@ -69,14 +69,15 @@ def test_executor_scaling_report(spark, awkward):
     assert [row.phi_fair for row in rows] == pytest.approx([single.phi] * 4)
 
 
-def test_generate_and_compare(spark, tables, run):
+def test_generate_and_compare(spark, tables, run, tmp_path):
     rows = {row.method: row for row in run("generate_and_compare")}
     n = read_table(spark, tables, "points").count()
     assert {row[1:4] for row in rows.values()} == {(n, int(0.9 * n), n - int(0.9 * n))}
     assert rows["fair"].phi < rows["standard"].phi
 
-    mixture = generate_points(mixture_request(spark, n, 20))
-    (points, labels), start = arrays_of(mixture), init_centers(mixture, 20)
+    points, labels = arrays_of(generate_points(mixture_request(spark, n, 20)))
+    generate_dataset(spark, n, 20, str(tmp_path))
+    start = init_centers(read_points(spark, str(tmp_path), with_ids=True), 20)
     costs = brute_force.label_costs(points, labels, brute_force.fair_fit(points, labels, start, 10))
     assert (rows["fair"].cost_a, rows["fair"].cost_b) == pytest.approx((costs["A"], costs["B"]))
 

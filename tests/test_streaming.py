@@ -131,7 +131,7 @@ def test_tied_costs_leave_gamma_where_the_batch_update_does(spark, tmp_path, del
     assert job.model(spark).details["gamma"] == batch_gamma == 0.5
 
 
-def test_a_batch_reads_only_its_dates_and_survives_losing_one(spark, tmp_path, deliver, monkeypatch):
+def test_a_batch_reads_only_its_dates_and_restores_them(spark, tmp_path, deliver, monkeypatch):
     job, table = DailyCostMonitor(str(tmp_path / "job"), CENTERS, "seen_at"), tmp_path / "job/costs"
     days = [datetime(2024, 1, number) for number in (1, 2, 3)]
     deliver(job, [(0, day, [1.0], label) for day in days for label in "AB"])
