@@ -34,6 +34,8 @@ _SYMBOL_MASK = (1 << _SYMBOL_BITS) - 1
 _BREAK, _GAP = 1, ord(" ")
 # So many vector elements are unpacked at a time, which keeps them in the processor's cache.
 _BLOCK_ELEMENTS = 1 << 17
+# A text of this length needs half the score of a long one to be kept.
+_HALF_SCORE_CHARACTERS = 200
 
 
 @dataclass(frozen=True)
@@ -193,13 +195,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float | None = None, text: str = "text"
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.3, text: str = "text"
 ) -> DataFrame:
-    """Keep the rows, unchanged, whose text scores above `min_score` for some language.
+    """Keep the rows, unchanged, whose text resembles some language of the model.
 
-    The default is three standard deviations of the cosine between unrelated profiles: it rejects
-    what resembles no language more than chance would. Texts without a letter always go.
+    A long text must score above `min_score`. A short one has too few n-grams to come as near to a
+    prototype, so less is asked of it, but always more than three standard deviations of the cosine
+    between unrelated profiles. Texts that are null or have no letter always go.
     """
-    if min_score is None:
-        min_score = 3 / model.space.dims**0.5
-    return docs.where(_predictor(model)(text)["score"] > max(min_score, 0))
+    by_length = min_score * F.length(text) / (F.length(text) + _HALF_SCORE_CHARACTERS)
+    needed = F.greatest(by_length, F.lit(3 / model.space.dims**0.5))
+    return docs.where(_predictor(model)(text)["score"] > needed)

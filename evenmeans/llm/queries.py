@@ -1,5 +1,6 @@
 """Ready-made corpus queries. Each takes `(spark, data_dir)` and covers its whole table."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from evenmeans.llm.wordpiece import Vocabulary, count_tokens
 from evenmeans.sources.folders import new_folder
 from evenmeans.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
@@ -55,7 +58,10 @@ def training_mix(docs: DataFrame) -> Mix:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, DEMONSTRATION_KEY)
+    if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return key
+    log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return DEMONSTRATION_KEY
 
 
 def is_held_out() -> Column:

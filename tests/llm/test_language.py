@@ -82,9 +82,10 @@ def test_without_labels_everything_is_undetermined(spark):
     assert (row.lang_pred, row.score) == ("und", 0)
 
 
-def test_the_filter_rejects_other_scripts_and_texts_without_letters(spark):
-    rows = labelled()
-    strangers = [(90, "これは 日本語 の 文章 です"), (91, "12 + 34"), (92, None)]
+def test_the_filter_rejects_other_languages_and_texts_without_letters(spark):
+    rows = [*labelled(), (80, "Kalo mitu.", None)]
+    distant = "zywpl krzyd kalo wypszy grzyb " * 40
+    strangers = [(90, "これは 日本語 の 文章 です"), (91, "12 + 34"), (92, None), (93, distant)]
     docs = documents(spark, rows + strangers)
     kept = keep_known_languages(docs, fit_languages(docs))
     assert bag(kept.collect()) == bag((*row, None) for row in rows)

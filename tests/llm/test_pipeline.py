@@ -34,7 +34,7 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
 
     known, distinct, hidden, mixed, pieces = staged(spark, rows, tmp_path).values()
 
-    no_letter, no_language = {3, 4, 5, 7}, {11, 23}
+    no_letter, no_language = {3, 4, 5, 7}, {10, 11, 23}
     assert {row[0] for row in rows} - {row.doc_id for row in known} == no_letter | no_language
     assert {row.doc_id for row in known} - {row.doc_id for row in distinct} == {2, 21, 2**63 - 1}
     (changed,) = set(hidden) - set(distinct)
