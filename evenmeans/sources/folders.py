@@ -122,14 +122,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, purpose: str, keep_on_error: bool = False) -> Iterator[str]:
     """A new folder for intermediate files that is removed when the block ends."""
-    path = new_folder(spark, purpose)
+    path, failed = new_folder(spark, purpose), True
     try:
         yield path
+        failed = False
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        if not (failed and keep_on_error):
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet tables that a streaming batch can write to more than once with the same outcome."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -50,20 +51,27 @@ class OutputTable:
         rows of a partition. The new partitions are staged before any old one is replaced, so that
         a batch that dies in between can be repeated without losing the rows it did not update.
         """
-        spark, partition = updates.sparkSession, keys[0]
-        staged, receipt = f"{self.path}-staged/rows", f"{self.path}-staged/batch_id"
+        spark, partition, receipt = updates.sparkSession, keys[0], f"{self.path}-staged.json"
+
+        def publish(staged: str) -> None:
+            folders.write_small_file(spark, receipt, json.dumps({batch_id: staged}))
+            self.replace_partitions(spark.read.schema(self.schema).parquet(staged), partition)
+            folders.write_small_file(spark, receipt, "{}")
+
+        unfinished = {}
+        if folders.exists(spark, receipt):
+            unfinished = json.loads(folders.read_small_file(spark, receipt))
         updates.persist()
         try:
             values = updates.select(F.col(partition).cast("string")).distinct()
             touched = [f"{partition}={row[0]}" for row in collect_small(values, "dates in a batch")]
-            if not touched:
-                return
-            staged_id = folders.exists(spark, receipt) and folders.read_small_file(spark, receipt)
-            if staged_id != str(batch_id):
+            if str(batch_id) in unfinished:
+                publish(unfinished[str(batch_id)])
+            elif touched:
                 stored = self.read(spark, touched).select(*updates.columns)
                 merged = stored.join(updates, list(keys), "left_anti").unionByName(updates)
-                complete(merged.repartition(partition)).write.mode("overwrite").parquet(staged)
-                folders.write_small_file(spark, receipt, str(batch_id))
+                with folders.scratch_folder(spark, "revision", keep_on_error=True) as staged:
+                    complete(merged.repartition(partition)).write.mode("append").parquet(staged)
+                    publish(staged)
         finally:
             updates.unpersist()
-        self.replace_partitions(spark.read.schema(self.schema).parquet(staged), partition)
