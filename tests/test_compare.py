@@ -55,9 +55,10 @@ def test_files_are_compared_reported_and_saved(spark, point_file, tmp_path, part
 
 
 def test_repeated_lines_count_in_the_random_start(spark, tmp_path):
-    random = np.random.default_rng(2)
-    crowded = random.uniform(-40, 40, (80, 7)).repeat(500, axis=0)
-    points = random.permutation(np.vstack([crowded, random.uniform(-40, 40, (2000, 7))])).round(3)
+    random = np.random.default_rng(0)
+    crowded, single = random.uniform(-40, 40, (80, 7)), random.uniform(-40, 40, (2000, 7))
+    shuffled = random.permutation(np.vstack([crowded.repeat(499, axis=0), single]))
+    points = np.vstack([crowded, shuffled]).round(3)
     labels = random.choice(["A", "B"], len(points), p=[0.9, 0.1])
     lines = (",".join([*map(repr, point), label]) for point, label in zip(points.tolist(), labels))
     (tmp_path / "points.csv").write_text("\n".join(lines))
