@@ -89,11 +89,7 @@ def likeness(left: Column, right: Column, at_least: float = 0.0) -> Column:
     sizes = F.size(left), F.size(right)
     shared = F.size(F.array_intersect(left, right))
     jaccard = let(shared, lambda both: both / (sizes[0] + sizes[1] - both))
-    return F.when(_sizes_allow(*sizes, at_least), jaccard)
-
-
-def _sizes_allow(left: Column, right: Column, threshold: float) -> Column:
-    return F.least(left, right) >= F.greatest(left, right) * (threshold - _SLACK)
+    return F.when(F.least(*sizes) >= F.greatest(*sizes) * (at_least - _SLACK), jaccard)
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
@@ -102,7 +98,8 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     A list is a signature within a partition of set sizes. The sizes of two partitions apart cannot
     reach the threshold, so a set enters its own partition and the next. Of its signatures, rarest
     first, it needs only one more than it may fail to share. Those that no other set has use up
-    places without making entries, which prunes most sets altogether.
+    places without making entries, which prunes most sets altogether. `commoner` counts the set's
+    signatures from the list's own on.
     """
     entries = sets.select("node", "size", F.explode("signatures").alias("signature"))
     shared = checkpoint(entries.groupBy("signature").count().where("count > 1"))
@@ -113,13 +110,18 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
         .withColumn("commoner", commoner)
         .where(F.col("commoner") >= F.col("size") * (threshold - _SLACK))
         .withColumn("partition", F.explode(F.array(partition, partition + 1)))
-        .select(F.struct("partition", "signature").alias("list"), "node", "size")
+        .select(F.struct("partition", "signature").alias("list"), "node", "size", "commoner")
     )
 
 
 def _verified(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The links among rows that have a `node` and `size` and the same of an `other` set."""
-    possible = meetings.where(_sizes_allow(F.col("size"), F.col("other.size"), threshold))
+    """The links among rows that pair a posting with an `other` of the same list.
+
+    In the list of the rarest signature that two sets share, only their commoner ones can be shared
+    too. Where those are too few, the pair is pruned before any signatures are fetched.
+    """
+    needed = (F.col("size") + F.col("other.size")) * (threshold / (1 + threshold) - _SLACK)
+    possible = meetings.where(F.least("commoner", "other.commoner") >= needed)
     ends = F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")
     pairs = checkpoint(possible.select(*ends).where("a != b").distinct())
     for end in "ab":
@@ -137,8 +139,10 @@ def _classes(sets: DataFrame, threshold: float) -> DataFrame:
     """
     nodes, postings = sets.drop("signatures", "size"), checkpoint(_postings(sets, threshold))
     sets = checkpoint(sets.join(postings, "node", "left_semi"))
-    entry = F.struct("node", "size")
-    pivots = checkpoint(postings.groupBy("list").agg(F.min(entry).alias("other")))
+    entry = ("node", "size", "commoner")
+    # The set with the fewest rare signatures of its own lies nearest to the middle of a crowd.
+    pivot = F.min(F.struct((F.col("size") - F.col("commoner")).alias("rarer"), *entry))
+    pivots = checkpoint(postings.groupBy("list").agg(pivot.alias("other")))
     links = _verified(look_up(postings, pivots, "list", "inner"), sets, threshold)
 
     known = with_components(sets.select("node", F.col("node").alias("least_id")), links)
@@ -146,7 +150,7 @@ def _classes(sets: DataFrame, threshold: float) -> DataFrame:
     sizes = postings.groupBy("list", "component_id").count()
     largest = checkpoint(sizes.groupBy("list").agg(F.max_by("component_id", "count").alias("main")))
     outsiders = look_up(postings, largest, "list").where("component_id != main")
-    others = outsiders.select("list", F.struct("node", "size", "component_id").alias("other"))
+    others = outsiders.select("list", F.struct(*entry, "component_id").alias("other"))
     meetings = look_up(postings, checkpoint(others), "list", "inner")
     more = _verified(meetings.where("component_id != other.component_id"), sets, threshold)
     return with_components(nodes, links.union(more))
