@@ -25,11 +25,14 @@ from evenmeans.sources.small import small_frame
 
 # The index is fitted on a random sample of about this many distinct vectors.
 SAMPLE_ROWS = 32_768
-# A tile compares about this many members of a list with about this many queries.
+# A list with more members or more queries than this is cut into tiles.
 TILE_MEMBERS, TILE_QUERIES = 2048, 8192
+# Either side of a tile holds at most about this many coordinates.
+MAX_TILE_VALUES = 1 << 21
 
 _SAMPLE_ROWS_PER_LIST = 8
 _QUERIES_AT_ONCE = 256
+_PAIRS_AT_ONCE = 1 << 19
 # Covers the rounding of single-precision table lookups.
 _SLACK = 1e-4
 
@@ -62,9 +65,15 @@ def _tiles(entries: DataFrame) -> DataFrame:
     visits = entries.select("*", F.posexplode("lists").alias("rank", "list_no")).withColumn(
         "cell", F.struct("label", F.size("vector").alias("width"), "list_no")
     )
+
+    def block_count(rows: Column, whole: int) -> Column:
+        # Every block multiplies the other side's shuffle, so blocks grow along with their number.
+        by_memory = rows * F.first("cell.width") / MAX_TILE_VALUES
+        return F.ceil(F.greatest(F.sqrt(rows / whole), by_memory))
+
     blocks = visits.groupBy("cell").agg(
-        F.ceil(F.count_if(F.col("rank") == 0) / TILE_MEMBERS).alias("member_blocks"),
-        F.ceil(F.count("*") / TILE_QUERIES).alias("query_blocks"),
+        block_count(F.count_if(F.col("rank") == 0), TILE_MEMBERS).alias("member_blocks"),
+        block_count(F.count("*"), TILE_QUERIES).alias("query_blocks"),
         F.count("*").alias("visitors"),
     )
     blocks = checkpoint(blocks.where("member_blocks > 0 AND visitors > 1").drop("visitors"))
@@ -105,8 +114,9 @@ def _search_tile(index: ProductIndex, min_cosine: float, tile: pa.Table) -> pa.T
         reach = (math.sqrt(2 - 2 * min_cosine) + stored["error"].to_numpy()) ** 2 + _SLACK
 
         waiting = places[~is_member]
-        for first in range(0, len(waiting), _QUERIES_AT_ONCE):
-            queries = waiting[first : first + _QUERIES_AT_ONCE]
+        step = min(_QUERIES_AT_ONCE, _PAIRS_AT_ONCE // len(members) + 1)
+        for first in range(0, len(waiting), step):
+            queries = waiting[first : first + step]
             distances = index.squared_distances(cell["list_no"], codes, indexed[queries])
             near = distances <= reach[:, None]
             rows, columns = _reranked(near, members, queries, exact, min_cosine)

@@ -62,7 +62,7 @@ def test_recall_right_at_the_threshold_and_no_link_below_it(spark):
 
 def test_a_crowd_that_is_cut_into_tiles_counts_each_link_once(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "TILE_MEMBERS", 25)
-    monkeypatch.setattr(embeddings, "TILE_QUERIES", 90)
+    monkeypatch.setattr(embeddings, "MAX_TILE_VALUES", 90 * 18)
     rng = np.random.default_rng(2)
     crowd = turned(rng, np.tile(unit(rng.normal(size=18)), (300, 1)), 0.96)
     points = np.vstack([crowd, crowd[:40], crowd[:10], rng.normal(size=(300, 18))])
