@@ -9,11 +9,11 @@ Two rounds of matching names across the corpus find every repeated window:
    seams and ends of the long ones, are named in full and matched.
 
 Names have 128 bits where they prove something. Each task matches its own names before the shuffle,
-so a passage that a third of all documents share sends only one document's entries from each task
-to its bucket. Texts are shuffled once, to meet the findings of both rounds.
+so a passage that a third of all documents share sends its bucket only the entries of the earliest
+of them in each lot. Texts are shuffled once, to meet the findings of both rounds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,7 +28,9 @@ from evenmeans.llm.texts import Words, binary_array, flat_bytes, offsets_of, ran
 from evenmeans.sources.folders import checkpoint
 
 # Names are matched in buckets that each stand for about this much text.
-BYTES_PER_BUCKET = 16 << 20
+BYTES_PER_BUCKET = 4 << 20
+# A task gathers lots of about this many entries, and matches each lot before it shuffles the rest.
+ENTRIES_PER_LOT = 500_000
 
 # A span is `count` consecutive windows, from word `first` on, of the row with this id and text.
 _SPAN_TYPES = {"doc": np.int64, "text_hash": np.int64, "first": np.int32, "count": np.int32}
@@ -43,6 +45,8 @@ _RESULT = (
 _LAST_ID = 2**63 - 1
 
 Spans = dict[str, np.ndarray]
+# Named spans: whether a match of their names proves a repeat, the names, and the spans.
+Entries = tuple[bool, np.ndarray, Spans]
 
 
 def _chosen(spans: Spans, which: np.ndarray) -> Spans:
@@ -60,15 +64,26 @@ def _rivals(names: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return least[group] < docs, (least < most)[group]
 
 
-def _blocks(
-    names: np.ndarray, spans: Spans, proves: bool, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Match some entries among themselves, and pack the rest into one row for each bucket."""
-    if not len(names):
-        return
+def _blocks(entries: Iterator[Entries], buckets: int) -> Iterator[pa.RecordBatch]:
+    lots: dict[bool, list[Spans]] = {True: [], False: []}
+    for proves, names, spans in entries:
+        if len(names):
+            lots[proves].append({"names": names, **spans})
+        if sum(len(part["names"]) for part in lots[proves]) >= ENTRIES_PER_LOT:
+            yield from _ship(lots[proves], proves, buckets)
+    for proves, lot in lots.items():
+        if lot:
+            yield from _ship(lot, proves, buckets)
+
+
+def _ship(lot: list[Spans], proves: bool, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Empty a lot: match its entries among themselves, and pack the rest into a row per bucket."""
+    spans = {column: np.concatenate([part[column] for part in lot]) for column in lot[0]}
+    names = spans.pop("names")
+    lot.clear()
     is_later, is_shared = _rivals(names, spans["doc"])
     matched = _chosen(spans, is_later if proves else is_shared)
-    spread = np.full(len(matched["doc"]), (spans["doc"][0] ^ spans["text_hash"][0]) % buckets)
+    spread = (matched["doc"] ^ matched["text_hash"]) % buckets
     yield _packed(proves, True, spread, {"names": np.zeros(len(spread), np.uint8), **matched})
 
     # An anchor only points to candidates, so 32 bits and the bucket are name enough for it.
@@ -98,14 +113,17 @@ def _match_bucket(blocks: pa.Table) -> pa.Table:
     return pa.table({"proves": np.full(len(spans["doc"]), proves), **spans})
 
 
-def _findings(blocks: DataFrame) -> DataFrame:
-    """For each `row` with a match, its `proven` spans and its `candidates`."""
+def _findings(
+    rows: DataFrame, name: Callable[[Iterator[pa.RecordBatch]], Iterator[Entries]], buckets: int
+) -> DataFrame:
+    """One round of matching: for each `row` with a match, its `proven` spans and `candidates`."""
+    blocks = rows.mapInArrow(lambda batches: _blocks(name(batches), buckets), _BLOCKS)
     spans = blocks.groupBy("proves", "matched", "bucket").applyInArrow(_match_bucket, _FINDINGS)
     # One number per span keeps the lists small.
     span = F.shiftleft(F.col("first").cast("bigint"), 32) + F.col("count")
     return spans.groupBy(F.struct("doc", "text_hash").alias("row")).agg(
-        F.collect_list(F.when(F.col("proves"), span)).alias("proven"),
-        F.collect_list(F.when(~F.col("proves"), span)).alias("candidates"),
+        F.collect_set(F.when(F.col("proves"), span)).alias("proven"),
+        F.collect_set(F.when(~F.col("proves"), span)).alias("candidates"),
     )
 
 
@@ -148,9 +166,7 @@ class _Texts:
         return _covered(len(self.words), starts, starts + (spans & 0xFFFFFFFF) + reach)
 
 
-def _name_symbols(
-    window: int, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _name_symbols(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
     for texts in _Texts.each(batches):
         offsets = texts.words.offsets
         windows = ranges(offsets[:-1], np.maximum(texts.words.counts - window + 1, 0))
@@ -161,23 +177,20 @@ def _name_symbols(
 
         inside = np.diff(symbols.bounds) - window + 1
         spans = texts.spans(symbols.bounds[:-1][inside > 0], inside[inside > 0])
-        yield from _blocks(symbols.names[inside > 0], spans, True, buckets)
+        yield True, symbols.names[inside > 0], spans
 
         anchors = anchors[windows]
         heads = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
         spans = texts.spans(windows[heads], np.diff(heads, append=len(windows)))
-        anchor_names = passage_names(names, anchors[heads], anchor_words(window))
-        yield from _blocks(anchor_names, spans, False, buckets)
+        yield False, passage_names(names, anchors[heads], anchor_words(window)), spans
 
 
-def _name_candidates(
-    window: int, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _name_candidates(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
     # A proven repeat is never the first of its kind, so no other window needs it as a witness.
     for texts in _Texts.each(batches):
         windows = np.flatnonzero(texts.marked("candidates") & ~texts.marked("proven"))
         names = passage_names(word_names(texts.words), windows, window)
-        yield from _blocks(names, texts.spans(windows, np.ones_like(windows)), True, buckets)
+        yield True, names, texts.spans(windows, np.ones_like(windows))
 
 
 def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,11 +245,9 @@ def remove_repeats(
     rows = docs.select(row.alias("row"), number.alias("doc_id"), F.col(text).alias("text"))
     buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_BUCKET + 1
 
-    named = rows.mapInArrow(partial(_name_symbols, window, buckets), _BLOCKS)
-    revealed = checkpoint(_findings(named))
+    revealed = checkpoint(_findings(rows, partial(_name_symbols, window), buckets))
     # There are five times as many windows as anchors, and all of them may be candidates.
-    verify = partial(_name_candidates, window, 5 * buckets)
-    verified = _findings(rows.join(revealed, "row").mapInArrow(verify, _BLOCKS))
+    verified = _findings(rows.join(revealed, "row"), partial(_name_candidates, window), 5 * buckets)
 
     proven = F.flatten(F.collect_list("proven")).alias("proven")
     repeats = revealed.unionByName(verified).groupBy("row").agg(proven)

@@ -65,6 +65,7 @@ def test_a_long_repeat_is_mostly_covered_by_shared_high_level_symbols():
 @pytest.mark.parametrize("window", [1, 2, 5, 13, 50])
 def test_planted_repeats_runs_and_periods(spark, monkeypatch, window):
     monkeypatch.setattr(repeats, "BYTES_PER_BUCKET", 20_000)
+    monkeypatch.setattr(repeats, "ENTRIES_PER_LOT", 1_000)
     rng = random.Random(window)
     pool = words(prose(rng, 2_000)) + ["x"] * 90 + ["p", "q", "r"] * 40 + rng.choices("ab", k=300)
 
@@ -86,6 +87,16 @@ def test_odd_rows(spark, rows):
     assert untouched <= {row[1] for row in rows} and (None in untouched) == bool(rows)
 
 
+def test_a_crowd_of_copies_sends_its_buckets_no_more_than_one_copy():
+    def unmatched_entries(copies):
+        rows = [{"doc": -no, "text_hash": 7} for no in range(copies)]
+        batch = pa.record_batch({"row": rows, "text": [prose(random.Random(2), 400)] * copies})
+        blocks = pa.concat_batches(repeats._blocks(repeats._name_symbols(13, [batch]), buckets=9))
+        return sum(len(block["doc"]) // 8 for block in blocks.to_pylist() if not block["matched"])
+
+    assert 0 < unmatched_entries(1) == unmatched_entries(2_000)
+
+
 def test_white_space_between_kept_words_stays(spark):
     rows = [(1, "a b c"), (2, " x\ta b\nc  y\n\nz a b c"), (3, "a b c a b c")]
     _, second, third = sorted(check(spark, rows, 3))
