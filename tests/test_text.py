@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from evenmeans.plans.ingest import ingest_lines
+from evenmeans.plans.ingest import split_lines
 from evenmeans.sources import text
 from evenmeans.sources.small import small_frame
 from tests.helpers import assert_same_rows, frame_of, physical_plan
@@ -133,3 +134,15 @@ def test_ingesting_twice_leaves_the_same_tables(spark, tmp_path):
     assert_same_rows(tables.quarantine.collect(), rejected)
     sound = {(row.dataset, row.file_name) for row in tables.files.where("file_ok").collect()}
     assert sound == {("plane", "a.txt"), ("", "a.txt")}
+
+
+def test_one_pass_stores_the_points_and_a_quarantine_that_names_the_source_file(spark, tmp_path):
+    # The second line is malformed on purpose.
+    rows = [("plane", "a/b 1.csv", line) for line in ("1,2,A", "1,x,B", "")]
+    lines = small_frame(spark, rows, "dataset string, file_name string, line_text string")
+    text.write_dataset_folders(lines, f"{tmp_path}/files")
+    checked = text.check_lines(text.read_dataset_folders(spark, f"{tmp_path}/files"), 2)
+    assert split_lines(checked, f"{tmp_path}/lines").collect() == [([1.0, 2.0], "A")]
+    quarantine = spark.read.parquet(f"{tmp_path}/lines").where("status != 'good'")
+    found = quarantine.select("file_name", "line_text", "status").collect()
+    assert found == [("a/b 1.csv", "1,x,B", "number")]
