@@ -20,8 +20,9 @@ from evenmeans.llm.joins import look_up
 from evenmeans.sources.folders import checkpoint
 from evenmeans.sources.small import small_frame
 
-# A draw has 60 bits, and each histogram resolves the next 12 of them.
-DRAW_BITS, BUCKET_BITS = 60, 12
+# A draw has 56 bits, and each histogram resolves the next 8 of them. With so few buckets, a task
+# reduces its documents to far fewer rows before the shuffle.
+DRAW_BITS, BUCKET_BITS = 56, 8
 
 # Adds a `weight` to a table with one row for each `source`, which also has its `source_size`.
 Weights = Callable[[DataFrame], DataFrame]

@@ -61,7 +61,7 @@ def test_refined_thresholds_take_what_sorting_by_hash_would_and_are_nested(spark
     rng, budgets = random.Random(3), [0.1, 0.55, 5.0]
     rows = [(no, "x" * rng.randint(1, 99), "en", rng.choice("aaaabc")) for no in range(30_000)]
     docs = documents(spark, rows)
-    draw = F.shiftrightunsigned(random_key(DEFAULT_SEED, "doc_id", "text"), 4)
+    draw = F.shiftrightunsigned(random_key(DEFAULT_SEED, "doc_id", "text"), 1)
     in_order = docs.orderBy(draw).collect()
     sizes = {name: sum(len(row[1]) for row in rows if row[3] == name) for name in "abc"}
     mix = Mix(docs, named_weights({"a": 1, "b": 3}), budgets, size=F.length("text"))
