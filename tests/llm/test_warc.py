@@ -3,8 +3,11 @@ import gzip
 import hashlib
 import io
 import tracemalloc
+import uuid
 import zlib
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from evenmeans.llm import queries, warc
@@ -81,6 +84,24 @@ def test_chunks_rebuild_the_payloads_and_each_record_is_one_gzip_member(spark, t
         write_archives(frame(spark, PAGES), str(tmp_path))
 
 
+def test_a_task_that_dies_and_is_run_twice_more_leaves_one_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    content = {"identity": "same", "sha1": hashlib.sha1(b"x").digest(), "length": 1}
+    row = {"page": {"id": 1, "url": "u"}, "content": content, "original": None}
+    batch = pa.RecordBatch.from_pylist([{**row, "chunk_no": 0, "data": b"x"}])
+    archiver = warc._Archiver(f"file:{tmp_path}", "2024-01-01T00:00:00Z", uuid.uuid4())
+
+    def dying():
+        yield batch
+        raise OSError("made-up failure")
+
+    with pytest.raises(OSError):
+        list(archiver.write(dying()))
+    assert read_chunks(spark, str(tmp_path)).count() == 0
+    assert list(archiver.write([batch])) == list(archiver.write([batch]))
+    assert [chunk.data for chunk in read_chunks(spark, str(tmp_path)).collect()] == [b"x"]
+
+
 def test_a_huge_record_is_written_and_read_in_little_memory(tmp_path):
     path, chunk, count = tmp_path / "huge.warc.gz", b"x" * 65_536, 1_600
     tracemalloc.start()
