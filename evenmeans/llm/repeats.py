@@ -16,6 +16,7 @@ of them in each lot. Texts are shuffled once, to meet the findings of both round
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -101,12 +102,18 @@ def _packed(proves: bool, matched: bool, bucket: np.ndarray, entries: Spans) ->
 
 
 def _match_bucket(blocks: pa.Table) -> pa.Table:
+    kinds = product((True, False), repeat=2)
+    return pa.concat_tables(_match_kind(blocks, proves, matched) for proves, matched in kinds)
+
+
+def _match_kind(blocks: pa.Table, proves: bool, matched: bool) -> pa.Table:
+    is_own = (blocks["proves"].to_numpy() == proves) & (blocks["matched"].to_numpy() == matched)
+
     def unpacked(column: str, dtype: type) -> np.ndarray:
-        return flat_bytes(blocks[column].combine_chunks())[0].view(dtype)
+        return flat_bytes(blocks[column].filter(is_own).combine_chunks())[0].view(dtype)
 
-    proves = blocks["proves"][0].as_py()
     spans = {column: unpacked(column, dtype) for column, dtype in _SPAN_TYPES.items()}
-    if not blocks["matched"][0].as_py():
+    if is_own.any() and not matched:
         names = unpacked("names", np.uint64 if proves else np.uint32)
         is_later, is_shared = _rivals(names.reshape(len(spans["doc"]), -1), spans["doc"])
         spans = _chosen(spans, is_later if proves else is_shared)
@@ -118,7 +125,7 @@ def _findings(
 ) -> DataFrame:
     """One round of matching: for each `row` with a match, its `proven` spans and `candidates`."""
     blocks = rows.mapInArrow(lambda batches: _blocks(name(batches), buckets), _BLOCKS)
-    spans = blocks.groupBy("proves", "matched", "bucket").applyInArrow(_match_bucket, _FINDINGS)
+    spans = blocks.groupBy("bucket").applyInArrow(_match_bucket, _FINDINGS)
     # One number per span keeps the lists small.
     span = F.shiftleft(F.col("first").cast("bigint"), 32) + F.col("count")
     return spans.groupBy(F.struct("doc", "text_hash").alias("row")).agg(
@@ -239,11 +246,15 @@ def remove_repeats(
     if window < 1:
         raise ValueError("a window needs at least one word")
     number = F.col(doc_id).cast("bigint")
-    row = F.struct(
-        F.coalesce(number, F.lit(_LAST_ID)).alias("doc"), F.xxhash64(text).alias("text_hash")
-    )
+    rank = F.coalesce(number, F.lit(_LAST_ID)).alias("doc")
+    size = F.sum(F.octet_length(text)).alias("size")
+    per_id = docs.groupBy(rank).agg(F.count("*").alias("n"), size)
+    most_rows, total_bytes = per_id.agg(F.max("n"), F.sum("size")).first()
+    # Where ids alone tell the rows apart, a constant hash spares every entry eight random bytes.
+    text_hash = F.lit(0).cast("bigint") if most_rows == 1 else F.xxhash64(text)
+    row = F.struct(rank, text_hash.alias("text_hash"))
     rows = docs.select(row.alias("row"), number.alias("doc_id"), F.col(text).alias("text"))
-    buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_BUCKET + 1
+    buckets = (total_bytes or 0) // BYTES_PER_BUCKET + 1
 
     revealed = checkpoint(_findings(rows, partial(_name_symbols, window), buckets))
     # There are five times as many windows as anchors, and all of them may be candidates.
