@@ -34,7 +34,7 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     `nodes` has one row per `node`, a 64-bit integer, and `links` has two such columns, `a` and `b`.
     """
-    roots = _roots(links, round_no=0)
+    roots = _roots(_distinct(links), round_no=0)
     if roots is None:
         return nodes.withColumn("component_id", F.col("least_id"))
     rooted = checkpoint(nodes.join(roots, "node", "left"))
@@ -47,6 +47,10 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _distinct(links: DataFrame) -> DataFrame:
+    return links.where("a != b").select("a", "b").distinct()
+
+
 def _roots(links: DataFrame, round_no: int) -> DataFrame | None:
     """Each linked `node` with a `root`, the member that stands for its component.
 
@@ -54,18 +58,21 @@ def _roots(links: DataFrame, round_no: int) -> DataFrame | None:
     of the next, smaller graph, linked where local components overlap. Each round picks its roots
     in a new random order, so that long chains shrink geometrically too.
     """
-    links = checkpoint(links.where("a != b").select("a", "b").distinct())
-    count = links.count()
-    if not count:
+    links = checkpoint(links)
+    tasks = math.ceil(2 * links.count() / LINKS_PER_TASK)
+    if not tasks:
         return None
-    # Ranges keep the links of a node together, yet split a node that has too many for one task.
-    shares = links.repartitionByRange(math.ceil(count / LINKS_PER_TASK), "b", "a")
+    # A link goes to both its ends. Ranges then keep all neighbors of a node together, yet split a
+    # node that has too many for one task.
+    shares = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange(tasks, "a", "b")
     local = shares.mapInArrow(partial(_local_roots, round_no), "node bigint, root bigint")
-    # A node has at most one root from each task.
-    merged = checkpoint(local.groupBy("node").agg(F.collect_set("root").alias("roots")))
-    root = F.array_min("roots")
+    # A node has at most one root from each task. No result outgrows the shares it comes from, so
+    # none is stored in more files.
+    merged = local.groupBy("node").agg(F.collect_set("root").alias("roots"))
+    merged, root = checkpoint(merged.coalesce(tasks)), F.array_min("roots")
     roots = merged.select("node", root.alias("root"))
-    above = _roots(merged.select(F.explode("roots").alias("a"), root.alias("b")), round_no + 1)
+    overlaps = _distinct(merged.select(F.explode("roots").alias("a"), root.alias("b")))
+    above = _roots(overlaps.coalesce(tasks), round_no + 1)
     if above is None:
         return roots
     roots = look_up(roots, above.toDF("root", "above"), "root")
