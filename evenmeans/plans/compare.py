@@ -1,7 +1,8 @@
 """The main job: fit ordinary and fair k-means from the same start, and score both for fairness."""
 
+import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from evenmeans.functions import placement
 from evenmeans.functions.draws import DEFAULT_SEED
@@ -27,8 +29,14 @@ from evenmeans.sources.models import Model
 from evenmeans.sources.small import small_frame
 from evenmeans.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 METHODS = ("standard", "fair")
 SUMMARY_SCHEMA = "n bigint, n_a bigint, n_b bigint, phi_standard double, phi_fair double"
+STRICT_SCHEMA = (
+    "dataset string, status string, bad_file string, bad_line bigint, n bigint, n_a bigint, "
+    "n_b bigint, seeds array<double>, phi_standard double, phi_fair double"
+)
 TIMED_PHASES = ("seeding", "standard_fit", "fair_fit", "standard_scoring", "fair_scoring")
 WORKER_COUNTS = (2, 4, 8, 16)
 
@@ -40,11 +48,15 @@ OnMalformed = Literal["quarantine", "fail"]
 
 @dataclass(frozen=True)
 class Comparison:
-    """Centers and scores by method, and each phase's milliseconds. Every fit includes seeding."""
+    """Centers and scores by method, each phase's milliseconds, and the start that both shared.
+
+    The time of every fit includes seeding.
+    """
 
     centers: dict[str, np.ndarray]
     scores: dict[str, Score]
     millis: dict[str, int]
+    start: np.ndarray
 
     def summary(self) -> tuple[int, int, int, float | None, float | None]:
         """The values of `SUMMARY_SCHEMA`."""
@@ -108,7 +120,8 @@ def compare_blocks(
     with timed("seeding"):
         first = starting_centers(blocks, start, seed)
     if len(first) == 0:
-        return Comparison(dict.fromkeys(METHODS, first), dict.fromkeys(METHODS, Score()), millis)
+        unscored = dict.fromkeys(METHODS, Score())
+        return Comparison(dict.fromkeys(METHODS, first), unscored, millis, first)
 
     runs = {
         "standard": Run(first, placement.standard, iterations, standard_tolerance),
@@ -125,7 +138,7 @@ def compare_blocks(
         with timed(f"{turn}_scoring"):
             models = {method: Scoped(centers[method]) for method in methods}
             scores |= score_together(blocks, models, groups)
-    return Comparison(centers, scores, millis)
+    return Comparison(centers, scores, millis, first)
 
 
 def compare_clusterings(points: DataFrame, start: Start, iterations: int, **options) -> Comparison:
@@ -149,18 +162,20 @@ def loaded_files(
 ) -> Iterator[tuple[PointBlocks, int]]:
     """Cached blocks of point files in `partitions` partitions, and the number of malformed lines.
 
-    Each line is parsed once and cached once: the malformed ones ride along beside the blocks.
+    Each line is parsed once and cached once: the malformed ones ride along beside the blocks. Only
+    a strict load that fails reads the files again, to number the first of them.
     """
     if on_malformed not in ("quarantine", "fail"):
         raise ValueError("on_malformed must be 'quarantine' or 'fail'")
     lines = text.read_lines(spark, path)
-    checked = text.check_lines(text.with_line_ids(lines), dims or text.infer_dims(lines))
-    if on_malformed == "fail":
-        checked = text.failing_on_malformed(checked)
+    dims = dims or text.infer_dims(lines)
+    checked = text.check_lines(text.with_line_ids(lines), dims)
     status = F.col("status")
     fault = F.when(status != text.GOOD, F.to_json(F.array("file_name", "line_text", status)))
     rows = checked.where(status != text.BLANK).withColumn("fault", fault).repartition(partitions)
     with blocks_for(rows, start, aside="fault").cached() as blocks:
+        if on_malformed == "fail" and not blocks.set_aside.isEmpty():
+            raise text.first_malformed(spark, path, dims)
         fields, counted = F.from_json("note", "array<string>"), Observation()
         faults = blocks.set_aside.select(fields[0], fields[1], fields[2])
         faults = faults.toDF("file_name", "line_text", "reason")
@@ -168,6 +183,10 @@ def loaded_files(
         yield blocks, counted.get.get("n", 0)
 
 
+def _describe_input(path: str, partitions: int, k: int, iterations: int) -> str:
+    return f"input: {path} L={partitions} K={k} M={iterations}"
+
+
 def compare_files(
     spark: SparkSession,
     path: str,
@@ -183,8 +202,9 @@ def compare_files(
     """Compare both methods on text files, given L partitions, K or start centers, and M iterations.
 
     The malformed lines, both models and the report are written below `output`, by default a new
-    shared folder. With `on_malformed="fail"`, a malformed line stops the job instead. Every pass
-    has L tasks, and the reported times leave out loading. Other options go to `compare_blocks`.
+    shared folder. With `on_malformed="fail"`, the first malformed line is raised as `MalformedLine`
+    before any fit. Every pass has L tasks, and the reported times leave out loading. Other options
+    go to `compare_blocks`.
     """
     output = output or folders.new_folder(spark, "comparison")
     loading = loaded_files(spark, path, dims, partitions, start, output, on_malformed)
@@ -192,7 +212,7 @@ def compare_files(
         comparison = compare_blocks(blocks, start, iterations, **options)
     k = start if isinstance(start, Integral) else len(comparison.centers["fair"])
     report = (
-        f"input: {path} L={partitions} K={k} M={iterations}\n"
+        f"{_describe_input(path, partitions, k, iterations)}\n"
         f"malformed lines: {rejected}, kept in {output}/quarantine\n"
         f"{comparison.describe()}\n"
     )
@@ -231,6 +251,39 @@ def compare_datasets(
     return small_frame(spark, rows, f"dataset string, {SUMMARY_SCHEMA}")
 
 
+def compare_strictly(
+    spark: SparkSession, datasets: Mapping[str, DatasetSettings], output: str
+) -> DataFrame:
+    """Run the main job with a strict load on each folder that `datasets` has settings for.
+
+    A dataset's `status` is `failed`, with the `bad_file` and `bad_line` that stopped it; `empty`;
+    or `done`, with its counts, its `seeds` end to end and both objectives. Neither of the first two
+    stops the others. The runs take turns, so that their times are their own. Each one's report is
+    logged, and written below `output` in a folder numbered like the run.
+    """
+
+    def compare_one(path: str, settings: DatasetSettings, folder: str) -> tuple[dict, str]:
+        arguments = settings.partitions, settings.k, settings.iterations
+        options = {"dims": settings.dims, "on_malformed": "fail", "time_apart": True}
+        try:
+            comparison, report = compare_files(spark, path, *arguments, output=folder, **options)
+        except text.MalformedLine as bad:
+            report = f"{_describe_input(path, *arguments)}\nstopped: {bad}\n"
+            folders.write_small_file(spark, f"{folder}/report.txt", report)
+            return {"status": "failed", "bad_file": bad.file_name, "bad_line": bad.line_no}, report
+        if len(comparison.start) == 0:
+            return {"status": "empty"}, report
+        summary = dict(zip(StructType.fromDDL(SUMMARY_SCHEMA).names, comparison.summary()))
+        return {"status": "done", "seeds": comparison.start.ravel().tolist(), **summary}, report
+
+    rows, columns = [], StructType.fromDDL(STRICT_SCHEMA).names[1:]
+    for number, (path, settings) in enumerate(datasets.items()):
+        outcome, report = compare_one(path, settings, f"{output}/{number}")
+        log.info("dataset %s\n%s", settings.dataset, report)
+        rows.append((settings.dataset, *map(outcome.get, columns)))
+    return small_frame(spark, rows, STRICT_SCHEMA)
+
+
 def scaling_report(
     spark: SparkSession,
     path: str,

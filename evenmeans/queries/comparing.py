@@ -13,7 +13,7 @@ from evenmeans.plans import compare
 from evenmeans.plans.experiments import fit_both_ways
 from evenmeans.queries import inputs, sql
 from evenmeans.sources import text
-from evenmeans.sources.folders import new_folder, scratch_folder
+from evenmeans.sources.folders import make_folder, new_folder, scratch_folder
 from evenmeans.sources.small import first_rows, small_frame
 from evenmeans.sources.tables import read_table
 
@@ -98,6 +98,20 @@ COMPARE_ALL_DATASETS_SQL = f"""
 """
 
 
+def strict_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job on every listed dataset, or the file and line at which its strict load stops."""
+    datasets = dict(enumerate(inputs.listed_datasets(spark, data_dir)))
+    names = [(number, settings.dataset) for number, settings in datasets.items()]
+    listed = F.broadcast(small_frame(spark, names, "dataset_no int, dataset string"))
+    lines = read_table(spark, data_dir, "point_lines").join(listed, "dataset")
+    with scratch_folder(spark, "input-files") as scratch:
+        text.write_ordered_folders(lines, scratch, "dataset_no")
+        paths = {f"{scratch}/dataset_no={number}": datasets[number] for number in datasets}
+        for path in paths:
+            make_folder(spark, path)
+        return compare.compare_strictly(spark, paths, new_folder(spark, "strict-comparison"))
+
+
 def executor_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's times per phase with 2, 4, 8 and 16 workers, and whether its results agree."""
     with _main_dataset_files(spark, data_dir) as path:

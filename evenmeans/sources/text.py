@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenmeans.functions.vectors import all_finite
@@ -25,17 +25,27 @@ class WriteCounts(NamedTuple):
     skipped: int
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob: `file_name`, `line_text`.
+class MalformedLine(ValueError):
+    """A line that stopped a strict load. `line_no` counts from 1, blank lines included."""
+
+    def __init__(self, file_name: str, line_no: int, reason: str, line_text: str):
+        super().__init__(f"bad {reason} in {file_name}: {line_text} (line {line_no})")
+        self.file_name, self.line_no = file_name, line_no
+
+
+def read_lines(spark: SparkSession, path: str, *extra: str) -> DataFrame:
+    """The lines of a file, folder or glob: `file_name`, `line_text` and any `extra` metadata.
 
     Lines below a folder `source_file=<name>` are named after that, and not after their part file.
     """
     files = spark.read.text(path)
     if "source_file" not in files.columns:
-        return files.select("_metadata.file_name", F.col("value").alias("line_text"))
+        return files.select("_metadata.file_name", F.col("value").alias("line_text"), *extra)
     if dict(files.dtypes)["source_file"] != "string":
         files = spark.read.schema("value string, source_file string").text(path)
-    return files.select(_file_name(), F.col("value").alias("line_text"))
+    # Spark reads the folder of the empty name back as null.
+    file_name = F.coalesce("source_file", F.lit("")).alias("file_name")
+    return files.select(file_name, F.col("value").alias("line_text"), *extra)
 
 
 def _file_name() -> Column:
@@ -119,6 +129,31 @@ def failing_on_malformed(checked: DataFrame) -> DataFrame:
     return checked.withColumn("status", sound)
 
 
+def first_malformed(spark: SparkSession, path: str, dims: int) -> MalformedLine | None:
+    """The first malformed line by file name and place in the file, if there is one.
+
+    No file is sorted or read by a single task: each split reports how many lines it has and where
+    its first fault is. The part files of a `source_file` folder count as one file, in their order.
+    """
+    lines = read_lines(spark, path, "_metadata.file_path", "_metadata.file_block_start")
+    checked = check_lines(with_line_ids(lines), dims)
+    place, split = F.col("point_id"), ("file_name", "file_path", "file_block_start")
+    fault = F.when(~F.col("status").isin(GOOD, BLANK), F.struct(place, "status", "line_text"))
+    splits = checked.groupBy(*split).agg(
+        F.count("*").alias("n"), F.min(place).alias("start"), F.min(fault).alias("fault")
+    )
+    file = F.regexp_replace("file_path", r"(/source_file=[^/]*)/[^/]*$", "$1")
+    splits = folders.checkpoint(splits.withColumn("file", file))
+    # Shorter paths come first, because the numbers of part files can outgrow their padding.
+    order = F.length("file_path"), "file_path", "file_block_start"
+    before = F.sum("n").over(Window.partitionBy("file").orderBy(*order)) - F.col("n")
+    numbered = splits.withColumn("line_no", before + F.col("fault.point_id") - F.col("start") + 1)
+    found = numbered.dropna(subset="line_no").orderBy("file_name", "file", "line_no").first()
+    if found is None:
+        return None
+    return MalformedLine(found.file_name, found.line_no, found.fault.status, found.fault.line_text)
+
+
 def read_points(
     spark: SparkSession,
     path: str,
@@ -173,6 +208,12 @@ def write_line_folders(lines: DataFrame, root: str, *by: str, append: bool = Fal
     writer.partitionBy(*by).text(root)
 
 
+def write_ordered_folders(lines: DataFrame, root: str, *by: str) -> None:
+    """Like `write_line_folders`, but a file's parts hold its lines in order of `line_id`."""
+    order = (*by, "file_name", "line_id")
+    write_line_folders(lines.repartitionByRange(*order).sortWithinPartitions(*order), root, *by)
+
+
 def write_dataset_folders(lines: DataFrame, root: str, append: bool = False) -> None:
     """Put each dataset's lines in its own folder of text files, `<root>/dataset=<name>`."""
     write_line_folders(lines, root, "dataset", append=append)

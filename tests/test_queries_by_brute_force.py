@@ -297,6 +297,7 @@ def test_without_points_only_centers_and_reports_of_zero_counts_are_left(spark,
         "multi_group_fair_kmeans",
         "relocate_idle_centers",
         "stream_online_fair_kmeans",
+        "strict_comparison",
         "trimmed_fair_kmeans",
     }
 
