@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenmeans.operators.history import assignment_history, costs_as_of
 from evenmeans.plans import deploy, resumable
 from evenmeans.plans.maintenance import AssignmentTable, StatisticsTable
 from evenmeans.queries import inputs, sql
 from evenmeans.sources.folders import new_folder
 from evenmeans.sources.models import ModelHistory
-from evenmeans.sources.tables import read_table
+from evenmeans.sources.tables import read_table, write_table
 
 _CORRECTED_POINTS = f"""(
     SELECT * FROM (
@@ -91,3 +92,31 @@ REFRESH_CLUSTER_STATS_SQL = f"""
     FROM (SELECT *, {sql.coordinates("features")} FROM {sql.assigned(_CORRECTED_POINTS, "k100")})
     GROUP BY cluster_no, grp, dim
 """
+
+
+def group_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each point's successive assignments, and restate the costs on each date of a change."""
+    points, changes = (read_table(spark, data_dir, name) for name in ("points", "point_changes"))
+    history = assignment_history(points, changes, inputs.center_set(spark, data_dir, "k100"))
+    stored = write_table(history, new_folder(spark, "assignment-history"))
+    return costs_as_of(stored, changes.select(F.to_date("changed_at").alias("as_of_date")))
+
+
+_POINTS_BY_DATE = f"""(
+    SELECT * FROM (
+        SELECT as_of_date, features, grp
+        FROM (SELECT DISTINCT changed_at::DATE AS as_of_date FROM point_changes)
+        JOIN (FROM points UNION ALL BY NAME FROM point_changes)
+            ON changed_at IS NULL OR changed_at::DATE <= as_of_date
+        QUALIFY row_number() OVER (
+            PARTITION BY as_of_date, point_id ORDER BY changed_at DESC NULLS LAST, change_id DESC
+        ) = 1 AND is_removal IS NOT TRUE
+    ) WHERE {sql.is_valid(7)}
+)"""
+GROUP_COST_HISTORY_SQL = f"""
+    SELECT *, max(cost) OVER (PARTITION BY as_of_date) AS phi
+    FROM (
+        SELECT as_of_date, grp, count(*) AS n, avg(cost) AS cost
+        FROM {sql.assigned(_POINTS_BY_DATE, "k100")} GROUP BY as_of_date, grp
+    )
+"""
