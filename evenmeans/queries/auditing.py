@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenmeans.operators import audit, quantiles, sampling, siting
+from evenmeans.functions.vectors import is_vector
+from evenmeans.operators import areas, audit, proportional, quantiles, sampling, siting, unlabelled
 from evenmeans.operators.transforms import Standardizer
 from evenmeans.queries import inputs, sql
+from evenmeans.sources.tables import read_table
 
 
 def district_fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,3 +197,63 @@ GREEDY_ADDED_CENTERS_SQL = f"""
     SELECT len(opened)::INT AS step_no, opened[-1] AS cluster_no, phi, cost_a, cost_b
     FROM steps WHERE len(opened) > 0
 """
+
+
+def proportional_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup's depot, when every depot must get 80% or more of each group's overall share."""
+    pickups, depots = inputs.pickups_and(spark, data_dir, "depots")
+    return proportional.proportional_assignment(pickups, depots, "pickup_id", ratio=0.8)
+
+
+def underserved_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of touching cells, 1/256 degree wide, that each cause 1/2000 of a label's cost."""
+    pickups = read_table(spark, data_dir, "pickups").where("abs(lat) <= 90 AND abs(lon) <= 180")
+    depots = inputs.center_set(spark, data_dir, "depots")
+    found = areas.underserved_areas(inputs.as_pickup_points(pickups), depots, 256, 1 / 2000)
+    cell = "int(cell_x) AS cell_lat", "int(cell_y) AS cell_lon"
+    return found.selectExpr("grp", *cell, "n_cells", "n", "x AS lat", "y AS lon", "cost_share")
+
+
+UNDERSERVED_AREAS_SQL = f"""
+    WITH RECURSIVE hot AS MATERIALIZED (
+        SELECT *, total / sum(total) OVER (PARTITION BY grp) AS share
+        FROM (
+            SELECT grp, [floor(256 * lat)::INT, floor(256 * lon)::INT] AS cell, count(*) AS size,
+                   sum(lat) AS lats, sum(lon) AS lons, sum(cost) AS total
+            FROM {sql.ASSIGNED_PICKUPS} WHERE abs(lat) <= 90 AND abs(lon) <= 180 GROUP BY ALL
+        ) QUALIFY total > 0 AND share >= 1 / 2000
+    ), reach(grp, cell, other) AS (
+        SELECT grp, cell, cell FROM hot
+        UNION
+        SELECT r.grp, r.cell, h.cell FROM reach r JOIN hot h ON r.grp = h.grp
+            AND abs(r.other[1] - h.cell[1]) <= 1 AND abs(r.other[2] - h.cell[2]) <= 1
+    )
+    SELECT grp, area[1] AS cell_lat, area[2] AS cell_lon, count(*) AS n_cells,
+           sum(size)::BIGINT AS n, sum(lats) / n AS lat, sum(lons) / n AS lon,
+           sum(share) AS cost_share
+    FROM hot JOIN (SELECT grp, cell, min(other) AS area FROM reach GROUP BY ALL) USING (grp, cell)
+    GROUP BY grp, area
+"""
+
+
+def missing_label_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least and greatest cost that each label could have if unlabelled points belong to it."""
+    points = read_table(spark, data_dir, "points").where(is_vector("features", inputs.POINT_DIMS))
+    return unlabelled.missing_label_bounds(points, inputs.center_set(spark, data_dir, "k100"))
+
+
+_LABELLED_OR_NOT = f"(FROM points WHERE {sql.is_vector(7)})"
+MISSING_LABEL_BOUNDS_SQL = f"""
+    WITH costs AS MATERIALIZED (SELECT grp, cost FROM {sql.assigned(_LABELLED_OR_NOT, "k100")}),
+    runs AS (
+        SELECT 0 AS taken, 0::DOUBLE AS added
+        UNION ALL
+        SELECT count(*) OVER run, sum(cost) OVER run FROM costs, (VALUES (1), (-1)) signs(sign)
+        WHERE grp IS NULL WINDOW run AS (PARTITION BY sign ORDER BY sign * cost)
+    )
+    SELECT grp, n, max(taken) AS n_unlabelled, total / n AS cost,
+           min((total + added) / (n + taken)) AS cost_lo,
+           max((total + added) / (n + taken)) AS cost_hi
+    FROM (SELECT grp, count(*) AS n, sum(cost) AS total FROM costs GROUP BY grp), runs
+    WHERE grp IS NOT NULL GROUP BY grp, n, total
+"""

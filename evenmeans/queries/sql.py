@@ -5,9 +5,13 @@ def squared_distance(left: str, right: str) -> str:
     return f"list_sum(list_transform({left}, lambda v, d: (v - {right}[d]) * (v - {right}[d])))"
 
 
-def is_valid(dims: int | str) -> str:
+def is_vector(dims: int | str) -> str:
     finite = "len(list_filter(features, lambda v: isfinite(v)))"
-    return f"grp IS NOT NULL AND len(features) = {dims} AND {finite} = {dims}"
+    return f"len(features) = {dims} AND {finite} = {dims}"
+
+
+def is_valid(dims: int | str) -> str:
+    return f"grp IS NOT NULL AND {is_vector(dims)}"
 
 
 def coordinates(vector: str, name: str = "coord") -> str:
