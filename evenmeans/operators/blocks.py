@@ -4,6 +4,7 @@ A block is one Arrow batch of a partition, seen as NumPy arrays. For repeated pa
 cached with one row per block, so that no pass pays again for converting single rows.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -111,6 +112,16 @@ def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
         )
 
 
+def _freeze_imports() -> None:
+    """Spare the garbage collection that follows every task its walk over all imported modules.
+
+    That walk costs as much as a pass over a small partition. A worker freezes again only after its
+    objects have doubled, so garbage cannot pile up from task to task.
+    """
+    if len(gc.get_objects()) > gc.get_freeze_count():
+        gc.freeze()
+
+
 @dataclass(frozen=True, eq=False)
 class PointBlocks:
     """A DataFrame of points that tasks read block by block.
@@ -159,6 +170,7 @@ class PointBlocks:
         decode = self.decode
 
         def over_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _freeze_imports()
             yield from task(block for batch in batches for block in decode(batch))
 
         return self.frame.mapInArrow(over_blocks, schema)
