@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from evenmeans.functions.draws import DEFAULT_SEED, random_key
 from evenmeans.llm.components import unite, with_components
 from evenmeans.llm.joins import look_up
-from evenmeans.llm.quantization import ProductIndex, unit_vectors
+from evenmeans.llm.quantization import CALIBRATION_PAIRS, ProductIndex, unit_vectors
 from evenmeans.llm.texts import binary_array, flat_bytes
 from evenmeans.sources.folders import checkpoint
 from evenmeans.sources.small import small_frame
@@ -162,10 +162,12 @@ def _fit_index(
     if not total:
         return None
     draw = F.pmod(random_key(seed, "digest"), F.lit(total))
-    drawn = nodes.select(draw.alias("draw"), "digest", "vector").where(draw < 2 * sample_rows + 64)
-    sample = drawn.orderBy("draw", "digest").limit(sample_rows).select("vector").toArrow()
-    lists = max(1, min(math.isqrt(largest), len(sample) // _SAMPLE_ROWS_PER_LIST))
-    return ProductIndex.fit(sample["vector"].combine_chunks(), lists, min_cosine, recall, seed)
+    wanted = sample_rows + CALIBRATION_PAIRS
+    drawn = nodes.select(draw.alias("draw"), "digest", "vector").where(draw < 2 * wanted + 64)
+    sample = drawn.orderBy("draw", "digest").limit(wanted).select("vector").toArrow()["vector"]
+    most_lists = min(len(sample), sample_rows) // _SAMPLE_ROWS_PER_LIST
+    lists = max(1, min(math.isqrt(largest), most_lists))
+    return ProductIndex.fit(sample.combine_chunks(), lists, min_cosine, recall, seed, sample_rows)
 
 
 def near_duplicate_vectors(
@@ -185,7 +187,8 @@ def near_duplicate_vectors(
     `component_id` (the smallest id that links lead to) and `kept` (whether that is its own id). No
     pair below `min_cosine` is linked. Searches visit enough lists to find about `recall` of the
     pairs right at it, and more of the closer ones. The index is fitted on up to `sample_rows`
-    distinct vectors and holds all; a larger sample allows more lists.
+    distinct vectors and holds all; a larger sample allows more lists. How many of them a search
+    visits is calibrated on other vectors than those.
 
     With `label`, only rows with equal labels that are not null are compared. Vectors of different
     widths are never linked. Vectors that are null, empty or zero, or hold a null or non-finite

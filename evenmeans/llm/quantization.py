@@ -15,10 +15,11 @@ from evenmeans.llm.texts import offsets_of, ranges
 
 SUBSPACE_DIMS = 4
 CODEWORDS = 256
+# The probes are calibrated on this many pairs, made from up to as many held-out vectors.
+CALIBRATION_PAIRS = 4096
 
 _LLOYD_ITERATIONS = 8
 _VECTORS_PER_CODEWORD = 24
-_CALIBRATION_PAIRS = 4096
 _ROWS_AT_ONCE = 1024
 
 
@@ -80,24 +81,38 @@ class ProductIndex:
 
     @classmethod
     def fit(
-        cls, sample: pa.Array, lists: int, min_cosine: float, recall: float, seed: int
+        cls,
+        sample: pa.Array,
+        lists: int,
+        min_cosine: float,
+        recall: float,
+        seed: int,
+        max_fit_rows: int | None = None,
     ) -> "ProductIndex":
-        """Fit on some vectors, with enough probes to find `recall` of the pairs at `min_cosine`."""
+        """Fit on some vectors, with enough probes to find `recall` of the pairs at `min_cosine`.
+
+        Fitted vectors lie nearer to their centroids than all others and need fewer probes. So the
+        end of the sample, which must be in random order, is held out to calibrate the probes on.
+        """
         random = np.random.default_rng(seed)
         width = np.median(sample.value_lengths().to_numpy())
         points = unit_vectors(sample, math.ceil(width / SUBSPACE_DIMS) * SUBSPACE_DIMS)
-        centroids = _kmeans(points, lists, random)
-        some = points[: CODEWORDS * _VECTORS_PER_CODEWORD]
+        fit_rows = len(points) - min(CALIBRATION_PAIRS, len(points) // 4)
+        fitted, held_out = np.split(points, [min(fit_rows, max_fit_rows or fit_rows)])
+        centroids = _kmeans(fitted, lists, random)
+        some = fitted[: CODEWORDS * _VECTORS_PER_CODEWORD]
         residuals = (some - centroids[_nearest(some, centroids)]).astype(np.float32)
         codebooks = np.stack([_kmeans(part, CODEWORDS, random) for part in _parts(residuals)])
         index = cls(centroids, codebooks, len(centroids))
-        return replace(index, probes=index._sufficient_probes(points, min_cosine, recall, random))
+        if not len(held_out):
+            return index
+        return replace(index, probes=index._sufficient_probes(held_out, min_cosine, recall, random))
 
     def _sufficient_probes(
         self, points: np.ndarray, cosine: float, recall: float, random: np.random.Generator
     ) -> int:
         """Turn points towards others by the largest linked angle, and see how far lists move."""
-        here, towards = points[random.integers(len(points), size=(2, _CALIBRATION_PAIRS))]
+        here, towards = points[random.integers(len(points), size=(2, CALIBRATION_PAIRS))]
         aside = towards + random.normal(scale=1e-6, size=here.shape)
         aside -= here * (aside * here).sum(axis=1, keepdims=True)
         aside /= np.linalg.norm(aside, axis=1, keepdims=True)

@@ -60,6 +60,24 @@ def test_recall_right_at_the_threshold_and_no_link_below_it(spark):
     assert sum(row.n_links for row in found) == 2 * len(links)
 
 
+def test_recall_outside_the_sample_with_eight_sample_rows_per_list():
+    rng = np.random.default_rng(3)
+    sample, points = unit(rng.normal(size=(2, 8_192, 64)))
+    index = ProductIndex.fit(pa.array(sample.tolist()), 1_024, 0.93, 0.99, seed=1)
+    here, there = index.probe(points), index.probe(turned(rng, points, 0.93))
+    meet = (here == there[:, :1]).any(axis=1) | (there == here[:, :1]).any(axis=1)
+    assert meet.mean() >= 0.985 and index.probes < 32
+
+
+def test_recall_in_a_table_much_larger_than_the_sample(spark):
+    rng = np.random.default_rng(4)
+    points = unit(rng.normal(size=(8_192, 64)))
+    partners = turned(rng, points, 0.9301)
+    rows = [(no, v.tolist(), 0) for no, v in enumerate(np.vstack([points, partners]))]
+    found = near_duplicate_vectors(frame(spark, rows), 0.93, sample_rows=1_024)
+    assert found.where("vec_id = component_id + 8192").count() >= 0.985 * 8_192
+
+
 def test_a_crowd_that_is_cut_into_tiles_counts_each_link_once(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "TILE_MEMBERS", 25)
     monkeypatch.setattr(embeddings, "MAX_TILE_VALUES", 90 * 18)
