@@ -31,22 +31,32 @@ _SLACK = 1e-9
 
 @dataclass(frozen=True)
 class Spots:
-    """A signature is an anchor and `chain_length` content words, every `distance`-th after it."""
+    """A signature is an anchor and `chain_length` content words, every `distance`-th after it.
+
+    Where anchors are too scarce to stand for a text, every content word starts a chain as well: in
+    each stretch of more than `max_gap` words without an anchor, and throughout a text whose anchors
+    give fewer than `min_signatures` distinct signatures.
+    """
 
     anchors: frozenset[str] = frozenset(" ".join(COMMON_WORDS.values()).split())
     distance: int = 2
     chain_length: int = 3
+    max_gap: int = 12
+    min_signatures: int = 5
 
     def __post_init__(self):
         if self.distance < 1 or self.chain_length < 1:
             raise ValueError("distance and chain_length must be at least 1")
+        if self.max_gap < 0 or self.min_signatures < 1:
+            raise ValueError("max_gap must be at least 0, and min_signatures at least 1")
 
     def signatures(self, text: Column | str) -> Column:
         """A text's distinct signatures as sorted 64-bit hashes. There is always at least one.
 
         Words are runs of letters, marks and digits in lower case, and a chain stops short where the
-        text does. In a text without anchors every word serves as one. A text without words has its
-        own hash as its only signature, and a null text is empty.
+        text does. An anchor whose chain is empty gives no signature. A text of anchors alone has
+        the hash of all its words as its only signature, and one without words its own hash. A null
+        text is empty.
         """
 
         def is_anchor(word: Column) -> Column:
@@ -56,14 +66,33 @@ class Spots:
             steps = range(self.distance - 1, self.distance * self.chain_length, self.distance)
             return F.xxhash64(anchor, *(F.get(content, passed + step) for step in steps))
 
+        def anchored(words: Column, content: Column, passed: Column) -> Column:
+            followed = F.filter(passed, lambda count: count + self.distance <= F.size(content))
+            chains = F.transform(followed, lambda count, n: chain(words[count + n], content, count))
+            return F.array_distinct(chains)
+
+        def filled(found: Column, content: Column, passed: Column) -> Column:
+            max_gap = F.when(F.size(found) < self.min_signatures, 0).otherwise(self.max_gap)
+            stretches = F.zip_with(
+                F.concat(F.array(F.lit(0)), passed),
+                F.concat(passed, F.array(F.size(content))),
+                lambda first, end: F.when(end - first > max_gap, F.sequence(first, end - 1)),
+            )
+            starts = F.flatten(F.array_compact(stretches))
+            chains = F.transform(starts, lambda at: chain(content[at], content, at + 1))
+            return F.concat(found, chains)
+
         def from_words(words: Column, content: Column) -> Column:
+            def from_anchors(passed: Column) -> Column:
+                chains = anchored(words, content, passed)
+                return let(chains, lambda found: filled(found, content, passed))
+
             places = F.array_compact(F.transform(words, lambda w, at: F.when(is_anchor(w), at)))
             # The n-th anchor has n anchors before it, and the rest are content words.
-            anchored = F.transform(places, lambda at, n: chain(words[at], content, at - n))
-            unanchored = F.transform(words, lambda word, at: chain(word, words, at + 1))
+            content_before = F.transform(places, lambda at, n: at - n)
             return (
-                F.when(F.size(content) < F.size(words), anchored)
-                .when(F.size(words) > 0, unanchored)
+                F.when(F.size(content) > 0, let(content_before, from_anchors))
+                .when(F.size(words) > 0, F.array(F.xxhash64(words)))
                 .otherwise(F.array(F.xxhash64(text_or_empty(text))))
             )
 

@@ -1,4 +1,5 @@
 import random
+from itertools import groupby, islice
 
 import pytest
 import regex
@@ -21,12 +22,20 @@ from tests.llm.corpus import (
 
 def signatures(text, spots):
     parts = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    starts = [at for at, word in enumerate(parts) if word in spots.anchors] or range(len(parts))
-    found = set()
-    for at in starts:
-        content = [word for word in parts[at + 1 : at + 200] if word not in spots.anchors]
-        found.add((parts[at], *content[spots.distance - 1 :: spots.distance][: spots.chain_length]))
-    return found or {text or ""}
+
+    def chain(at):
+        later = (parts[no] for no in range(at + 1, len(parts)) if parts[no] not in spots.anchors)
+        reach = spots.distance * spots.chain_length
+        return (parts[at], *islice(later, spots.distance - 1, reach, spots.distance))
+
+    chains = (chain(at) for at, word in enumerate(parts) if word in spots.anchors)
+    found = {signature for signature in chains if len(signature) > 1}
+    too_few = len(found) < spots.min_signatures
+    for is_anchor, run in groupby(range(len(parts)), lambda at: parts[at] in spots.anchors):
+        run = list(run)
+        if not is_anchor and (too_few or len(run) > spots.max_gap):
+            found.update(map(chain, run))
+    return found or {tuple(parts) or text or ""}
 
 
 def jaccard(left, right):
@@ -42,6 +51,8 @@ def test_a_hand_worked_sentence(spark):
     spots = Spots(frozenset({"a", "the", "is"}), distance=1, chain_length=2)
     text = F.lit("Menu | The cat is a quiet animal, the end")
     chains = ["the cat quiet", "is quiet animal", "a quiet animal", "the end"]
+    # Four signatures are too few, so the content words start chains as well.
+    chains += ["menu cat quiet", "cat quiet animal", "quiet animal end", "animal end", "end"]
     hashes = F.array(*(F.xxhash64(*map(F.lit, chain.split())) for chain in chains))
     found, expected = spark.range(1).select(spots.signatures(text), hashes).first()
     assert found == sorted(expected)
@@ -63,6 +74,29 @@ def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark, spots):
         assert pruned == (full if is_possible else None)
 
 
+def test_stray_anchors_do_not_stand_for_a_whole_text(spark):
+    # These word lists and fragments are made up for the test.
+    one, other = (" ".join(f"{stem}{no}" for no in range(90)) for stem in ("ka", "lu"))
+    footer = "the page is part of a site with news for people in town and around it every day"
+    texts = [f"{body} {end}" for body in (one, other) for end in (footer, "")]
+    texts += [f"{stem}1 {stem}2 {stem}3 of old times" for stem in ("mo", "ni")]
+    texts += ["The harbour.", "The meadow.", "the of", "of the", "the"]
+    rows = [*enumerate(texts), (100, f"{one} the"), (101, f"{other} the"), (102, "THE HARBOUR")]
+
+    found = dict(similar_classes(documents(spark, rows), 0.95).collect())
+
+    assert found == {no: no for no in range(len(texts))} | {100: 1, 101: 3, 102: 6}
+
+
+def test_only_long_stretches_without_an_anchor_add_to_running_prose(spark):
+    story = "the cat is a quiet animal and sleeps in the warm sun all day"
+    texts = [" ".join([*(f"item{no}" for no in range(count)), story]) for count in (0, 12, 13)]
+    sets = (Spots().signatures(F.lit(text)) for text in texts)
+    plain, with_menu, with_list = map(set, spark.range(1).select(*sets).first())
+    assert len(plain) == 6 and with_menu == plain
+    assert with_list > plain and len(with_list) == 6 + 13
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.8])
 def test_pruning_loses_no_link(spark, threshold):
     rng, rows = random.Random(7), odd_rows()
