@@ -8,34 +8,40 @@ window by their weights. The stream of rounds is cut into sequences, so only the
 What a queue has sent after r rounds is the whole part of its credit so far. A task can therefore
 work out the deficits at any round from the sizes of the queues alone. They carry across partitions
 just as across windows, and the result equals that of one sequential pass.
+
+Any number of further sources can share the last queue. Its tokens are dealt to them through a
+binary tree, in which each fork is a deficit round-robin of two sides, weighted by their sizes. What
+a source has sent follows from the forks on its own path, so no task needs to know all sources.
 """
 
 import math
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenmeans.functions.draws import DEFAULT_SEED, random_key
 from evenmeans.llm.encoding import Encoding
+from evenmeans.llm.joins import look_up
 from evenmeans.llm.texts import flat_bytes, offsets_of, ranges, slices
 from evenmeans.sources.folders import checkpoint, new_folder
 from evenmeans.sources.small import small_frame
 
-# The most sources that get a queue of their own. All others share one more.
+# The most sources that get a queue of their own. All others take turns in one more.
 MAX_QUEUES = 255
-# A queue is laid out in stretches of about this many tokens, each numbered by one task.
+# A source is laid out in stretches of about this many tokens, each numbered by one task.
 TOKENS_PER_STRETCH = 1 << 16
 MAX_STRETCHES = 1 << 20
 
 # Credit is counted in whole units of 2^-16 tokens, so that all tasks round alike.
 _CREDIT_BITS = 16
+_ROUNDS_AT_ONCE = 4096
 
 _PIECE_FIELDS = (
     "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
@@ -43,6 +49,40 @@ _PIECE_FIELDS = (
 )
 
 
+def _scaled(values: np.ndarray, times: np.ndarray, plus: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """`(values * times + plus) // by`, exact also where the product exceeds 64 bits."""
+    estimate = (values * (times / by)).astype(np.int64)
+    # Both products may wrap around, but their difference is small and comes out right.
+    return estimate + (values * times - estimate * by + plus) // by
+
+
+@dataclass(frozen=True)
+class Paths:
+    """For each of some documents, the forks that lead from its queue to its source.
+
+    A fork is the side taken (0 or 1), the tokens on that side, and the tokens on both. Side 0 has
+    always sent the whole part of its credit, and side 1 the rest.
+    """
+
+    forks: np.ndarray
+
+    def in_queue(self, docs: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Positions in the queue that are sent in the same rounds as these of the sources."""
+        for level in reversed(range(self.forks.shape[1])):
+            side, own, both = self.forks[docs, level].T
+            positions = _scaled(positions, both, (1 - side) * (both - 1), own)
+        return positions
+
+    def shares(self, docs: np.ndarray, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the tokens that the queue has `sent`, those of earlier sources and of each source."""
+        earlier = np.zeros_like(sent)
+        for level in range(self.forks.shape[1]):
+            side, own, both = self.forks[docs, level].T
+            share = _scaled(sent, own, side * (both - 1), both)
+            earlier, sent = earlier + side * (sent - share), share
+        return earlier, sent
+
+
 @dataclass(frozen=True)
 class Rota:
     """The credit of every queue in every round. It grows evenly until the next queue runs dry.
@@ -82,23 +122,40 @@ class Rota:
         lacking = needs - self.credits[phase, queue]
         return self.starts[phase] + (lacking - 1) // self.quanta[phase, queue]
 
-    def turns(self, queue: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Cut documents of a queue where its turns end.
-
-        The rows of the result are each part's document, start in it, length and stream position.
+    def _sent_around(self, queue: int, rounds: np.ndarray) -> np.ndarray:
+        """Three rows: what earlier queues, this one and later ones have sent until each round."""
+        distinct, places = np.unique(rounds, return_inverse=True)
+        blocks = np.split(distinct, range(_ROUNDS_AT_ONCE, len(distinct), _ROUNDS_AT_ONCE))
+        totals = [
+            np.stack([part.sum(axis=1) for part in np.hsplit(sent, [queue, queue + 1])])
+            for sent in map(self.sent_before, blocks)
+        ]
+        return np.hstack(totals)[:, places]
+
+    def turns(
+        self, queue: int, starts: np.ndarray, lengths: np.ndarray, paths: Paths | None = None
+    ) -> np.ndarray:
+        """Cut documents of a queue where the turns of their sources end.
+
+        `starts` count within each source, and a queue of several sources needs their `paths`. The
+        rows of the result are each part's document, start in it, length and stream position.
         """
-        first, last = self.round_of(queue, starts), self.round_of(queue, starts + lengths - 1)
-        # A queue that earns less than a token a round sits most rounds out: go by its tokens.
+        paths, docs = paths or Paths(np.empty((len(starts), 0, 3))), np.arange(len(starts))
+        first = self.round_of(queue, paths.in_queue(docs, starts))
+        last = self.round_of(queue, paths.in_queue(docs, starts + lengths - 1))
+        # A source that earns less than a token a round sits most rounds out: go by its tokens.
         sparse = last - first >= lengths
         counts = np.where(sparse, lengths, last - first + 1)
-        docs, steps = np.repeat(np.arange(len(starts)), counts), ranges(0 * starts, counts)
-        rounds = np.where(
-            sparse[docs], self.round_of(queue, starts[docs] + steps), first[docs] + steps
-        )
-        before, after = self.sent_before(rounds), self.sent_before(rounds + 1)
-        begin = np.maximum(before[:, queue], starts[docs])
-        end = np.minimum(after[:, queue], (starts + lengths)[docs])
-        position = after[:, :queue].sum(axis=1) + begin + before[:, queue + 1 :].sum(axis=1)
+        docs, steps = np.repeat(docs, counts), ranges(0 * starts, counts)
+        by_token = self.round_of(queue, paths.in_queue(docs, starts[docs] + steps))
+        rounds = np.where(sparse[docs], by_token, first[docs] + steps)
+        _, queue_before, later_queues = self._sent_around(queue, rounds)
+        earlier_queues, queue_after, _ = self._sent_around(queue, rounds + 1)
+        earlier_before, before = paths.shares(docs, queue_before)
+        earlier_sources, after = paths.shares(docs, queue_after)
+        later_sources = queue_before - earlier_before - before
+        begin, end = np.maximum(before, starts[docs]), np.minimum(after, (starts + lengths)[docs])
+        position = earlier_queues + earlier_sources + begin + later_sources + later_queues
         is_new = (steps == 0) | (np.diff(rounds, prepend=-1) != 0)
         parts = np.stack([docs, begin - starts[docs], end - begin, position])
         return parts[:, is_new & (end > begin)]
@@ -118,7 +175,8 @@ def _pieces(rota: Rota, sequence_tokens: int, docs: pa.RecordBatch) -> np.ndarra
     parts = []
     for queue in np.unique(queues):
         rows = np.flatnonzero(queues == queue)
-        parts.append(rota.turns(queue, starts[rows], lengths[rows]))
+        forks = docs["path"].take(rows).flatten().to_numpy().reshape(len(rows), -1, 3)
+        parts.append(rota.turns(queue, starts[rows], lengths[rows], Paths(forks)))
         parts[-1][0] = rows[parts[-1][0]]
     parts = np.hstack(parts)
     row, start, length, position = parts[:, np.argsort(parts[0], kind="stable")]
@@ -174,40 +232,76 @@ def _tokenize(docs: DataFrame, encoding: Encoding, seed: int) -> DataFrame:
     return docs.sparkSession.read.schema(tokens.schema).parquet(path)
 
 
-def _queues(tokens: DataFrame, weights: Mapping | None) -> tuple[list, list[int]]:
-    """The sources with a queue of their own, and the sizes of these queues and the shared one."""
-    sizes = checkpoint(tokens.groupBy("source").agg(F.sum("doc_tokens").alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
+def _is_among(sources: Collection[str | None]) -> Column:
+    named = F.col("source").isin([name for name in sources if name is not None])
+    return F.when(F.col("source").isNull(), None in sources).otherwise(named)
+
+
+def _queues(sizes: DataFrame, weights: Mapping | None) -> tuple[list, list[int], int]:
+    """The sources with a queue of their own, all queues' sizes, and how many share the last."""
+    total, count = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     if weights is not None:
-        named = F.col("source").isin([name for name in weights if name is not None])
-        sizes = sizes.where(F.when(F.col("source").isNull(), None in weights).otherwise(named))
+        sizes = sizes.where(_is_among(weights))
     own = sizes.orderBy(F.desc("size"), "source").take(MAX_QUEUES)
     own_sizes = [row.size for row in own]
-    return [row.source for row in own], [*own_sizes, total - sum(own_sizes)]
-
-
-def _line_up(tokens: DataFrame, sources: list, sizes: list[int]) -> DataFrame:
-    """Add each document's `queue`, and the tokens `ahead` of it there in a seeded random order."""
-    stretches = [min(MAX_STRETCHES, size // TOKENS_PER_STRETCH + 1) for size in sizes]
-    own = zip(sources, range(len(sources)), stretches, strict=False)
-    own = small_frame(tokens.sparkSession, own, "name string, queue int, stretches bigint")
-    queued = (
-        tokens.join(F.broadcast(own), F.col("source").eqNullSafe(F.col("name")), "left")
-        .fillna({"queue": len(sources), "stretches": stretches[-1]})
-        .withColumn("stretch", F.col("queue") * MAX_STRETCHES + F.pmod("draw", "stretches"))
-        .drop("name", "stretches")
+    return [row.source for row in own], [*own_sizes, total - sum(own_sizes)], count - len(own)
+
+
+def _leaves(sizes: DataFrame, count: int) -> DataFrame:
+    """Number `count` sources as the `leaf` nodes of a tree, with the `path` of forks to each."""
+    sizes = sizes.withColumn("bucket", F.pmod(F.xxhash64("source"), F.lit(math.isqrt(count))))
+    buckets, counts = zip(*sorted(sizes.groupBy("bucket").count().collect()), strict=True)
+    firsts = zip(buckets, offsets_of(np.array(counts)).tolist(), strict=False)
+    firsts = small_frame(sizes.sparkSession, firsts, "bucket bigint, first bigint")
+    leaf = F.col("first") + F.row_number().over(Window.partitionBy("bucket").orderBy("source")) - 1
+    leaves = checkpoint(sizes.join(F.broadcast(firsts), "bucket").withColumn("leaf", leaf))
+
+    levels = F.lit(list(range(max(1, (count - 1).bit_length()))))
+    steps = (
+        leaves.withColumn("level", F.explode(levels))
+        .withColumn("side", F.bit_get("leaf", "level").cast("int"))
+        .withColumn("fork", F.struct("level", F.expr("shiftright(leaf, level + 1)").alias("no")))
+    )
+    sides = F.expr("array(sum((1 - side) * size), sum(side * size))")
+    forks = checkpoint(steps.groupBy("fork").agg(sides.alias("sides")))
+    fork = F.expr("array(side, sides[side], sides[0] + sides[1])").alias("fork")
+    from_root = F.sort_array(F.collect_list(F.struct("level", fork)), asc=False)
+    by_leaf = look_up(steps, forks, "fork").groupBy("source", "size", "leaf")
+    return by_leaf.agg(F.flatten(from_root["fork"]).alias("path"))
+
+
+def _lanes(source_sizes: DataFrame, sources: list, sizes: list[int], sharing: int) -> DataFrame:
+    """Every `source` with its `size`, a `lane` number of its own, its `queue` and its `path`."""
+    own = [(name, sizes[queue], queue, queue, []) for queue, name in enumerate(sources)]
+    schema = "source string, size bigint, lane bigint, queue int, path array<bigint>"
+    lanes = small_frame(source_sizes.sparkSession, own, schema)
+    if not sharing:
+        return lanes
+    leaves, queue = _leaves(source_sizes.where(~_is_among(sources)), sharing), F.lit(len(sources))
+    shared = leaves.select("source", "size", queue + F.col("leaf"), queue, "path")
+    return checkpoint(lanes.union(shared))
+
+
+def _line_up(tokens: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Add `queue`, `path`, and the source's tokens `ahead` of each document in a seeded order."""
+    key = F.struct("source").alias("key")
+    stretches = F.least(F.lit(MAX_STRETCHES), F.floor(F.col("size") / TOKENS_PER_STRETCH) + 1)
+    facts = lanes.select(key, "lane", stretches.alias("stretches"))
+    queued = look_up(tokens.select("*", key), facts, "key").withColumn(
+        "stretch", F.col("lane") * MAX_STRETCHES + F.pmod("draw", "stretches")
     )
 
     def tokens_before(group: str, *order: str):
         so_far = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
 
-    totals = queued.groupBy("queue", "stretch").agg(F.sum("doc_tokens").alias("doc_tokens"))
-    bases = checkpoint(totals.select("stretch", tokens_before("queue", "stretch").alias("base")))
+    totals = queued.groupBy("lane", "stretch").agg(F.sum("doc_tokens").alias("doc_tokens"))
+    bases = totals.withColumn("base", tokens_before("lane", "stretch")).join(lanes, "lane")
+    bases = checkpoint(bases.select("stretch", "base", "queue", "path"))
     within = queued.withColumn("within", tokens_before("stretch", "draw", "doc_id", "source"))
     ahead = (F.col("base") + F.col("within")).alias("ahead")
     placed = within.join(bases, "stretch")
-    return placed.select("doc_id", "source", "ids", "doc_tokens", "queue", ahead)
+    return placed.select("doc_id", "source", "ids", "doc_tokens", "queue", "path", ahead)
 
 
 def pack_documents(
@@ -228,12 +322,13 @@ def pack_documents(
 
     Every window of `window_sequences` sequences has the target mixture; wider windows cut fewer
     documents. `weights` gives the targets of up to `MAX_QUEUES` sources, and all others together
-    weigh `other_weight`. Without it, the targets are the corpus's own shares of tokens, so that all
-    queues last to the end. No token is ever left out.
+    weigh `other_weight`, which they share by their sizes. Without it, the targets are the corpus's
+    own shares of tokens, for any number of sources, so that all last to the end. No token is ever
+    left out.
 
     A piece has `doc_id`, `start` (its document's ids before it), `length`, `ids_crc32` (of its ids
     as little-endian 32-bit numbers), `doc_tokens`, `sequence_id`, `offset` in that sequence,
-    `source`, `queue_position` (of its document's first token) and, if `with_ids`, its `ids`.
+    `source`, `queue_position` (of its document within the source) and, if `with_ids`, its `ids`.
 
     A null or empty text is just the end id, and a long text spans many sequences. Null is a source
     and an id like any other. Repeated rows are each packed, and `queue_position` tells them apart.
@@ -247,13 +342,14 @@ def pack_documents(
 
     docs = docs.select(doc_id, text, F.col(source).cast("string")).toDF("doc_id", "text", "source")
     tokens = _tokenize(docs, encoding, seed)
-    sources, sizes = _queues(tokens, weights)
+    source_sizes = checkpoint(tokens.groupBy("source").agg(F.sum("doc_tokens").alias("size")))
+    sources, sizes, sharing = _queues(source_sizes, weights)
     targets = sizes if weights is None else [*(weights[name] for name in sources), other_weight]
     rota = Rota.of(sizes, targets, sequence_tokens * window_sequences)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, {_PIECE_FIELDS}, source string, queue_position bigint"
-    return _line_up(tokens, sources, sizes).mapInArrow(
+    return _line_up(tokens, _lanes(source_sizes, sources, sizes, sharing)).mapInArrow(
         partial(_cut, rota, sequence_tokens, encoding.dtype, with_ids),
         f"{schema}, ids array<int>" if with_ids else schema,
     )

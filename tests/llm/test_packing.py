@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from evenmeans.llm import encoding as encoding_module
-from evenmeans.llm import packing, queries
+from evenmeans.llm import joins, packing, queries
 from evenmeans.llm.encoding import Encoding
 from evenmeans.llm.packing import Rota, assemble_sequences, pack_documents
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_columns
@@ -160,6 +160,54 @@ def test_sources_beyond_the_queues_share_one_and_lose_nothing(spark, encoding, i
     check_pieces(pack_documents(documents(spark, rows), encoding, 64).collect(), rows, ids_of, 64)
 
 
+def tokens_by_sequence(pieces, sources):
+    """A row per sequence and a column per source, for documents dealt to the sources by id."""
+    sent = np.zeros((max(piece.sequence_id for piece in pieces) + 1, sources))
+    for piece in pieces:
+        sent[piece.sequence_id, piece.doc_id % sources] += piece.length
+    return sent
+
+
+def test_each_of_a_thousand_sources_has_its_share_of_every_window(spark, encoding, ids_of):
+    rng = random.Random(3)
+    names = [None, *(f"s{no}" for no in range(999))] * 2
+    rows = [(no, prose(rng, rng.randint(10, 20)), "en", name) for no, name in enumerate(names)]
+    pieces = pack_documents(documents(spark, rows), encoding, 4096).collect()
+    check_pieces(pieces, rows, ids_of, 4096)
+    sent = tokens_by_sequence(pieces, 1000)
+    due = np.outer(sent.sum(axis=1), sent.sum(axis=0) / sent.sum())
+    # A window may end between two turns, so a source can be one turn off, besides rounding.
+    assert np.abs((sent - due).cumsum(axis=0)).max() < due.max() + 3
+
+
+def test_unnamed_sources_share_their_weight_by_size_under_any_partitioning(
+    spark, encoding, ids_of, monkeypatch
+):
+    names = ["a", None, "b", "c", "d", "e"] * 3
+    rows = [(no, prose(random.Random(no), 9 * no), "en", name) for no, name in enumerate(names)]
+
+    def packed(partitions):
+        return pack_documents(documents(spark, rows, partitions), encoding, 64, {"a": 1}).collect()
+
+    pieces = packed(1)
+    check_pieces(pieces, rows, ids_of, 64)
+    so_far = tokens_by_sequence(pieces, 6)[:, 1:].cumsum(axis=0)
+    shares = so_far[-1] / so_far[-1].sum()
+    assert (np.abs(so_far - np.outer(so_far.sum(axis=1), shares)) < 64 * shares + 3).all()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert bag(pieces) == bag(packed(5))
+
+
+@given(*[st.integers(1, 2**46)] * 3)
+def test_shares_are_exact_for_huge_sources(left, right, sent):
+    both, docs = left + right, np.arange(2)
+    paths, sent = packing.Paths(np.array([[[0, left, both]], [[1, right, both]]])), sent % both
+    earlier, own = paths.shares(docs, np.full(2, sent))
+    due = sent * left // both
+    assert earlier.tolist() == [0, due] and own.tolist() == [due, sent - due]
+    assert paths.in_queue(docs, own).min() == sent
+
+
 @pytest.mark.parametrize(("count", "lengths"), [(14, [10, 10]), (13, [10, 4])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, encoding, ids_of, count, lengths):
     text = "a b " * 6 + "c " * (count - 12)
